@@ -11,6 +11,7 @@ from ..operators import tags as TG
 from ..operators import titles as TI
 from ..session import new_run_dir
 from ..sources import delimited as D
+from ..functions.text import ENGLISH_STOP_WORDS
 from ..sources import tables as T
 from .titles import rated
 
@@ -103,3 +104,141 @@ def keyword_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents with their keyword strings (for inspection)."""
     return documents(spark, tables_dir).select(
         "title", C.keyword_expr(F.col("plot")).alias("keywords"))
+
+
+# --- reference SQL (DuckDB dialect, raw tables as views by name) -------------
+
+def _sql_list(values) -> str:
+    return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
+
+
+_STOPS = _sql_list(ENGLISH_STOP_WORDS)
+
+_DOCS_SQL = """latest AS (
+  SELECT title, body, fetched_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY title ORDER BY fetched_at DESC, body DESC) AS rn
+    FROM lookup_responses) WHERE rn = 1),
+docs AS (
+  SELECT title, fetched_at,
+         CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT'
+                   AND json_type(body, '$.Plot') = 'VARCHAR'
+              THEN json_extract_string(body, '$.Plot') END AS plot
+  FROM latest)"""
+
+_KEYWORDS_SQL = _DOCS_SQL + r""",
+word_list AS (
+  SELECT title, regexp_extract_all(lower(plot), '[\p{L}\p{N}_]+') AS ws FROM docs),
+word_rows AS (
+  SELECT title, unnest(ws) AS w, unnest(generate_series(1, len(ws))) AS i FROM word_list),
+first_seen AS (
+  SELECT title, w, min(i) AS i FROM word_rows
+  WHERE w NOT IN (""" + _STOPS + r""") GROUP BY title, w),
+keywords AS (
+  SELECT d.title, coalesce(string_agg(f.w, ' ' ORDER BY f.i), '') AS keywords
+  FROM docs d LEFT JOIN first_seen f USING (title) GROUP BY d.title),
+term_list AS (
+  SELECT title, regexp_extract_all(lower(keywords), '[\p{L}\p{N}_]{2,}') AS ts FROM keywords),
+counts AS (
+  SELECT title, term, count(*) AS n
+  FROM (SELECT title, unnest(ts) AS term FROM term_list) GROUP BY title, term)"""
+
+_COSINE_SQL = _KEYWORDS_SQL + """,
+norms AS (SELECT title, sqrt(sum(n * n)) AS norm FROM counts GROUP BY title),
+unit AS (SELECT c.title, c.term, c.n / m.norm AS w FROM counts c JOIN norms m USING (title)),
+pairs AS (
+  SELECT a.title AS title_a, b.title AS title_b, least(sum(a.w * b.w), 1.0) AS score
+  FROM unit a JOIN unit b ON a.term = b.term AND a.title < b.title
+  GROUP BY a.title, b.title)"""
+
+EXTRACT_PLOT_SQL = """
+SELECT title, fetched_at,
+       CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT'
+                 AND json_type(body, '$.Plot') = 'VARCHAR'
+            THEN json_extract_string(body, '$.Plot') END AS plot
+FROM lookup_responses"""
+
+LATEST_PLOT_PER_TITLE_SQL = "WITH " + _DOCS_SQL + """
+SELECT title, plot, fetched_at FROM docs"""
+
+EXTRACT_KEYWORDS_SQL = "WITH " + _KEYWORDS_SQL + """
+SELECT title, keywords FROM keywords"""
+
+TERM_COUNTS_SQL = "WITH " + _KEYWORDS_SQL + """
+SELECT title, term, n FROM counts"""
+
+BUILD_VOCABULARY_SQL = "WITH " + _KEYWORDS_SQL + """
+SELECT term, row_number() OVER (ORDER BY term) - 1 AS term_index, df
+FROM (SELECT term, count(DISTINCT title) AS df FROM counts GROUP BY term)"""
+
+WORD_DEGREES_SQL = "WITH " + _DOCS_SQL + r""",
+tok_list AS (
+  SELECT title, regexp_extract_all(lower(plot), '[\p{L}\p{N}_]+|[^\p{L}\p{N}_\s]+') AS ts
+  FROM docs WHERE plot IS NOT NULL),
+toks AS (SELECT title, unnest(ts) AS t, unnest(generate_series(1, len(ts))) AS i
+         FROM tok_list),
+flagged AS (
+  SELECT title, t, i,
+         CASE WHEN regexp_full_match(t, '[\p{L}\p{N}_]+')
+                   AND t NOT IN (""" + _STOPS + r""") THEN 0 ELSE 1 END AS brk
+  FROM toks),
+phrased AS (
+  SELECT title, t, brk,
+         sum(brk) OVER (PARTITION BY title ORDER BY i ROWS UNBOUNDED PRECEDING) AS phrase
+  FROM flagged),
+words AS (
+  SELECT title, t, count(*) OVER (PARTITION BY title, phrase) AS len
+  FROM phrased WHERE brk = 0)
+SELECT title, t AS word, CAST(sum(len) AS BIGINT) AS degree FROM words GROUP BY title, t"""
+
+COSINE_PAIRS_SQL = "WITH " + _COSINE_SQL + """
+SELECT title_a, title_b, score FROM pairs WHERE score > 0"""
+
+APPROX_SIMILAR_PAIRS_SQL = "WITH " + _COSINE_SQL + """
+SELECT title_a, title_b, score FROM pairs WHERE score >= 0.5"""
+
+SIMILAR_TITLES_ALL_SQL = "WITH " + _COSINE_SQL + """,
+titles AS (SELECT DISTINCT title FROM docs),
+scored AS (
+  SELECT q.title AS query_title, t.title, coalesce(p1.score, p2.score, 0.0) AS score
+  FROM titles q JOIN titles t ON q.title <> t.title
+  LEFT JOIN pairs p1 ON p1.title_a = q.title AND p1.title_b = t.title
+  LEFT JOIN pairs p2 ON p2.title_a = t.title AND p2.title_b = q.title),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY query_title
+                               ORDER BY round(score, 6) DESC, title) AS rank
+  FROM scored)
+SELECT query_title, CAST(rank AS INTEGER) AS rank, title, score FROM ranked WHERE rank <= 10"""
+
+SIMILAR_TITLES_SQL = "WITH " + _COSINE_SQL + """,
+q AS (SELECT min(title) AS title FROM counts),
+titles AS (SELECT DISTINCT title FROM docs),
+scored AS (
+  SELECT t.title, coalesce(p1.score, p2.score, 0.0) AS score
+  FROM titles t CROSS JOIN q
+  LEFT JOIN pairs p1 ON p1.title_a = q.title AND p1.title_b = t.title
+  LEFT JOIN pairs p2 ON p2.title_a = t.title AND p2.title_b = q.title
+  WHERE t.title <> q.title)
+SELECT CAST(row_number() OVER (ORDER BY round(score, 6) DESC, title) AS INTEGER) AS rank,
+       title, score
+FROM scored ORDER BY round(score, 6) DESC, title LIMIT 10"""
+
+_RATED_SQL = r"""catalog AS (
+  SELECT movie_id, regexp_replace(title, ' \([0-9]{4}\)', '', 'g') AS match_title
+  FROM films WHERE title IS NOT NULL),
+watched AS (SELECT * FROM watch_lists WHERE my_rating IS DISTINCT FROM 0),
+rated AS (
+  SELECT min(c.movie_id) AS movie_id, w.title, w.list_id, max(w.my_rating) AS rating
+  FROM watched w JOIN catalog c ON w.title = c.match_title GROUP BY w.list_id, w.title)"""
+
+ENRICH_RATED_PLOTS_SQL = "WITH " + _DOCS_SQL + ", " + _RATED_SQL + """
+SELECT r.movie_id, r.title, r.list_id, r.rating, d.plot
+FROM rated r LEFT JOIN docs d ON r.title = d.title"""
+
+JOIN_TAGS_SQL = "WITH " + _RATED_SQL + """
+SELECT r.movie_id, r.title, r.list_id, r.rating, t.tag
+FROM rated r JOIN movie_tags t ON r.movie_id = t.movie_id"""
+
+COLLAPSE_TAGS_SQL = """
+SELECT movie_id, count(*) AS n_tags,
+       string_agg(tag, ' ' ORDER BY tagged_at, user_id, tag) AS tags
+FROM movie_tags WHERE tag IS NOT NULL GROUP BY movie_id"""

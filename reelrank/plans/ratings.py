@@ -64,3 +64,89 @@ def profile_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
         one = _profile(T.read_table(spark, tables_dir, name), name)
         out = one if out is None else out.unionByName(one)
     return out
+
+
+# --- reference SQL (DuckDB dialect, raw tables as views by name) -------------
+
+_VALID_SQL = """valid AS (
+  SELECT user_id, movie_id, rating, rated_at, logged_at FROM movie_ratings
+  WHERE movie_id IS NOT NULL AND rated_at IS NOT NULL
+    AND rating IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0))"""
+
+_CURRENT_SQL = _VALID_SQL + """,
+distinct_valid AS (SELECT DISTINCT * FROM valid),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id, movie_id
+                               ORDER BY rated_at DESC, logged_at DESC, rating DESC) AS rn,
+         count(*) OVER (PARTITION BY user_id, movie_id) AS n_events
+  FROM distinct_valid),
+current AS (SELECT user_id, movie_id, rating, rated_at, n_events FROM ranked WHERE rn = 1)"""
+
+CURRENT_RATINGS_SQL = "WITH " + _CURRENT_SQL + """
+SELECT user_id, movie_id, rating, rated_at, n_events FROM current"""
+
+INGEST_RATINGS_SQL = "WITH " + _VALID_SQL + """
+SELECT DISTINCT user_id, movie_id, rating, rated_at, logged_at FROM valid"""
+
+RATING_REJECTS_SQL = """
+SELECT * FROM (
+  SELECT user_id, movie_id, rating, rated_at, logged_at,
+         CASE WHEN movie_id IS NULL THEN 'missing_movie'
+              WHEN rating IS NULL THEN 'missing_rating'
+              WHEN rated_at IS NULL THEN 'missing_time'
+              WHEN rating NOT IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)
+                THEN 'rating_out_of_range' END AS reason
+  FROM movie_ratings) WHERE reason IS NOT NULL"""
+
+LATE_RATING_ROWS_SQL = "WITH " + _VALID_SQL + """
+SELECT DISTINCT user_id, movie_id, rating, rated_at, logged_at,
+       CAST(floor((epoch_us(logged_at) - epoch_us(rated_at)) / 1000000) AS BIGINT)
+         AS delay_seconds
+FROM valid WHERE epoch_us(logged_at) - epoch_us(rated_at) > 172800000000"""
+
+SPLIT_RATINGS_SQL = "WITH " + _CURRENT_SQL + """,
+hashed AS (
+  SELECT user_id, movie_id, rating,
+         CAST(('0x' || substr(md5('0:' || CAST(user_id AS VARCHAR) || ':'
+                                  || CAST(movie_id AS VARCHAR)), 1, 8)) AS BIGINT) % 10 AS b
+  FROM current)
+SELECT user_id, movie_id, rating,
+       CASE WHEN b < 6 THEN 'train' WHEN b < 8 THEN 'validation' ELSE 'test' END AS split
+FROM hashed"""
+
+MOVIE_RATING_STATS_SQL = "WITH " + _CURRENT_SQL + """
+SELECT c.movie_id, f.title, count(*) AS n_ratings, avg(c.rating) AS mean_rating,
+       stddev_samp(c.rating) AS stddev_rating,
+       count(*) FILTER (WHERE c.rating >= 4.0) AS n_high
+FROM current c LEFT JOIN films f ON c.movie_id = f.movie_id
+GROUP BY c.movie_id, f.title"""
+
+APPROX_MEDIAN_RATING_SQL = "WITH " + _CURRENT_SQL + """,
+ordered AS (
+  SELECT movie_id, rating,
+         row_number() OVER (PARTITION BY movie_id ORDER BY rating) AS p,
+         count(*) OVER (PARTITION BY movie_id) AS n
+  FROM current)
+SELECT movie_id, rating AS approx_median FROM ordered WHERE p = CAST(ceil(n / 2.0) AS BIGINT)"""
+
+
+def _profile_sql() -> str:
+    from ..sources.tables import RAW_TABLES
+    parts = [f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
+             f"count(*) AS n_rows, count({c}) AS non_null FROM {t}"
+             for t, cols in RAW_TABLES.items() for c in cols]
+    return "\nUNION ALL ".join(parts)
+
+
+PROFILE_COLUMNS_SQL = _profile_sql()
+
+STREAM_CURRENT_RATINGS_SQL = "WITH " + _CURRENT_SQL + """
+SELECT user_id, movie_id, rating, rated_at FROM current"""
+
+STREAM_DAILY_MOVIE_COUNTS_SQL = "WITH " + _VALID_SQL + """
+SELECT movie_id,
+       DATE '1970-01-01' + CAST(floor(epoch_us(rated_at) / 86400000000) AS INTEGER) AS day,
+       count(*) AS n_ratings, avg(rating) AS mean_rating
+FROM (SELECT DISTINCT * FROM valid)
+WHERE epoch_us(logged_at) - epoch_us(rated_at) <= 172800000000
+GROUP BY 1, 2"""

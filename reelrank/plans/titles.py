@@ -87,3 +87,70 @@ def catalog_csv_roundtrip(spark: SparkSession, tables_dir: str,
 
 def metadata_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TI.metadata_requests(rated(spark, tables_dir))
+
+
+# --- reference SQL (DuckDB dialect, raw tables as views by name) -------------
+
+_MATCHED_SQL = r"""catalog AS (
+  SELECT movie_id, regexp_replace(title, ' \([0-9]{4}\)', '', 'g') AS match_title
+  FROM films WHERE title IS NOT NULL),
+watched AS (SELECT * FROM watch_lists WHERE my_rating IS DISTINCT FROM 0),
+joined AS (
+  SELECT c.movie_id, w.title, w.list_id, w.my_rating AS rating
+  FROM watched w JOIN catalog c ON w.title = c.match_title)"""
+
+MATCH_TITLES_SQL = "WITH " + _MATCHED_SQL + """
+SELECT movie_id, title, list_id, rating FROM joined"""
+
+PREPARE_TITLE_RATINGS_SQL = "WITH " + _MATCHED_SQL + """
+SELECT min(movie_id) AS movie_id, title, list_id, max(rating) AS rating
+FROM joined GROUP BY list_id, title"""
+
+DUPLICATE_TITLE_MATCHES_SQL = "WITH " + _MATCHED_SQL + """
+SELECT * FROM (
+  SELECT movie_id, title, list_id, rating,
+         CAST(row_number() OVER (PARTITION BY list_id, title
+                                 ORDER BY movie_id, rating DESC NULLS LAST) AS INTEGER) AS ord
+  FROM joined) WHERE ord >= 2"""
+
+UNMATCHED_WATCHED_TITLES_SQL = "WITH " + _MATCHED_SQL + """
+SELECT list_id, title, count(*) AS n_entries FROM watched w
+WHERE w.title IS NULL OR NOT EXISTS (SELECT 1 FROM catalog c WHERE c.match_title = w.title)
+GROUP BY list_id, title"""
+
+TITLE_MATCH_SUMMARY_SQL = "WITH " + _MATCHED_SQL + """,
+per_title AS (SELECT list_id, title, count(*) AS rows, count(DISTINCT movie_id) AS movies
+              FROM joined GROUP BY list_id, title),
+per_list AS (SELECT list_id, sum(rows) AS n_joined, count(*) AS n_titles,
+                    count(*) FILTER (WHERE movies > 1) AS n_ambiguous
+             FROM per_title GROUP BY list_id),
+entries AS (SELECT list_id, count(*) AS n_entries,
+                   count(*) FILTER (WHERE my_rating IS DISTINCT FROM 0) AS n_watched
+            FROM watch_lists GROUP BY list_id)
+SELECT e.list_id, e.n_entries, e.n_watched,
+       CAST(coalesce(p.n_joined, 0) AS BIGINT) AS n_joined,
+       CAST(coalesce(p.n_titles, 0) AS BIGINT) AS n_titles,
+       CAST(coalesce(p.n_ambiguous, 0) AS BIGINT) AS n_ambiguous
+FROM entries e LEFT JOIN per_list p USING (list_id)"""
+
+FILTER_WATCHED_SQL = """
+SELECT list_id, title, my_rating FROM watch_lists WHERE my_rating IS DISTINCT FROM 0"""
+
+STRIP_YEAR_SQL = r"""
+SELECT movie_id, title, regexp_replace(title, ' \([0-9]{4}\)', '', 'g') AS match_title
+FROM films"""
+
+LOOKUP_TITLE_SQL = r"""
+SELECT * FROM (
+  SELECT movie_id, title, regexp_replace(title, ' \([0-9]{4}\)', '', 'g') AS match_title
+  FROM films) WHERE match_title = 'Meridian of Glass'"""
+
+RATING_HISTOGRAM_SQL = """
+SELECT my_rating, count(*) AS n_entries, count(DISTINCT list_id) AS n_lists
+FROM watch_lists GROUP BY my_rating"""
+
+PREVIEW_ROWS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY movie_id) AS INTEGER) AS pos, movie_id, title, genres
+FROM films ORDER BY movie_id LIMIT 5"""
+
+CATALOG_CSV_ROUNDTRIP_SQL = "SELECT movie_id, title, genres FROM films"

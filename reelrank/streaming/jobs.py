@@ -103,13 +103,13 @@ def _await(queries: list[StreamingQuery]) -> None:
             raise q.exception()
 
 
-def stream_current_ratings(spark: SparkSession, tables_dir: str,
-                           source: str | None = None, work: str | None = None) -> DataFrame:
-    """Run the upsert over every file of the log and return the table."""
+def run_current_ratings(spark: SparkSession, source: str, work: str | None = None,
+                        max_files: int | None = None) -> DataFrame:
+    """Process every file now in the log folder ``source`` (restarting from
+    the checkpoint in ``work`` if there is one) and return the table."""
     work = work or new_run_dir(spark, "stream_current_ratings")
-    src = source or T.table_path(tables_dir, "movie_ratings")
-    _await(start_current_ratings(rating_stream(spark, src), f"{work}/table",
-                                 f"{work}/checkpoint"))
+    _await(start_current_ratings(rating_stream(spark, source, max_files),
+                                 f"{work}/table", f"{work}/checkpoint"))
     return read_current_ratings(spark, f"{work}/table")
 
 
@@ -171,12 +171,12 @@ def read_late_rows(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/late")
 
 
-def stream_daily_movie_counts(spark: SparkSession, tables_dir: str,
-                              source: str | None = None, work: str | None = None
-                              ) -> DataFrame:
+def run_daily_movie_counts(spark: SparkSession, source: str, work: str | None = None,
+                           max_files: int | None = None) -> DataFrame:
+    """Process every file now in the log folder ``source`` and return the
+    daily counts; the late rows are in ``<work>/out/late``."""
     work = work or new_run_dir(spark, "stream_daily_movie_counts")
-    src = source or T.table_path(tables_dir, "movie_ratings")
-    _await(start_daily_counts(rating_stream(spark, src), f"{work}/out",
+    _await(start_daily_counts(rating_stream(spark, source, max_files), f"{work}/out",
                               f"{work}/checkpoint"))
     return read_daily_counts(spark, f"{work}/out")
 
@@ -219,11 +219,12 @@ def read_title_matches(spark: SparkSession, table_dir: str) -> DataFrame:
             .select("movie_id", "title", "list_id", "rating"))
 
 
-def stream_title_matching(spark: SparkSession, tables_dir: str,
-                          source: str | None = None, work: str | None = None) -> DataFrame:
+def run_title_matching(spark: SparkSession, source: str, films: DataFrame,
+                       work: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Process every watch-list file now in ``source`` against ``films`` and
+    return the matched ratings."""
     work = work or new_run_dir(spark, "stream_title_matching")
-    src = source or T.table_path(tables_dir, "watch_lists")
-    q = start_title_matching(watch_list_stream(spark, src), T.films(spark, tables_dir),
+    q = start_title_matching(watch_list_stream(spark, source, max_files), films,
                              f"{work}/table", f"{work}/checkpoint")
     _await([q])
     return read_title_matches(spark, f"{work}/table")
