@@ -101,17 +101,19 @@ def build_vocabulary(counts: DataFrame, key: str = "title") -> DataFrame:
 # --- cosine ------------------------------------------------------------------
 
 def weighted_postings(counts: DataFrame, key: str = "title") -> DataFrame:
-    """key, term, w = n / |vector|, df: unit-length vectors with term
-    document frequencies."""
-    norms = counts.groupBy(key).agg(F.sqrt(F.sum(F.col("n") * F.col("n"))).alias("norm"))
+    """key, term, n, ss, w, df: counts with the vector's integer squared norm
+    ``ss``, the unit weight ``w = n / sqrt(ss)`` and the term's document
+    frequency ``df``."""
+    norms = counts.groupBy(key).agg(F.sum(F.col("n") * F.col("n")).alias("ss"))
     dfs = counts.groupBy("term").agg(F.count("*").alias("df"))
     return (counts.join(norms, key).join(dfs, "term")
-                  .select(key, "term", (F.col("n") / F.col("norm")).alias("w"), "df"))
+                  .select(key, "term", "n", "ss",
+                          (F.col("n") / F.sqrt(F.col("ss"))).alias("w"), "df"))
 
 
 def _salted_self_join(post: DataFrame, key: str, chunk: int) -> DataFrame:
-    """Pairs (a < b) of rows sharing a term with the product of their
-    weights, one row per shared term.
+    """Pairs (a < b) of rows sharing a term, one row per shared term, with
+    the product of the counts and both squared norms.
 
     Terms with df <= chunk join on the term alone. A longer posting list is
     cut into s = ceil(df/chunk) blocks by a hash of the title; each left row
@@ -122,26 +124,39 @@ def _salted_self_join(post: DataFrame, key: str, chunk: int) -> DataFrame:
     s = F.greatest(F.lit(1), F.ceil(F.col("df") / F.lit(chunk))).cast("int")
     block = F.pmod(F.xxhash64(F.col(key)), s.cast("bigint")).cast("int")
     base = post.where(F.col("df") > 1).select(
-        key, "term", "w", block.alias("blk"), s.alias("s"))
-    left = base.select(F.col(key).alias("a"), "term", F.col("w").alias("wa"),
-                       F.col("blk").alias("bi"),
-                       F.explode(F.sequence(F.lit(0), F.col("s") - 1)).alias("bj"))
-    right = base.select(F.col(key).alias("b"), "term", F.col("w").alias("wb"),
-                        F.explode(F.sequence(F.lit(0), F.col("s") - 1)).alias("bi"),
-                        F.col("blk").alias("bj"))
+        key, "term", "n", "ss", block.alias("blk"), s.alias("s"))
+    grid = F.explode(F.sequence(F.lit(0), F.col("s") - 1))
+    left = base.select(F.col(key).alias("a"), "term", F.col("n").alias("na"),
+                       F.col("ss").alias("ssa"), F.col("blk").alias("bi"), grid.alias("bj"))
+    right = base.select(F.col(key).alias("b"), "term", F.col("n").alias("nb"),
+                        F.col("ss").alias("ssb"), grid.alias("bi"), F.col("blk").alias("bj"))
     return (left.join(right, ["term", "bi", "bj"])
                 .where(F.col("a") < F.col("b"))
-                .select("a", "b", (F.col("wa") * F.col("wb")).alias("p")))
+                .select("a", "b", (F.col("na") * F.col("nb")).alias("p"), "ssa", "ssb"))
+
+
+def _cosine(dot: Column, ssa: Column, ssb: Column) -> Column:
+    """dot / (|a| |b|) from the integer dot product and squared norms, so
+    the only rounding is the final square root and division."""
+    score = dot.cast("double") / F.sqrt(ssa.cast("double") * ssb.cast("double"))
+    return F.least(score, F.lit(1.0))
+
+
+def _pair_scores(pairs: DataFrame) -> DataFrame:
+    return (pairs.groupBy("a", "b")
+                 .agg(F.sum("p").alias("dot"), F.max("ssa").alias("ssa"),
+                      F.max("ssb").alias("ssb"))
+                 .select("a", "b", _cosine(F.col("dot"), F.col("ssa"), F.col("ssb"))
+                         .alias("score")))
 
 
 def cosine_pairs(counts: DataFrame, key: str = "title",
                  chunk: int = SALT_CHUNK) -> DataFrame:
     """key_a, key_b, score for every pair (key_a < key_b) sharing a term."""
     pairs = _salted_self_join(weighted_postings(counts, key), key, chunk)
-    return (pairs.groupBy("a", "b").agg(F.sum("p").alias("score"))
-                 .where(F.col("score") > 0)
+    return (_pair_scores(pairs).where(F.col("score") > 0)
                  .select(F.col("a").alias(f"{key}_a"), F.col("b").alias(f"{key}_b"),
-                         F.least(F.col("score"), F.lit(1.0)).alias("score")))
+                         "score"))
 
 
 def _rank_key(score: Column) -> Column:
@@ -207,10 +222,13 @@ def similar_titles(counts: DataFrame, docs: DataFrame, q: str | None = None,
             return _empty_similar(docs.sparkSession)
         q = first
     post = weighted_postings(counts, key)
-    mine = post.where(F.col(key) == F.lit(q)).select("term", F.col("w").alias("wq"))
+    mine = post.where(F.col(key) == F.lit(q)).select(
+        "term", F.col("n").alias("nq"), F.col("ss").alias("ssq"))
     scored = (post.where(F.col(key) != F.lit(q)).join(mine, "term")
-                  .groupBy(key).agg(F.sum(F.col("w") * F.col("wq")).alias("score"))
-                  .select(F.col(key).alias("t"), F.least("score", F.lit(1.0)).alias("score")))
+                  .groupBy(key).agg(F.sum(F.col("n") * F.col("nq")).alias("dot"),
+                                    F.max("ss").alias("ss"), F.max("ssq").alias("ssq"))
+                  .select(F.col(key).alias("t"),
+                          _cosine(F.col("dot"), F.col("ss"), F.col("ssq")).alias("score")))
     positive = scored.where(_rank_key(F.col("score")) > 0)
     order = [_rank_key(F.col("score")).desc(), F.col("t").asc()]
     top_pos = positive.orderBy(*order).limit(k)
@@ -253,10 +271,12 @@ def approx_similar_pairs(counts: DataFrame, threshold: float = 0.5,
     prefix = post.withColumn("rest", rest).where(F.col("rest") >= F.lit(margin)) \
                  .drop("rest")
     cand = _salted_self_join(prefix, key, chunk).select("a", "b").distinct()
-    pa = post.select(F.col(key).alias("a"), "term", F.col("w").alias("wa"))
-    pb = post.select(F.col(key).alias("b"), "term", F.col("w").alias("wb"))
-    scored = (cand.join(pa, "a").join(pb, ["b", "term"])
-                  .groupBy("a", "b").agg(F.sum(F.col("wa") * F.col("wb")).alias("score"))
-                  .select("a", "b", F.least("score", F.lit(1.0)).alias("score")))
+    pa = post.select(F.col(key).alias("a"), "term", F.col("n").alias("na"),
+                     F.col("ss").alias("ssa"))
+    pb = post.select(F.col(key).alias("b"), "term", F.col("n").alias("nb"),
+                     F.col("ss").alias("ssb"))
+    scored = _pair_scores(cand.join(pa, "a").join(pb, ["b", "term"])
+                          .select("a", "b", (F.col("na") * F.col("nb")).alias("p"),
+                                  "ssa", "ssb"))
     return (scored.where(F.col("score") >= F.lit(threshold))
                   .select(F.col("a").alias(f"{key}_a"), F.col("b").alias(f"{key}_b"), "score"))

@@ -143,10 +143,12 @@ counts AS (
   FROM (SELECT title, unnest(ts) AS term FROM term_list) GROUP BY title, term)"""
 
 _COSINE_SQL = _KEYWORDS_SQL + """,
-norms AS (SELECT title, sqrt(sum(n * n)) AS norm FROM counts GROUP BY title),
-unit AS (SELECT c.title, c.term, c.n / m.norm AS w FROM counts c JOIN norms m USING (title)),
+norms AS (SELECT title, sum(n * n) AS ss FROM counts GROUP BY title),
+unit AS (SELECT c.title, c.term, c.n, m.ss FROM counts c JOIN norms m USING (title)),
 pairs AS (
-  SELECT a.title AS title_a, b.title AS title_b, least(sum(a.w * b.w), 1.0) AS score
+  SELECT a.title AS title_a, b.title AS title_b,
+         least(CAST(sum(a.n * b.n) AS DOUBLE)
+               / sqrt(CAST(max(a.ss) AS DOUBLE) * CAST(max(b.ss) AS DOUBLE)), 1.0) AS score
   FROM unit a JOIN unit b ON a.term = b.term AND a.title < b.title
   GROUP BY a.title, b.title)"""
 
