@@ -15,6 +15,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Read-side null marker: see read_delimited.
+NULL_MARKER = "\u0000"
+
 _WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -49,6 +52,11 @@ def read_delimited(spark: SparkSession, path: str, schema: str, sep: str = ",",
     ``enforceSchema=false`` makes Spark check the header against the schema's
     names, so a file whose columns come in another order is rejected instead
     of silently misread.
+
+    The parser hands an unquoted empty field over as the null marker and a
+    quoted ``""`` as the empty string; with Spark's default marker (also the
+    empty string) both would read as null, so the marker is set to a control
+    character that the writer never produces for real values.
     """
     return (spark.read.schema(schema)
             .option("header", "true").option("sep", sep)
@@ -57,6 +65,7 @@ def read_delimited(spark: SparkSession, path: str, schema: str, sep: str = ",",
             .option("enforceSchema", "false")
             .option("ignoreLeadingWhiteSpace", "false")
             .option("ignoreTrailingWhiteSpace", "false")
+            .option("nullValue", NULL_MARKER)
             .option("mode", "FAILFAST")
             .csv(path))
 
