@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import (WORD, json_document, json_string_member,
                               stop_word_array, terms, tokens, words)
+from ..session import checkpoint_dir
 
 K = 10
 # Posting lists longer than this are split into a grid of sub-joins.
@@ -103,12 +104,19 @@ def build_vocabulary(counts: DataFrame, key: str = "title") -> DataFrame:
 def weighted_postings(counts: DataFrame, key: str = "title") -> DataFrame:
     """key, term, n, ss, w, df: counts with the vector's integer squared norm
     ``ss``, the unit weight ``w = n / sqrt(ss)`` and the term's document
-    frequency ``df``."""
+    frequency ``df``.
+
+    Both sides of the self-join and the per-vector and per-term totals read
+    these postings, so they are checkpointed once: the text parsing upstream
+    runs a single time and the lineage of the join starts here.
+    """
+    checkpoint_dir(counts.sparkSession)
     norms = counts.groupBy(key).agg(F.sum(F.col("n") * F.col("n")).alias("ss"))
     dfs = counts.groupBy("term").agg(F.count("*").alias("df"))
     return (counts.join(norms, key).join(dfs, "term")
                   .select(key, "term", "n", "ss",
-                          (F.col("n") / F.sqrt(F.col("ss"))).alias("w"), "df"))
+                          (F.col("n") / F.sqrt(F.col("ss"))).alias("w"), "df")
+                  .checkpoint(eager=True))
 
 
 def _salted_self_join(post: DataFrame, key: str, chunk: int) -> DataFrame:
@@ -179,9 +187,11 @@ def similar_titles_all(counts: DataFrame, docs: DataFrame, k: int = K,
     a literal array instead of a join against every document.
     """
     pairs = cosine_pairs(counts, key, chunk)
-    both = (pairs.select(F.col(f"{key}_a").alias("q"), F.col(f"{key}_b").alias("t"), "score")
-            .unionByName(pairs.select(F.col(f"{key}_b").alias("q"),
-                                      F.col(f"{key}_a").alias("t"), "score")))
+    a, b = F.col(f"{key}_a"), F.col(f"{key}_b")
+    both = (pairs.select(F.explode(F.array(F.struct(a.alias("q"), b.alias("t")),
+                                           F.struct(b.alias("q"), a.alias("t")))).alias("d"),
+                         "score")
+                 .select("d.q", "d.t", "score"))
     positive = both.where(_rank_key(F.col("score")) > 0)
     w = Window.partitionBy("q").orderBy(_rank_key(F.col("score")).desc(), F.col("t"))
     top = (positive.withColumn("rank", F.row_number().over(w))
