@@ -57,6 +57,28 @@ def current_ratings(log: DataFrame) -> DataFrame:
                     F.col("w.rated_at").alias("rated_at"), "n_events"))
 
 
+def user_activity_profile(log: DataFrame) -> DataFrame:
+    """Per user: movies with a current rating, distinct valid rating events,
+    movies re-rated, mean current rating, and first and last rating time.
+
+    Heavy raters dominate ALS blocks and top-N exclusion lists, so this is
+    the first thing to look at before tuning. The log is hashed once on the
+    pair (as for current ratings); the per-user roll-up then combines
+    map-side, so a very active user costs one partial row per task.
+    """
+    pairs = (valid_rows(log).repartition(*PAIR).groupBy(*PAIR)
+             .agg(F.max(F.struct("rated_at", "logged_at", "rating")).alias("w"),
+                  F.count_distinct(F.struct("rated_at", "logged_at", "rating")).alias("events"),
+                  F.min("rated_at").alias("first_at")))
+    return pairs.groupBy("user_id").agg(
+        F.count("*").alias("n_movies"),
+        F.sum("events").alias("n_events"),
+        F.count(F.when(F.col("events") > 1, 1)).alias("n_rerated"),
+        F.avg("w.rating").alias("mean_rating"),
+        F.min("first_at").alias("first_rated_at"),
+        F.max("w.rated_at").alias("last_rated_at"))
+
+
 def merge_current(current: DataFrame, updates: DataFrame) -> DataFrame:
     """Upsert ``updates`` (user_id, movie_id, rating, rated_at, logged_at) into
     ``current`` rows of the same shape; a newer rating replaces an older one.

@@ -52,6 +52,10 @@ def approx_median_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.median_rating(current(spark, tables_dir).select("movie_id", "rating"))
 
 
+def user_activity_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.user_activity_profile(T.movie_ratings(spark, tables_dir))
+
+
 def split_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     cur = current(spark, tables_dir).select("user_id", "movie_id", "rating")
     return R.split_ratings(cur, (6, 2, 2), ("train", "validation", "test"), seed=0)
@@ -150,3 +154,10 @@ SELECT movie_id,
 FROM (SELECT DISTINCT * FROM valid)
 WHERE epoch_us(logged_at) - epoch_us(rated_at) <= 172800000000
 GROUP BY 1, 2"""
+
+USER_ACTIVITY_PROFILE_SQL = "WITH " + _CURRENT_SQL + """,
+firsts AS (SELECT user_id, min(rated_at) AS first_rated_at FROM valid GROUP BY user_id)
+SELECT c.user_id, count(*) AS n_movies, sum(c.n_events) AS n_events,
+       count(*) FILTER (WHERE c.n_events > 1) AS n_rerated, avg(c.rating) AS mean_rating,
+       min(f.first_rated_at) AS first_rated_at, max(c.rated_at) AS last_rated_at
+FROM current c JOIN firsts f USING (user_id) GROUP BY c.user_id"""
