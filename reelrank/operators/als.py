@@ -74,8 +74,13 @@ def num_blocks(spark: SparkSession) -> int:
 
 
 def fit_als(ratings: DataFrame, rank: int = 10, max_iter: int = 10,
-            reg: float = 0.1, seed: int = 5, blocks: int | None = None) -> Fitted:
-    """Fit ALS on (user_id, movie_id, rating)."""
+            reg: float = 0.1, seed: int = 5, blocks: int | None = None,
+            checkpoint_interval: int = 3) -> Fitted:
+    """Fit ALS on (user_id, movie_id, rating).
+
+    Factors are checkpointed every ``checkpoint_interval`` iterations, so a
+    lost executor costs at most that many iterations of recomputation.
+    """
     spark = ratings.sparkSession
     checkpoint_dir(spark)
     data = ratings.select(USER, ITEM, RATING)
@@ -87,7 +92,8 @@ def fit_als(ratings: DataFrame, rank: int = 10, max_iter: int = 10,
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg, seed=seed,
               userCol=USER, itemCol=ITEM, ratingCol=RATING,
               implicitPrefs=False, nonnegative=False,
-              numUserBlocks=nb, numItemBlocks=nb, coldStartStrategy="drop")
+              numUserBlocks=nb, numItemBlocks=nb, coldStartStrategy="drop",
+              checkpointInterval=checkpoint_interval)
     return Fitted(als.fit(data), rank, user_map, item_map)
 
 

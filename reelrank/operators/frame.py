@@ -1,0 +1,77 @@
+"""Generic table steps used by the jobs: columns, first rows per key, top-k.
+
+Each is a thin, explicit wrapper over DataFrame operations so that jobs can
+name what they do (for example "keep the first row of each title in movie
+order") and the order columns are always stated.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def add_constant(df: DataFrame, name: str, value, position: int | None = None) -> DataFrame:
+    """Add a literal column, at ``position`` (0 = first) or at the end."""
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    new = F.lit(value).alias(name)
+    if position is None or position >= len(cols):
+        return df.select(*cols, new)
+    return df.select(*cols[:position], new, *cols[position:])
+
+
+def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Rename columns; identity renames are allowed, unknown names are not."""
+    missing = set(mapping) - set(df.columns)
+    if missing:
+        raise ValueError(f"no such columns: {sorted(missing)}")
+    return df.withColumnsRenamed({k: v for k, v in mapping.items() if k != v})
+
+
+def drop_columns(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Drop columns after checking that they exist."""
+    missing = set(cols) - set(df.columns)
+    if missing:
+        raise ValueError(f"no such columns: {sorted(missing)}")
+    return df.drop(*cols)
+
+
+def project(df: DataFrame, cols: list[str]) -> DataFrame:
+    return df.select(*cols)
+
+
+def _order(ord_cols) -> list[Column]:
+    return [F.col(c) if isinstance(c, str) else c for c in ord_cols]
+
+
+def dedup_keep_first(df: DataFrame, keys: list[str], ord_cols) -> DataFrame:
+    """The first row of each key in ``ord_cols`` order (``dropDuplicates``
+    would keep an arbitrary one). Planned as a per-key group limit, which
+    trims each task's rows before the shuffle."""
+    w = Window.partitionBy(*keys).orderBy(*_order(ord_cols))
+    return df.withColumn("_rr_n", F.row_number().over(w)).where("_rr_n = 1").drop("_rr_n")
+
+
+def duplicate_rows(df: DataFrame, keys: list[str], ord_cols) -> DataFrame:
+    """The second and later rows of each key, with their 1-based position."""
+    w = Window.partitionBy(*keys).orderBy(*_order(ord_cols))
+    return df.withColumn("ord", F.row_number().over(w)).where("ord > 1")
+
+
+def preview(df: DataFrame, ord_cols, n: int = 5) -> DataFrame:
+    """The first ``n`` rows in ``ord_cols`` order (a top-k, not a full sort)."""
+    return df.orderBy(*_order(ord_cols)).limit(n)
+
+
+def top_k(df: DataFrame, score: str, k: int = 10, offset: int = 0,
+          tie: str | None = None) -> DataFrame:
+    """Rows ``offset+1 .. offset+k`` by descending ``score``, ties by ``tie``."""
+    order = [F.col(score).desc()] + ([F.col(tie).asc()] if tie else [])
+    return df.orderBy(*order).offset(offset).limit(k) if offset else \
+        df.orderBy(*order).limit(k)
+
+
+def count_distinct_values(df: DataFrame, col: str) -> DataFrame:
+    """Exact number of distinct values of ``col``, null counting as a value
+    (``count(DISTINCT col)`` would skip it)."""
+    return df.select(col).distinct().agg(F.count("*").alias("n_distinct"))

@@ -14,6 +14,7 @@ task, so writing scales with the cluster.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Read-side null marker: see read_delimited.
 NULL_MARKER = "\u0000"
@@ -77,3 +78,22 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def read_tsv(spark: SparkSession, path: str, schema: str,
              encoding: str = "UTF-8") -> DataFrame:
     return read_delimited(spark, path, schema, "\t", encoding)
+
+
+def scan_ratings(spark: SparkSession, path: str, user_col: str = "userId",
+                 item_col: str = "movieId", rating_col: str = "rating") -> DataFrame:
+    """(user_id, movie_id, rating) from a header CSV, bound by column name so
+    a file listing the item before the user is still read correctly."""
+    raw = (spark.read.option("header", "true").option("quote", '"').option("escape", '"')
+           .csv(path))
+    return raw.select(F.col(f"`{user_col}`").cast("bigint").alias("user_id"),
+                      F.col(f"`{item_col}`").cast("bigint").alias("movie_id"),
+                      F.col(f"`{rating_col}`").cast("double").alias("rating"))
+
+
+def scan_catalog(spark: SparkSession, path: str) -> DataFrame:
+    """(movie_id, title, genres) from a quoted header CSV with columns
+    movieId,title,genres; quoted titles with commas and doubled quotes stay
+    whole."""
+    raw = read_csv(spark, path, "movieId BIGINT, title STRING, genres STRING")
+    return raw.withColumnRenamed("movieId", "movie_id")

@@ -55,3 +55,53 @@ def test_global_index_is_gap_free_and_ordered(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("k")).repartition(13)
     got = global_index(df, ["k"], "i", partitions=6).collect()
     assert sorted((r.i, r.k) for r in got) == [(i, i) for i in range(5000)]
+
+
+def test_scan_ratings_binds_by_name(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "r.csv")
+    with open(path, "w") as f:
+        f.write("movieId,user_id,rating\r\n5,0,7")
+    row = D.scan_ratings(spark, path, user_col="user_id").first()
+    assert (row.user_id, row.movie_id, row.rating) == (0, 5, 7.0)
+
+
+def test_scan_catalog_keeps_quoted_titles(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "movies.csv")
+    with open(path, "w") as f:
+        f.write('movieId,title,genres\n1,"X, The ""Y"", z (1995)",a\n2,300,b')
+    rows = sorted(map(tuple, D.scan_catalog(spark, path).collect()))
+    assert rows == [(1, 'X, The "Y", z (1995)', "a"), (2, "300", "b")]
+
+
+def test_json_lines_are_numbered_in_file_order(spark, scratch_dir):
+    from reelrank.sources.link_dump import read_json_lines
+    folder = os.path.join(scratch_dir, "pages")
+    os.makedirs(folder)
+    for name, n in (("a.json", 5), ("b.json", 3000)):
+        with open(os.path.join(folder, name), "w") as f:
+            f.write("\n".join(f'["{name}-{i}",{{}},[]]' for i in range(n)))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        got = [r.line for r in read_json_lines(spark, folder).orderBy("line_no").collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    want = [f'["a.json-{i}",{{}},[]]' for i in range(5)] + \
+           [f'["b.json-{i}",{{}},[]]' for i in range(3000)]
+    assert got == want
+
+
+def test_frame_helpers(spark):
+    from reelrank.operators import frame as FR
+    df = spark.createDataFrame([("Red", 8), ("Blue", 0), ("Red", 5), (None, 1)],
+                               "title string, rating int")
+    assert FR.add_constant(df, "user_id", 0, 0).columns == ["user_id", "title", "rating"]
+    assert FR.rename_columns(df, {"title": "title", "rating": "r"}).columns == ["title", "r"]
+    with pytest.raises(ValueError):
+        FR.drop_columns(df, ["nope"])
+    assert FR.count_distinct_values(df, "title").first()[0] == 3
+    first = FR.dedup_keep_first(df, ["title"], ["rating"]).where("title = 'Red'").first()
+    assert first.rating == 5
+    assert FR.duplicate_rows(df, ["title"], ["rating"]).count() == 1
+    assert [r.rating for r in FR.top_k(df, "rating", 2, offset=1, tie="title").collect()] == [5, 1]
+    assert [r.rating for r in FR.preview(df, ["rating"], 2).collect()] == [0, 1]
