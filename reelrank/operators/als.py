@@ -165,13 +165,15 @@ def load_model(spark: SparkSession, path: str) -> Fitted:
 
 
 def _recommend(fitted: Fitted, users: DataFrame, k: int) -> DataFrame:
-    """(user_id, pos, movie_id, prediction, n_returned) of the top-k items
-    per user, in model order."""
+    """(user_id, kth, n_returned, pos, movie_id, prediction): the top-k items
+    per user in model order, with the k-th score and the list length."""
     dense_users = _to_dense(users.select(USER), USER, fitted.user_map)
     recs = fitted.model.recommendForUserSubset(dense_users, k)
-    flat = recs.select(USER, F.size("recommendations").alias("n_returned"),
-                       F.posexplode("recommendations").alias("pos", "r"))
-    flat = flat.select(USER, "pos", "n_returned",
+    flat = recs.select(
+        USER, F.size("recommendations").alias("n_returned"),
+        F.element_at("recommendations", -1)["rating"].cast("float").alias("kth"),
+        F.posexplode("recommendations").alias("pos", "r"))
+    flat = flat.select(USER, "kth", "n_returned", "pos",
                        F.col(f"r.{ITEM}").alias(ITEM),
                        F.col("r.rating").cast("float").alias("prediction"))
     return _as_long_ids(_from_dense(_from_dense(flat, USER, fitted.user_map), ITEM,
@@ -192,36 +194,47 @@ def top_unseen(fitted: Fitted, users: DataFrame, n: int,
     k items are all the items there are. Unsettled users - those who rated
     many of their best items - go again with a k four times larger, until k
     covers every item; no fixed cap on candidates is needed.
+
+    Each round marks eligibility with two left joins and folds every user's
+    k rows in one grouped aggregate that keeps only its n best eligible
+    items, so a round shuffles the k-row lists once per join and once by
+    user, and only the small per-user result is checkpointed.
     """
-    spark = users.sparkSession
     n_items = fitted.model.itemFactors.count()
     k = min(max(first_k or 4 * n, n), max(n_items, 1))
     pending = users.select(USER).distinct()
+    blocked = (exclude.select(USER, ITEM).distinct().withColumn("_excluded", F.lit(True))
+               if exclude is not None else None)
+    permitted = (allowed.select(ITEM).distinct().withColumn("_allowed", F.lit(True))
+                 if allowed is not None else None)
     done = []
     while True:
-        recs = _recommend(fitted, pending, k).checkpoint(eager=True)
-        cut = recs.groupBy(USER).agg(F.min("prediction").alias("kth"),
-                                     F.max("n_returned").alias("n_returned"))
-        eligible = recs
-        if exclude is not None:
-            eligible = eligible.join(exclude.select(USER, ITEM), [USER, ITEM], "left_anti")
-        if allowed is not None:
-            eligible = eligible.join(allowed.select(ITEM).distinct(), ITEM, "left_semi")
-        eligible = eligible.join(cut, USER)
+        recs = _recommend(fitted, pending, k)
+        ok = F.lit(True)
+        if blocked is not None:
+            recs = recs.join(blocked, [USER, ITEM], "left")
+            ok = ok & F.col("_excluded").isNull()
+        if permitted is not None:
+            recs = recs.join(permitted, ITEM, "left")
+            ok = ok & F.col("_allowed").isNotNull()
+        per_user = (recs.withColumn("_ok", ok)
+                    .groupBy(USER)
+                    .agg(F.max("kth").alias("kth"), F.max("n_returned").alias("n_returned"),
+                         F.count(F.when(F.col("_ok") & (F.col("prediction") > F.col("kth")), 1))
+                          .alias("above"),
+                         F.slice(F.array_sort(F.collect_list(
+                             F.when(F.col("_ok"), F.struct((-F.col("prediction")).alias("neg"),
+                                                           F.col(ITEM).alias("item"))))),
+                             1, n).alias("best")))
         covers_all = (F.col("n_returned") < F.lit(k)) | F.lit(k >= n_items)
-        above = eligible.groupBy(USER).agg(
-            F.count(F.when(F.col("prediction") > F.col("kth"), 1)).alias("above"))
-        status = (cut.join(above, USER, "left")
-                     .select(USER, (covers_all | (F.coalesce("above", F.lit(0)) >= n))
-                             .alias("settled")))
-        settled = status.where("settled").select(USER)
-        w = Window.partitionBy(USER).orderBy(F.col("prediction").desc(), F.col(ITEM).asc())
-        best = (eligible.join(settled, USER, "left_semi")
-                        .withColumn("rank", F.row_number().over(w).cast("int"))
-                        .where(F.col("rank") <= n)
-                        .select(USER, "rank", ITEM, "prediction"))
-        done.append(best)
-        pending = status.where(~F.col("settled")).select(USER).checkpoint(eager=True)
+        per_user = per_user.withColumn("settled", covers_all | (F.col("above") >= n)) \
+                           .checkpoint(eager=True)
+        done.append(per_user.where("settled").select(
+            USER, F.posexplode("best").alias("pos", "b"))
+            .select(USER, (F.col("pos") + 1).cast("int").alias("rank"),
+                    F.col("b.item").alias(ITEM),
+                    (-F.col("b.neg")).cast("float").alias("prediction")))
+        pending = per_user.where(~F.col("settled")).select(USER)
         if k >= n_items or pending.isEmpty():
             break
         k = min(k * 4, n_items)
