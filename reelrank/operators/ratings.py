@@ -172,6 +172,3 @@ def median_rating(current: DataFrame) -> DataFrame:
                   else median.when(running >= half, F.lit(s)))
     return per_movie.where(n > 0).select("movie_id", median.alias("approx_median"))
 
-
-def star_values() -> tuple[float, ...]:
-    return STAR_VALUES

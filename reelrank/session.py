@@ -9,7 +9,6 @@ not visible to other executors.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -51,11 +50,3 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     root = work_dir(spark)
     return f"{root}/{name}/{uuid.uuid4().hex}"
 
-
-def local_path(path: str) -> str | None:
-    """The local filesystem path behind ``path``, or None for remote URIs."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
