@@ -83,13 +83,57 @@ def start_current_ratings(stream: DataFrame, table_dir: str, checkpoint: str,
     return [upserts, quarantine]
 
 
-def read_current_ratings(spark: SparkSession, table_dir: str) -> DataFrame:
-    changes = spark.read.schema(
-        "user_id BIGINT, movie_id BIGINT, rating DOUBLE, rated_at TIMESTAMP, "
-        "logged_at TIMESTAMP, batch_id BIGINT").parquet(f"{table_dir}/changes")
-    return (changes.groupBy(*PAIR)
-            .agg(F.max(F.struct("rated_at", "logged_at", "rating")).alias("w"))
-            .select(*PAIR, "w.rating", "w.rated_at"))
+_CHANGES_DDL = ("user_id BIGINT, movie_id BIGINT, rating DOUBLE, rated_at TIMESTAMP, "
+                "logged_at TIMESTAMP, batch_id BIGINT")
+
+
+def _newer_than_snapshot(spark: SparkSession, changes: DataFrame,
+                         snapshot: str | None) -> tuple[DataFrame, DataFrame | None]:
+    """Change rows after the snapshot's last batch, and the snapshot rows.
+
+    The batch filter reaches the parquet scan, so folded change files are
+    skipped by their statistics. Because merges are idempotent, a change
+    also present in the snapshot would do no harm either.
+    """
+    if snapshot is None:
+        return changes, None
+    snap = spark.read.schema(changes.schema).parquet(snapshot)
+    last = snap.agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return changes, snap
+    return changes.where(F.col("batch_id") > F.lit(last)), snap
+
+
+def _fold_current(rows: DataFrame) -> DataFrame:
+    return (rows.groupBy(*PAIR)
+            .agg(F.max(F.struct("rated_at", "logged_at", "rating")).alias("w"),
+                 F.max("batch_id").alias("batch_id"))
+            .select(*PAIR, "w.rating", "w.rated_at", "w.logged_at", "batch_id"))
+
+
+def _current_rows(spark: SparkSession, table_dir: str, snapshot: str | None) -> DataFrame:
+    changes = spark.read.schema(_CHANGES_DDL).parquet(f"{table_dir}/changes")
+    newer, snap = _newer_than_snapshot(spark, changes, snapshot)
+    return newer if snap is None else snap.unionByName(newer)
+
+
+def read_current_ratings(spark: SparkSession, table_dir: str,
+                         snapshot: str | None = None) -> DataFrame:
+    """The current-ratings table: the greatest (rated_at, logged_at, rating)
+    per pair over the change files (after ``snapshot``, if given) and the
+    snapshot."""
+    return _fold_current(_current_rows(spark, table_dir, snapshot)) \
+        .select(*PAIR, "rating", "rated_at")
+
+
+def compact_current_ratings(spark: SparkSession, table_dir: str, snapshot_dir: str,
+                            previous: str | None = None) -> str:
+    """Fold the change files (and an earlier snapshot) into one row per pair,
+    written to the new folder ``snapshot_dir``; readers given it skip the
+    change files it covers. Nothing is deleted."""
+    _fold_current(_current_rows(spark, table_dir, previous)) \
+        .write.mode("errorifexists").parquet(snapshot_dir)
+    return snapshot_dir
 
 
 def read_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -92,3 +92,22 @@ def test_title_matching_stream_equals_batch(spark, odd, scratch_dir):
     got = jobs.run_title_matching(spark, landing, films, work, max_files=1)
     want = TI.prepare_title_ratings(lists, films)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_compacted_snapshot_reads_the_same(spark, odd, scratch_dir):
+    log = T.movie_ratings(spark, odd)
+    parts = _land(log, os.path.join(scratch_dir, "staged"), 4, "logged_at")
+    landing = os.path.join(scratch_dir, "landing")
+    work = os.path.join(scratch_dir, "work")
+    table = os.path.join(work, "table")
+    _move_into(parts[:2], landing)
+    jobs.run_current_ratings(spark, landing, work, max_files=1).count()
+    snap = jobs.compact_current_ratings(spark, table, os.path.join(scratch_dir, "snap1"))
+    _move_into(parts[2:], landing)
+    jobs.run_current_ratings(spark, landing, work, max_files=1).count()
+    with_snap = jobs.read_current_ratings(spark, table, snap)
+    without = jobs.read_current_ratings(spark, table)
+    assert sorted(map(tuple, with_snap.collect())) == sorted(map(tuple, without.collect()))
+    snap2 = jobs.compact_current_ratings(spark, table, os.path.join(scratch_dir, "snap2"), snap)
+    again = jobs.read_current_ratings(spark, table, snap2)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, without.collect()))
