@@ -53,6 +53,7 @@ JOBS = {
     "approx_similar_pairs": content.approx_similar_pairs,
     "join_tags": content.join_tags,
     "collapse_tags": content.collapse_tags,
+    "tag_similar_titles": content.tag_similar_titles,
     # link graph
     "parse_link_dump": links.parse_link_dump,
     "explode_links": links.explode_links,

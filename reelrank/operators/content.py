@@ -177,7 +177,8 @@ def smallest_keys(docs: DataFrame, n: int, key: str = "title") -> list:
 
 
 def similar_titles_all(counts: DataFrame, docs: DataFrame, k: int = K,
-                       key: str = "title", chunk: int = SALT_CHUNK) -> DataFrame:
+                       key: str = "title", chunk: int = SALT_CHUNK,
+                       query_col: str = "query_title", match_col: str = "title") -> DataFrame:
     """For every document q: its k most similar other documents.
 
     Order: score rounded to 6 places descending, then key ascending; places
@@ -198,12 +199,13 @@ def similar_titles_all(counts: DataFrame, docs: DataFrame, k: int = K,
                    .where(F.col("rank") <= k))
     tops = top.groupBy("q").agg(
         F.array_sort(F.collect_list(F.struct("rank", "t", "score"))).alias("top"))
+    key_type = docs.schema[key].dataType.simpleString()
     fill_keys = smallest_keys(docs, 2 * k + 1, key)
-    fill = F.array(*[F.lit(x) for x in fill_keys]).cast("array<string>")
+    fill = F.array(*[F.lit(x) for x in fill_keys]).cast(f"array<{key_type}>")
     queries = docs.select(F.col(key).alias("q")).distinct()
     joined = queries.join(tops, "q", "left").withColumn(
         "top", F.coalesce(F.col("top"), F.array().cast(
-            "array<struct<rank:int,t:string,score:double>>")))
+            f"array<struct<rank:int,t:{key_type},score:double>>")))
     taken = F.transform(F.col("top"), lambda x: x["t"])
     extra = F.filter(fill, lambda x: (x != F.col("q")) & ~F.array_contains(taken, x))
     need = F.greatest(F.lit(k) - F.size("top"), F.lit(0))
@@ -213,9 +215,9 @@ def similar_titles_all(counts: DataFrame, docs: DataFrame, k: int = K,
                               x.alias("t"), F.lit(0.0).alias("score")))
     allrows = F.when(need > 0, F.concat(F.col("top"), fill_rows)).otherwise(F.col("top"))
     return (joined.select("q", F.explode(allrows).alias("r"))
-                  .select(F.col("q").alias("query_title"),
+                  .select(F.col("q").alias(query_col),
                           F.col("r.rank").cast("int").alias("rank"),
-                          F.col("r.t").alias("title"), F.col("r.score").alias("score")))
+                          F.col("r.t").alias(match_col), F.col("r.score").alias("score")))
 
 
 def similar_titles(counts: DataFrame, docs: DataFrame, q: str | None = None,
@@ -290,3 +292,13 @@ def approx_similar_pairs(counts: DataFrame, threshold: float = 0.5,
                                   "ssa", "ssb"))
     return (scored.where(F.col("score") >= F.lit(threshold))
                   .select(F.col("a").alias(f"{key}_a"), F.col("b").alias(f"{key}_b"), "score"))
+
+
+def tag_term_counts(tag_docs: DataFrame, stop_words=None) -> DataFrame:
+    """movie_id, term, n: terms (two or more characters, lower-cased, stop
+    words left out) of each movie's collapsed tag text, counted with repeats,
+    so a tag many users typed weighs more."""
+    stops = stop_word_array(stop_words)
+    kept = F.filter(terms(F.col("tags")), lambda t: ~F.array_contains(stops, t))
+    return (tag_docs.select("movie_id", F.explode(kept).alias("term"))
+            .groupBy("movie_id", "term").agg(F.count("*").alias("n")))

@@ -91,6 +91,16 @@ def approx_similar_pairs(spark: SparkSession, tables_dir: str,
     return C.approx_similar_pairs(counts(spark, tables_dir), threshold)
 
 
+def tag_similar_titles(spark: SparkSession, tables_dir: str, k: int = C.K) -> DataFrame:
+    """For every movie with tags, the k movies whose tag documents are most
+    alike by cosine of their tag-term counts (ties and zero-score fill as in
+    similar_titles_all, ordered by movie_id)."""
+    tag_docs = TG.collapse_tags(T.movie_tags(spark, tables_dir))
+    counts = C.tag_term_counts(tag_docs)
+    return C.similar_titles_all(counts, tag_docs.select("movie_id"), k, key="movie_id",
+                                query_col="movie_id", match_col="similar_movie_id")
+
+
 def join_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TG.join_tags(rated(spark, tables_dir), T.movie_tags(spark, tables_dir))
 
@@ -237,3 +247,32 @@ COLLAPSE_TAGS_SQL = """
 SELECT movie_id, count(*) AS n_tags,
        string_agg(tag, ' ' ORDER BY tagged_at, user_id, tag) AS tags
 FROM movie_tags WHERE tag IS NOT NULL GROUP BY movie_id"""
+
+TAG_SIMILAR_TITLES_SQL = r"""WITH tagged AS (
+  SELECT movie_id, regexp_extract_all(lower(tag), '[\p{L}\p{N}_]{2,}') AS ts
+  FROM movie_tags WHERE tag IS NOT NULL),
+counts AS (
+  SELECT movie_id, term, count(*) AS n
+  FROM (SELECT movie_id, unnest(ts) AS term FROM tagged)
+  WHERE term NOT IN (""" + _STOPS + r""") GROUP BY movie_id, term),
+norms AS (SELECT movie_id, sum(n * n) AS ss FROM counts GROUP BY movie_id),
+unit AS (SELECT c.movie_id, c.term, c.n, m.ss FROM counts c JOIN norms m USING (movie_id)),
+pairs AS (
+  SELECT a.movie_id AS a, b.movie_id AS b,
+         least(CAST(sum(a.n * b.n) AS DOUBLE)
+               / sqrt(CAST(max(a.ss) AS DOUBLE) * CAST(max(b.ss) AS DOUBLE)), 1.0) AS score
+  FROM unit a JOIN unit b ON a.term = b.term AND a.movie_id < b.movie_id
+  GROUP BY a.movie_id, b.movie_id),
+movies AS (SELECT DISTINCT movie_id FROM tagged),
+scored AS (
+  SELECT q.movie_id, t.movie_id AS similar_movie_id,
+         coalesce(p1.score, p2.score, 0.0) AS score
+  FROM movies q JOIN movies t ON q.movie_id <> t.movie_id
+  LEFT JOIN pairs p1 ON p1.a = q.movie_id AND p1.b = t.movie_id
+  LEFT JOIN pairs p2 ON p2.a = t.movie_id AND p2.b = q.movie_id),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY movie_id
+                               ORDER BY round(score, 6) DESC, similar_movie_id) AS rank
+  FROM scored)
+SELECT movie_id, CAST(rank AS INTEGER) AS rank, similar_movie_id, score
+FROM ranked WHERE rank <= 10"""
