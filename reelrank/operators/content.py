@@ -183,12 +183,21 @@ def similar_titles_all(counts: DataFrame, docs: DataFrame, k: int = K,
 
     Order: score rounded to 6 places descending, then key ascending; places
     left after the positive scores are filled with zero-score documents in
-    key order. The fill never needs more than the 2k+1 smallest keys (at
-    most k partners and q itself are excluded), so those few keys travel as
-    a literal array instead of a join against every document.
+    key order.
+
+    Documents are first numbered 0.. in key order, and everything from the
+    term self-join to the per-document top-k runs on those integer ids: the
+    pair rows, the largest data of the job, are shuffled as longs rather
+    than as two strings, and id order is key order, so comparisons and ties
+    are unchanged. Keys are attached again only to the k rows per document.
+    The zero-score fill never needs more than the 2k+1 smallest keys (at
+    most k partners and q itself are excluded), which are ids 0..2k.
     """
-    pairs = cosine_pairs(counts, key, chunk)
-    a, b = F.col(f"{key}_a"), F.col(f"{key}_b")
+    from .indexing import global_index
+    ids = global_index(docs.select(key).distinct(), [key], "_doc")
+    id_counts = counts.join(ids, key).select(F.col("_doc"), "term", "n")
+    pairs = cosine_pairs(id_counts, "_doc", chunk)
+    a, b = F.col("_doc_a"), F.col("_doc_b")
     both = (pairs.select(F.explode(F.array(F.struct(a.alias("q"), b.alias("t")),
                                            F.struct(b.alias("q"), a.alias("t")))).alias("d"),
                          "score")
@@ -199,25 +208,28 @@ def similar_titles_all(counts: DataFrame, docs: DataFrame, k: int = K,
                    .where(F.col("rank") <= k))
     tops = top.groupBy("q").agg(
         F.array_sort(F.collect_list(F.struct("rank", "t", "score"))).alias("top"))
-    key_type = docs.schema[key].dataType.simpleString()
-    fill_keys = smallest_keys(docs, 2 * k + 1, key)
-    fill = F.array(*[F.lit(x) for x in fill_keys]).cast(f"array<{key_type}>")
-    queries = docs.select(F.col(key).alias("q")).distinct()
+    fill = F.sequence(F.lit(0).cast("bigint"), F.lit(2 * k).cast("bigint"))
+    queries = ids.select(F.col("_doc").alias("q"))
     joined = queries.join(tops, "q", "left").withColumn(
         "top", F.coalesce(F.col("top"), F.array().cast(
-            f"array<struct<rank:int,t:{key_type},score:double>>")))
+            "array<struct<rank:int,t:bigint,score:double>>")))
     taken = F.transform(F.col("top"), lambda x: x["t"])
-    extra = F.filter(fill, lambda x: (x != F.col("q")) & ~F.array_contains(taken, x))
+    n_docs = F.lit(ids.count())
+    extra = F.filter(fill, lambda x: (x != F.col("q")) & (x < n_docs)
+                     & ~F.array_contains(taken, x))
     need = F.greatest(F.lit(k) - F.size("top"), F.lit(0))
     fill_rows = F.transform(
         F.slice(extra, 1, need),
         lambda x, i: F.struct((F.size("top") + i + 1).cast("int").alias("rank"),
                               x.alias("t"), F.lit(0.0).alias("score")))
     allrows = F.when(need > 0, F.concat(F.col("top"), fill_rows)).otherwise(F.col("top"))
-    return (joined.select("q", F.explode(allrows).alias("r"))
-                  .select(F.col("q").alias(query_col),
-                          F.col("r.rank").cast("int").alias("rank"),
-                          F.col("r.t").alias(match_col), F.col("r.score").alias("score")))
+    ranked = joined.select("q", F.explode(allrows).alias("r")).select(
+        "q", F.col("r.rank").cast("int").alias("rank"), F.col("r.t").alias("t"),
+        F.col("r.score").alias("score"))
+    qkeys = ids.select(F.col("_doc").alias("q"), F.col(key).alias(query_col))
+    tkeys = ids.select(F.col("_doc").alias("t"), F.col(key).alias(match_col))
+    return (ranked.join(qkeys, "q").join(tkeys, "t")
+                  .select(query_col, "rank", match_col, "score"))
 
 
 def similar_titles(counts: DataFrame, docs: DataFrame, q: str | None = None,
@@ -274,24 +286,32 @@ def approx_similar_pairs(counts: DataFrame, threshold: float = 0.5,
     must share a term in both prefixes. Only prefix postings are self-joined
     to find candidates, and each candidate is then scored exactly against the
     full vectors. No qualifying pair is missed and none is returned falsely.
+    Documents are numbered in key order first, so the joins and shuffles
+    carry integer ids, and keys are attached only to the pairs returned.
     """
-    post = weighted_postings(counts, key)
-    w_desc = Window.partitionBy(key).orderBy(F.col("df").desc(), F.col("term").desc()) \
+    from .indexing import global_index
+    ids = global_index(counts.select(key).distinct(), [key], "_doc")
+    post = weighted_postings(counts.join(ids, key).select("_doc", "term", "n"), "_doc")
+    doc = "_doc"
+    w_desc = Window.partitionBy(doc).orderBy(F.col("df").desc(), F.col("term").desc()) \
         .rowsBetween(Window.unboundedPreceding, 0)
     rest = F.sqrt(F.sum(F.col("w") * F.col("w")).over(w_desc))
     margin = threshold * (1 - 1e-9)
     prefix = post.withColumn("rest", rest).where(F.col("rest") >= F.lit(margin)) \
                  .drop("rest")
-    cand = _salted_self_join(prefix, key, chunk).select("a", "b").distinct()
-    pa = post.select(F.col(key).alias("a"), "term", F.col("n").alias("na"),
+    cand = _salted_self_join(prefix, doc, chunk).select("a", "b").distinct()
+    pa = post.select(F.col(doc).alias("a"), "term", F.col("n").alias("na"),
                      F.col("ss").alias("ssa"))
-    pb = post.select(F.col(key).alias("b"), "term", F.col("n").alias("nb"),
+    pb = post.select(F.col(doc).alias("b"), "term", F.col("n").alias("nb"),
                      F.col("ss").alias("ssb"))
     scored = _pair_scores(cand.join(pa, "a").join(pb, ["b", "term"])
                           .select("a", "b", (F.col("na") * F.col("nb")).alias("p"),
                                   "ssa", "ssb"))
+    akeys = ids.select(F.col("_doc").alias("a"), F.col(key).alias(f"{key}_a"))
+    bkeys = ids.select(F.col("_doc").alias("b"), F.col(key).alias(f"{key}_b"))
     return (scored.where(F.col("score") >= F.lit(threshold))
-                  .select(F.col("a").alias(f"{key}_a"), F.col("b").alias(f"{key}_b"), "score"))
+                  .join(akeys, "a").join(bkeys, "b")
+                  .select(f"{key}_a", f"{key}_b", "score"))
 
 
 def tag_term_counts(tag_docs: DataFrame, stop_words=None) -> DataFrame:
