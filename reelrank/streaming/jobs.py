@@ -254,13 +254,39 @@ def start_title_matching(stream: DataFrame, films: DataFrame, table_dir: str,
                     once, available_now).start()
 
 
-def read_title_matches(spark: SparkSession, table_dir: str) -> DataFrame:
-    changes = spark.read.schema(
-        "list_id BIGINT, title STRING, movie_id BIGINT, rating INT, batch_id BIGINT"
-    ).parquet(f"{table_dir}/changes")
-    return (changes.groupBy("list_id", "title")
-            .agg(F.min("movie_id").alias("movie_id"), F.max("rating").alias("rating"))
-            .select("movie_id", "title", "list_id", "rating"))
+_MATCH_CHANGES_DDL = ("list_id BIGINT, title STRING, movie_id BIGINT, rating INT, "
+                      "batch_id BIGINT")
+
+
+def _fold_matches(rows: DataFrame) -> DataFrame:
+    return (rows.groupBy("list_id", "title")
+            .agg(F.min("movie_id").alias("movie_id"), F.max("rating").alias("rating"),
+                 F.max("batch_id").alias("batch_id"))
+            .select("list_id", "title", "movie_id", "rating", "batch_id"))
+
+
+def _match_rows(spark: SparkSession, table_dir: str, snapshot: str | None) -> DataFrame:
+    changes = spark.read.schema(_MATCH_CHANGES_DDL).parquet(f"{table_dir}/changes")
+    newer, snap = _newer_than_snapshot(spark, changes, snapshot)
+    return newer if snap is None else snap.unionByName(newer)
+
+
+def read_title_matches(spark: SparkSession, table_dir: str,
+                       snapshot: str | None = None) -> DataFrame:
+    """Matched ratings per (list_id, title): the smallest movie_id and the
+    greatest rating over the change files (after ``snapshot``) and the
+    snapshot."""
+    return _fold_matches(_match_rows(spark, table_dir, snapshot)) \
+        .select("movie_id", "title", "list_id", "rating")
+
+
+def compact_title_matches(spark: SparkSession, table_dir: str, snapshot_dir: str,
+                          previous: str | None = None) -> str:
+    """Fold the change files (and an earlier snapshot) into the new folder
+    ``snapshot_dir``; readers given it skip the change files it covers."""
+    _fold_matches(_match_rows(spark, table_dir, previous)) \
+        .write.mode("errorifexists").parquet(snapshot_dir)
+    return snapshot_dir
 
 
 def run_title_matching(spark: SparkSession, source: str, films: DataFrame,

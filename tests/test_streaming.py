@@ -111,3 +111,20 @@ def test_compacted_snapshot_reads_the_same(spark, odd, scratch_dir):
     snap2 = jobs.compact_current_ratings(spark, table, os.path.join(scratch_dir, "snap2"), snap)
     again = jobs.read_current_ratings(spark, table, snap2)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, without.collect()))
+
+
+def test_compacted_title_matches_read_the_same(spark, odd, scratch_dir):
+    lists = T.watch_lists(spark, odd)
+    films = T.films(spark, odd)
+    parts = _land(lists, os.path.join(scratch_dir, "staged"), 3)
+    landing = os.path.join(scratch_dir, "landing")
+    work = os.path.join(scratch_dir, "work")
+    table = os.path.join(work, "table")
+    _move_into(parts[:2], landing)
+    jobs.run_title_matching(spark, landing, films, work, max_files=1).count()
+    snap = jobs.compact_title_matches(spark, table, os.path.join(scratch_dir, "snap"))
+    _move_into(parts[2:], landing)
+    jobs.run_title_matching(spark, landing, films, work, max_files=1).count()
+    got = jobs.read_title_matches(spark, table, snap)
+    want = TI.prepare_title_ratings(lists, films)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
