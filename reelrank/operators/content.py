@@ -119,28 +119,107 @@ def weighted_postings(counts: DataFrame, key: str = "title") -> DataFrame:
                   .checkpoint(eager=True))
 
 
-def _salted_self_join(post: DataFrame, key: str, chunk: int) -> DataFrame:
-    """Pairs (a < b) of rows sharing a term, one row per shared term, with
-    the product of the counts and both squared norms.
+def _grid_join(left: DataFrame, right: DataFrame, chunk: int) -> DataFrame:
+    """Join ``left`` rows (a, term, df, ...) with ``right`` rows (b, term,
+    df, ...) on the term, spreading long posting lists over a grid.
 
     Terms with df <= chunk join on the term alone. A longer posting list is
-    cut into s = ceil(df/chunk) blocks by a hash of the title; each left row
-    is copied to its block row (i, *) and each right row to its block column
-    (*, j) of an s x s grid, so each grid cell joins two blocks of at most
-    about ``chunk`` rows and every pair is produced exactly once.
+    cut into s = ceil(df/chunk) blocks by a hash of the document; each left
+    row is copied to its block row (i, *) and each right row to its block
+    column (*, j) of an s x s grid, so each grid cell joins two blocks of at
+    most about ``chunk`` rows and every (a, b) pair of a term is produced
+    exactly once, however common the term.
     """
     s = F.greatest(F.lit(1), F.ceil(F.col("df") / F.lit(chunk))).cast("int")
-    block = F.pmod(F.xxhash64(F.col(key)), s.cast("bigint")).cast("int")
-    base = post.where(F.col("df") > 1).select(
-        key, "term", "n", "ss", block.alias("blk"), s.alias("s"))
-    grid = F.explode(F.sequence(F.lit(0), F.col("s") - 1))
-    left = base.select(F.col(key).alias("a"), "term", F.col("n").alias("na"),
-                       F.col("ss").alias("ssa"), F.col("blk").alias("bi"), grid.alias("bj"))
-    right = base.select(F.col(key).alias("b"), "term", F.col("n").alias("nb"),
-                        F.col("ss").alias("ssb"), grid.alias("bi"), F.col("blk").alias("bj"))
-    return (left.join(right, ["term", "bi", "bj"])
-                .where(F.col("a") < F.col("b"))
-                .select("a", "b", (F.col("na") * F.col("nb")).alias("p"), "ssa", "ssb"))
+    grid = F.explode(F.sequence(F.lit(0), F.col("_s") - 1))
+    lt = (left.withColumn("_s", s)
+              .withColumn("bi", F.pmod(F.xxhash64("a"), F.col("_s").cast("bigint")).cast("int"))
+              .withColumn("bj", grid))
+    rt = (right.withColumn("_s", s)
+               .withColumn("bj", F.pmod(F.xxhash64("b"), F.col("_s").cast("bigint")).cast("int"))
+               .withColumn("bi", grid)
+               .drop("df", "_s"))
+    return lt.join(rt, ["term", "bi", "bj"]).drop("bi", "bj", "_s")
+
+
+def _salted_self_join(post: DataFrame, key: str, chunk: int) -> DataFrame:
+    """Pairs (a < b) of rows sharing a term, one row per shared term, with
+    the product of the counts and both squared norms (see :func:`_grid_join`)."""
+    base = post.where(F.col("df") > 1)
+    left = base.select(F.col(key).alias("a"), "term", "df", F.col("n").alias("na"),
+                       F.col("ss").alias("ssa"))
+    right = base.select(F.col(key).alias("b"), "term", "df", F.col("n").alias("nb"),
+                        F.col("ss").alias("ssb"))
+    return (_grid_join(left, right, chunk)
+            .where(F.col("a") < F.col("b"))
+            .select("a", "b", (F.col("na") * F.col("nb")).alias("p"), "ssa", "ssb"))
+
+
+# Rarest terms per document used to find a first lower bound of its k-th score.
+SEED_TERMS = 5
+# Above this share of postings kept in the prefixes, pruning cannot pay for its
+# extra joins and all term-sharing pairs are scored instead.
+PRUNE_LIMIT = 0.5
+
+
+def _topk_candidates(post: DataFrame, k: int, key: str, chunk: int,
+                     prune_limit: float = PRUNE_LIMIT) -> DataFrame:
+    """(q, t, score): exact scores of a set of partners of each document q
+    that holds every document that can be among q's k best.
+
+    1. Each document's SEED_TERMS rarest shared terms are joined with the
+       full posting lists; summed over those terms only, w_q * w_t is a lower
+       bound of each partner's score, so the k-th best of these partial sums
+       bounds q's k-th best score from below (0 when fewer than k partners).
+    2. A partner scoring at least that bound must share a term in q's prefix:
+       q's terms rarest first, up to where the norm of the remaining terms
+       drops below the bound (less a margin covering rounding to 6 places).
+       Only prefix postings are joined with the full lists, and the
+       candidates found are scored exactly against the whole vectors.
+    With a vocabulary where rare terms separate documents, the prefixes are
+    short and far fewer pairs are scored than in the all-pairs join. When
+    the prefixes keep more than PRUNE_LIMIT of all postings (a small, even
+    vocabulary where nearly every pair shares a term), every term-sharing
+    pair is scored once by the symmetric join instead, which is then the
+    cheaper exact plan.
+    """
+    shared = post.where(F.col("df") > 1)
+    rare_first = Window.partitionBy(key).orderBy("df", "term")
+    rest_down = Window.partitionBy(key).orderBy(F.col("df").desc(), F.col("term").desc()) \
+        .rowsBetween(Window.unboundedPreceding, 0)
+    ranked = (shared.withColumn("pos", F.row_number().over(rare_first))
+                    .withColumn("rest", F.sqrt(F.sum(F.col("w") * F.col("w")).over(rest_down)))
+                    .checkpoint(eager=True))
+    full = shared.select(F.col(key).alias("b"), "term", "df", F.col("w").alias("wb"))
+
+    seed = ranked.where(F.col("pos") <= SEED_TERMS).select(
+        F.col(key).alias("a"), "term", "df", F.col("w").alias("wa"))
+    partial = (_grid_join(seed, full, chunk).where(F.col("a") != F.col("b"))
+               .groupBy("a", "b").agg(F.sum(F.col("wa") * F.col("wb")).alias("s")))
+    kth = Window.partitionBy("a").orderBy(F.col("s").desc())
+    bound = (partial.withColumn("r", F.row_number().over(kth)).where(F.col("r") == k)
+                    .select(F.col("a").alias(key), F.col("s").alias("lb")))
+
+    cut = F.coalesce(F.col("lb"), F.lit(0.0)) * F.lit(1 - 1e-9) - F.lit(1e-6)
+    prefix = (ranked.join(bound, key, "left").where(F.col("rest") >= cut)
+                    .select(F.col(key).alias("a"), "term", "df")).checkpoint(eager=True)
+    if prefix.count() > prune_limit * ranked.count():
+        pairs = _pair_scores(_salted_self_join(post, key, chunk))
+        a, b = F.col("a"), F.col("b")
+        return (pairs.select(F.explode(F.array(F.struct(a.alias("q"), b.alias("t")),
+                                               F.struct(b.alias("q"), a.alias("t"))))
+                             .alias("d"), "score")
+                     .select("d.q", "d.t", "score"))
+    cand = (_grid_join(prefix, full.select("b", "term", "df"), chunk)
+            .where(F.col("a") != F.col("b")).select("a", "b").distinct())
+    pa = shared.select(F.col(key).alias("a"), "term", F.col("n").alias("na"),
+                       F.col("ss").alias("ssa"))
+    pb = shared.select(F.col(key).alias("b"), "term", F.col("n").alias("nb"),
+                       F.col("ss").alias("ssb"))
+    scored = _pair_scores(cand.join(pa, "a").join(pb, ["b", "term"])
+                          .select("a", "b", (F.col("na") * F.col("nb")).alias("p"),
+                                  "ssa", "ssb"))
+    return scored.select(F.col("a").alias("q"), F.col("b").alias("t"), "score")
 
 
 def _cosine(dot: Column, ssa: Column, ssb: Column) -> Column:
@@ -178,7 +257,8 @@ def smallest_keys(docs: DataFrame, n: int, key: str = "title") -> list:
 
 def similar_titles_all(counts: DataFrame, docs: DataFrame, k: int = K,
                        key: str = "title", chunk: int = SALT_CHUNK,
-                       query_col: str = "query_title", match_col: str = "title") -> DataFrame:
+                       query_col: str = "query_title", match_col: str = "title",
+                       prune_limit: float = PRUNE_LIMIT) -> DataFrame:
     """For every document q: its k most similar other documents.
 
     Order: score rounded to 6 places descending, then key ascending; places
@@ -196,13 +276,9 @@ def similar_titles_all(counts: DataFrame, docs: DataFrame, k: int = K,
     from .indexing import global_index
     ids = global_index(docs.select(key).distinct(), [key], "_doc")
     id_counts = counts.join(ids, key).select(F.col("_doc"), "term", "n")
-    pairs = cosine_pairs(id_counts, "_doc", chunk)
-    a, b = F.col("_doc_a"), F.col("_doc_b")
-    both = (pairs.select(F.explode(F.array(F.struct(a.alias("q"), b.alias("t")),
-                                           F.struct(b.alias("q"), a.alias("t")))).alias("d"),
-                         "score")
-                 .select("d.q", "d.t", "score"))
-    positive = both.where(_rank_key(F.col("score")) > 0)
+    post = weighted_postings(id_counts, "_doc")
+    positive = _topk_candidates(post, k, "_doc", chunk, prune_limit) \
+        .where(_rank_key(F.col("score")) > 0)
     w = Window.partitionBy("q").orderBy(_rank_key(F.col("score")).desc(), F.col("t"))
     top = (positive.withColumn("rank", F.row_number().over(w))
                    .where(F.col("rank") <= k))

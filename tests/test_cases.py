@@ -2,6 +2,8 @@
 
 import math
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from reelrank.functions.text import ENGLISH_STOP_WORDS
@@ -279,3 +281,35 @@ def test_merge_current_is_idempotent_and_order_free(spark):
     assert rows == [(1, 3.0), (2, 4.0)]
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
     assert sorted(map(tuple, flipped.collect())) == sorted(map(tuple, once.collect()))
+
+
+@pytest.mark.parametrize("prune_limit", [0.0, 1.0])
+def test_similar_titles_all_matches_brute_force(spark, prune_limit):
+    import random
+    rnd = random.Random(11)
+    common = [f"cc{i}" for i in range(6)]
+    rare = [f"rr{i}" for i in range(80)]
+    rows = []
+    for i in range(90):
+        words = rnd.sample(common, rnd.randint(0, 4)) + rnd.sample(rare, rnd.randint(0, 3))
+        rows.append((f"d{i:02d}", " ".join(words)))
+    rows.append(("twin1", "rr1 rr2 cc1"))
+    rows.append(("twin2", "rr1 rr2 cc1"))
+    kws = spark.createDataFrame(rows, "title string, keywords string")
+    counts = C.term_counts(kws)
+    got = {}
+    for r in C.similar_titles_all(counts, kws.select("title"), k=4, chunk=3,
+                                  prune_limit=prune_limit).collect():
+        got.setdefault(r.query_title, []).append((r.rank, r.title, round(r.score, 9)))
+    sets = {t: set(w.split()) for t, w in rows}
+    titles = sorted(sets)
+    for q in titles:
+        scored = []
+        for t in titles:
+            if t == q:
+                continue
+            inter = len(sets[q] & sets[t])
+            sc = inter / math.sqrt(len(sets[q]) * len(sets[t])) if inter else 0.0
+            scored.append((-round(sc, 6), t, sc))
+        want = [(i + 1, t, round(sc, 9)) for i, (_, t, sc) in enumerate(sorted(scored)[:4])]
+        assert sorted(got[q]) == want, q
