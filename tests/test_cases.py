@@ -190,6 +190,8 @@ def test_similar_titles_excludes_query_and_fills_with_zeros(spark):
     assert C.similar_titles(counts, docs, "missing").count() == 0
 
 
+# Made-up dump lines for the test: good pages, a truncated line, a non-string
+# link, a null title and trailing text.
 LINK_LINES = [(0, '["A",{"x":1},["y","x","x"],"9%"]'), (1, '["B",{},["x","y","z"]]'),
               (2, '["A",{},["y"]]'), (3, '["C",{},["x"'), (4, '["D",{},["x",1]]'),
               (5, '[null,{},["y"]]'), (6, '["E",{},[]] trailing')]
@@ -229,6 +231,7 @@ def test_link_index_ignores_partitioning(spark):
 
 
 def test_extract_plot_cases(spark):
+    # Made-up response bodies, some deliberately broken.
     bodies = [('{"Plot":"x\\ty \\u00e9"}',), ('{"Error":"e"}',), ('{"Plot":"N/A"}',),
               ('{"Plot":"cut',), ('',), ('["Plot"]',), ('{"Plot":"a"} tail',)]
     resp = spark.createDataFrame([("t", b, None) for (b,) in bodies],
