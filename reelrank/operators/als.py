@@ -133,6 +133,12 @@ def _as_long_ids(df: DataFrame) -> DataFrame:
               .withColumn(ITEM, F.col(ITEM).cast("bigint")))
 
 
+def join_predictions(ratings: DataFrame, predictions: DataFrame) -> DataFrame:
+    """True ratings next to predictions of the same (user_id, movie_id);
+    pairs without a prediction drop out, as they cannot be scored."""
+    return ratings.join(predictions.select(USER, ITEM, "prediction"), [USER, ITEM])
+
+
 def rmse(scored: DataFrame, label: str = RATING, prediction: str = "prediction") -> DataFrame:
     """One row: n (scored rows) and rmse = sqrt(mean((label - prediction)^2))."""
     err = F.col(label) - F.col(prediction).cast("double")

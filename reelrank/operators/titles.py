@@ -126,6 +126,12 @@ def preview_rows(films: DataFrame, n: int = 5) -> DataFrame:
                       "movie_id", "title", "genres")
 
 
+def attach_titles(results: DataFrame, films: DataFrame) -> DataFrame:
+    """Add the catalog title to result rows keyed by movie_id; rows whose
+    movie is missing from the catalog keep a null title."""
+    return results.join(films.select("movie_id", "title"), "movie_id", "left")
+
+
 def metadata_requests(rated: DataFrame) -> DataFrame:
     """One lookup parameter per distinct title, form-encoded exactly once."""
     from ..functions.text import form_encode

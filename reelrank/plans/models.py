@@ -11,6 +11,7 @@ from ..operators import als as A
 from ..operators import ratings as R
 from ..session import new_run_dir
 from ..sources import tables as T
+from ..operators.titles import attach_titles
 from .titles import rated
 
 _log = logging.getLogger(__name__)
@@ -188,9 +189,8 @@ def recommend_unseen_for_user(spark: SparkSession, tables_dir: str,
     candidates = unrated_items(spark, tables_dir, list_id)
     scored = A.predict(fitted, candidates, "drop")
     top = scored.orderBy(F.col("prediction").desc(), F.col("movie_id").asc()).limit(n)
-    films = T.films(spark, tables_dir).select("movie_id", "title")
     w = Window.orderBy(F.col("prediction").desc(), F.col("movie_id").asc())
-    return (top.join(films, "movie_id", "left")
+    return (attach_titles(top, T.films(spark, tables_dir))
                .select(F.col("user_id").cast("bigint").alias("user_id"),
                        F.row_number().over(w).cast("int").alias("rank"),
                        "movie_id", "title", "prediction"))

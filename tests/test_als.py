@@ -145,3 +145,13 @@ def test_new_user_id_must_be_free(spark):
                                [(2, "y", 1, None)], personal.schema)))
     rows = sorted(tuple(r) for r in ok.collect())
     assert rows == [(0, 1, 4.0, "personal"), (5, 1, 4.0, "public")]
+
+
+def test_join_predictions_drops_unscored_pairs(spark):
+    ratings_df = spark.createDataFrame([(1, 1, 4.0), (1, 2, 2.0), (9, 9, 3.0)],
+                                       "user_id bigint, movie_id bigint, rating double")
+    preds = spark.createDataFrame([(1, 1, 3.0), (1, 2, 4.0)],
+                                  "user_id bigint, movie_id bigint, prediction float")
+    joined = A.join_predictions(ratings_df, preds)
+    row = A.rmse(joined).first()
+    assert row["n"] == 2 and math.isclose(row["rmse"], math.sqrt(2.5))
