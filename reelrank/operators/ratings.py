@@ -1,9 +1,10 @@
 """Rating-log cleaning: validation, quarantine, copies, current ratings.
 
 The log is the largest table and is keyed by (user_id, movie_id). One movie
-may hold a large share of all rows, so nothing here groups by movie alone
-without a map-side partial aggregate first; pair-level work is shuffled on
-the pair, which spreads the hot movie over all tasks.
+may hold a large share of all rows, and a faulty producer may re-deliver one
+row many times, so every grouping here is a partial-then-final aggregate:
+copies and per-key rows collapse inside each task before anything is
+shuffled, and no task ever receives all rows of a hot key.
 """
 
 from __future__ import annotations
@@ -32,10 +33,10 @@ def valid_rows(log: DataFrame) -> DataFrame:
 def clean_ratings(log: DataFrame) -> DataFrame:
     """Distinct valid rows: exact re-delivered copies count once.
 
-    Re-ratings differ in some column and all stay. The shuffle is keyed on
-    the pair, so the layout is the one :func:`current_ratings` needs too.
+    Re-ratings differ in some column and all stay. The deduplication is a
+    grouped aggregate on all five columns, so copies collapse map-side.
     """
-    return valid_rows(log).repartition(*PAIR).dropDuplicates(list(LOG_COLUMNS))
+    return valid_rows(log).dropDuplicates(list(LOG_COLUMNS))
 
 
 def current_ratings(log: DataFrame) -> DataFrame:
@@ -43,14 +44,15 @@ def current_ratings(log: DataFrame) -> DataFrame:
     distinct valid rows of the pair.
 
     The winner is the row with the greatest (rated_at, logged_at, rating),
-    which makes the merge order-independent and idempotent. The log is hashed
-    once on the pair; the winner and the distinct count are then computed in
-    the same stage without a second exchange.
+    which makes the merge order-independent and idempotent. Spark plans the
+    distinct count in two steps: rows are first combined per (pair, row) in
+    each task - re-delivered copies collapse there - and shuffled on that
+    key, then combined per pair and shuffled on the pair, so the second
+    exchange carries at most one partial row per pair and task.
     """
     winner = F.max(F.struct("rated_at", "logged_at", "rating"))
     distinct_rows = F.count_distinct(F.struct("rated_at", "logged_at", "rating"))
     return (valid_rows(log)
-            .repartition(*PAIR)
             .groupBy(*PAIR)
             .agg(winner.alias("w"), distinct_rows.alias("n_events"))
             .select(*PAIR, F.col("w.rating").alias("rating"),
@@ -62,11 +64,11 @@ def user_activity_profile(log: DataFrame) -> DataFrame:
     movies re-rated, mean current rating, and first and last rating time.
 
     Heavy raters dominate ALS blocks and top-N exclusion lists, so this is
-    the first thing to look at before tuning. The log is hashed once on the
-    pair (as for current ratings); the per-user roll-up then combines
-    map-side, so a very active user costs one partial row per task.
+    the first thing to look at before tuning. Both the per-pair and the
+    per-user steps combine map-side, so a very active user costs one partial
+    row per task.
     """
-    pairs = (valid_rows(log).repartition(*PAIR).groupBy(*PAIR)
+    pairs = (valid_rows(log).groupBy(*PAIR)
              .agg(F.max(F.struct("rated_at", "logged_at", "rating")).alias("w"),
                   F.count_distinct(F.struct("rated_at", "logged_at", "rating")).alias("events"),
                   F.min("rated_at").alias("first_at")))
