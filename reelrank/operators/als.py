@@ -133,6 +133,41 @@ def _as_long_ids(df: DataFrame) -> DataFrame:
               .withColumn(ITEM, F.col(ITEM).cast("bigint")))
 
 
+def dot_with(vector: list[float], features: str = "features"):
+    """Float dot product of a feature column with a fixed vector, summed in
+    index order exactly as Spark ML's ALS scores a pair."""
+    fixed = F.array(*[F.lit(float(x)).cast("float") for x in vector])
+    products = F.zip_with(F.col(features), fixed, lambda a, b: a * b)
+    return F.aggregate(products, F.lit(0.0).cast("float"), lambda acc, x: acc + x)
+
+
+def score_for_user(fitted: Fitted, user_id: int, items: DataFrame) -> DataFrame:
+    """Predictions of one user for ``items`` (movie_id, ...): items without a
+    factor vector drop out; no rows when the user has none.
+
+    The user's vector has ``rank`` floats, so it is read once and applied as
+    a literal; the items are scored by an equi-join with the item factors.
+    Scoring through ALSModel.transform with a constant user id would leave
+    the join without an equality key.
+    """
+    dense_user = user_id
+    if fitted.user_map is not None:
+        hit = fitted.user_map.where(F.col("id") == F.lit(user_id)).select("dense").first()
+        if hit is None:
+            return items.where(F.lit(False)).withColumn("prediction", F.lit(None).cast("float"))
+        dense_user = hit[0]
+    row = fitted.model.userFactors.where(F.col("id") == F.lit(dense_user)) \
+        .select("features").first()
+    if row is None:
+        return items.where(F.lit(False)).withColumn("prediction", F.lit(None).cast("float"))
+    factors = fitted.model.itemFactors.select(F.col("id").alias(ITEM), "features")
+    factors = _from_dense(factors, ITEM, fitted.item_map) \
+        .withColumn(ITEM, F.col(ITEM).cast("bigint"))
+    return (items.join(factors, ITEM)
+                 .withColumn("prediction", dot_with(list(row[0])))
+                 .drop("features"))
+
+
 def join_predictions(ratings: DataFrame, predictions: DataFrame) -> DataFrame:
     """True ratings next to predictions of the same (user_id, movie_id);
     pairs without a prediction drop out, as they cannot be scored."""

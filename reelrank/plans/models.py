@@ -182,12 +182,12 @@ def recommend_unseen_for_user(spark: SparkSession, tables_dir: str,
                               list_id: int | None = None, n: int = 10) -> DataFrame:
     """Ten unseen catalog movies for the list's owner from a refitted model.
 
-    One user's candidates are at most the catalog, so they are scored as
-    ordinary (user, movie) pairs and cut with a top-k.
+    The user's factor vector is applied to the candidates' item vectors by
+    an equi-join on movie_id, and the result is cut with a top-k.
     """
     fitted, _ = retrain(spark, tables_dir, list_id)
     candidates = unrated_items(spark, tables_dir, list_id)
-    scored = A.predict(fitted, candidates, "drop")
+    scored = A.score_for_user(fitted, NEW_USER, candidates)
     top = scored.orderBy(F.col("prediction").desc(), F.col("movie_id").asc()).limit(n)
     w = Window.orderBy(F.col("prediction").desc(), F.col("movie_id").asc())
     return (attach_titles(top, T.films(spark, tables_dir))

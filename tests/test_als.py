@@ -155,3 +155,15 @@ def test_join_predictions_drops_unscored_pairs(spark):
     joined = A.join_predictions(ratings_df, preds)
     row = A.rmse(joined).first()
     assert row["n"] == 2 and math.isclose(row["rmse"], math.sqrt(2.5))
+
+
+def test_score_for_user_equals_model_predictions(spark, small):
+    _, cur = small
+    fitted = A.fit_als(cur, rank=4)
+    user = cur.first().user_id
+    items = cur.select("movie_id").distinct()
+    mine = {r.movie_id: r.prediction for r in A.score_for_user(fitted, user, items).collect()}
+    pairs = items.withColumn("user_id", F.col("movie_id") * 0 + F.lit(user))
+    model = {r.movie_id: r.prediction for r in A.predict(fitted, pairs).collect()}
+    assert mine == model
+    assert A.score_for_user(fitted, 10**9, items).count() == 0
