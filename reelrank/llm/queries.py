@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir, new_run_dir
 from ..sources.tables import table_path
-from . import packing, token_files
+from . import packing, quality_rules, token_files
 
 SEQUENCE_TOKENS = 4096
 
@@ -50,3 +50,11 @@ def pack_documents(docs: DataFrame) -> DataFrame:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack all documents into sequences of at most 4096 tokens."""
     return pack_documents(_table(spark, tables_dir, "documents"))
+
+
+def repetition_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word, symbol, line and repetition counts of every document, and the verdict."""
+    docs = quality_rules.apply_rules(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return docs.select("doc_id", *(f"rules.{c}" for c in (
+        "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+        "kept", "longest_repeat")))
