@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir, new_run_dir
 from ..sources.tables import table_path
-from . import packing, quality_rules, token_files
+from . import packing, quality_rules, simhash_dedup, token_files
 
 SEQUENCE_TOKENS = 4096
 
@@ -58,3 +58,9 @@ def repetition_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return docs.select("doc_id", *(f"rules.{c}" for c in (
         "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         "kept", "longest_repeat")))
+
+
+def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group documents whose SimHash fingerprints differ in at most three bits."""
+    return simhash_dedup.near_duplicates(_table(spark, tables_dir, "documents"),
+                                         shingle_words=3, max_bits=3)
