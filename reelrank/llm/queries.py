@@ -13,10 +13,14 @@ from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir, new_run_dir
 from ..sources.tables import table_path
-from . import packing, quality_rules, simhash_dedup, token_files
+from . import packing, quality_rules, simhash_dedup, source_mixing, token_files
+from .source_mixing import Share
 
 SEQUENCE_TOKENS = 4096
 
+# Sources with the largest weight fade out as training goes on, the next come in.
+CURRICULUM = (Share(3, start=1.5, end=0.5), Share(1), Share(2, start=0.5, end=1.5))
+
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     checkpoint_dir(spark)
@@ -64,3 +68,16 @@ def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group documents whose SimHash fingerprints differ in at most three bits."""
     return simhash_dedup.near_duplicates(_table(spark, tables_dir, "documents"),
                                          shingle_words=3, max_bits=3)
+
+
+def mix_documents(docs: DataFrame) -> DataFrame:
+    """Mix sources by the curriculum to half as many words again as there are."""
+    checkpoint_dir(docs.sparkSession)
+    return source_mixing.mix_sources(docs, CURRICULUM, share_of_words=1.5, max_repeats=2)
+
+
+def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that the mix takes of every document, in training order."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "source")
+    mixed = source_mixing.by_position(mix_documents(docs).withColumn("doc", F.struct("doc.doc_id")))
+    return mixed.select("doc.doc_id", "size", "source_size", "target", "taken", "copies")
