@@ -8,12 +8,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir, new_run_dir
 from ..sources.tables import table_path
-from . import packing, quality_rules, simhash_dedup, source_mixing, token_files
+from . import (packing, quality_classifier, quality_rules, simhash_dedup, source_mixing,
+               token_files, toxicity)
 from .source_mixing import Share
 
 SEQUENCE_TOKENS = 4096
@@ -81,3 +82,25 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "source")
     mixed = source_mixing.by_position(mix_documents(docs).withColumn("doc", F.struct("doc.doc_id")))
     return mixed.select("doc.doc_id", "size", "source_size", "target", "taken", "copies")
+
+
+def _held_out(divisor: int, remainder: int) -> Column:
+    """Rows kept out of training, by the checksum of their id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % divisor == remainder, F.lit(False))
+
+
+def classified_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document from its text, its source and the source's language section."""
+    judged = quality_classifier.classify(_table(spark, tables_dir, "documents"),
+                                         _table(spark, tables_dir, "labels"),
+                                         host="source", path="lang")
+    return judged.select("doc_id", "quality.*")
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labelled ones."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, tables_dir, "labels").where(~_held_out(5, 0))
+    scored = toxicity.score_toxicity(docs, labels)
+    return scored.select("doc_id", _held_out(5, 0).alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
