@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir, new_run_dir
 from ..sources.tables import table_path
-from . import (packing, quality_classifier, quality_rules, simhash_dedup, source_mixing,
-               token_files, toxicity)
+from . import (class_lm, packing, quality_classifier, quality_rules, simhash_dedup,
+               source_mixing, token_files, toxicity)
 from .source_mixing import Share
 
 SEQUENCE_TOKENS = 4096
@@ -104,3 +104,11 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = toxicity.score_toxicity(docs, labels)
     return scored.select("doc_id", _held_out(5, 0).alias("held_out"), F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document, learned from six sevenths of them."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    scored = class_lm.score_texts(docs, held_out=_held_out(7, 2))
+    return scored.select("doc_id", _held_out(7, 2).alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score")

@@ -22,7 +22,7 @@ from .tokenization import in_slices
 
 SAMPLE_ROWS = 16_000  # labelled documents that the model is fitted on
 HASH_BITS = 20
-N_TERMS = 384  # hashed words that tell the classes apart best
+N_TERMS = 128  # hashed words that tell the classes apart best
 N_FACTORS = 4
 
 # Lower-cases ASCII letters and turns all other ASCII characters into spaces.
@@ -124,7 +124,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE
     telling word. Without labels all scores are one half. Repeated rows get equal
     scores. A column named ``toxicity`` is replaced; all others stay.
     """
-    sample = labelled_texts(docs, labels, "toxic", sample_rows).toPandas()
+    sample = labelled_texts(docs, labels, "toxic", sample_rows).distinct().toPandas()
     model = fit(sample["text"].tolist(), sample["label"].to_numpy(dtype=np.int64))
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
