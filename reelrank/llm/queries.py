@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir, new_run_dir
 from ..sources.tables import table_path
-from . import (class_lm, packing, quality_classifier, quality_rules, simhash_dedup,
-               source_mixing, token_files, toxicity)
+from . import (class_lm, language_id, packing, quality_classifier, quality_rules,
+               simhash_dedup, source_mixing, token_files, toxicity, vector_dedup)
 from .source_mixing import Share
 
 SEQUENCE_TOKENS = 4096
@@ -112,3 +112,16 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = class_lm.score_texts(docs, held_out=_held_out(7, 2))
     return scored.select("doc_id", _held_out(7, 2).alias("held_out"), "n_tokens", "n_known",
                          "train_tokens", "base_score", "score")
+
+
+def vector_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group embeddings with a cosine of 0.95 or more."""
+    return vector_dedup.near_duplicates(_table(spark, tables_dir, "embeddings"), least_cosine=0.95)
+
+
+def identified_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, learned from two thirds of them."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    told = language_id.identify(docs, learn_from=~_held_out(3, 1))
+    return told.select("doc_id", _held_out(3, 1).alias("held_out"),
+                       F.col("language.name").alias("lang_pred"), "language.score")

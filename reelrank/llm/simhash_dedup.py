@@ -171,6 +171,14 @@ def link_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
             .mapInArrow(_links(max_bits), "a long, b long"))
 
 
+def _components(printed: DataFrame, max_bits: int) -> DataFrame:
+    """``print`` and ``root`` of its component, for ``printed`` (doc_id, print)."""
+    prints = printed.groupBy("print").agg(F.min("doc_id").alias("first")).checkpoint()
+    roots = connected_components(link_fingerprints(prints, max_bits))
+    return (prints.join(roots.withColumnRenamed("node", "print"), "print", "left")
+            .withColumn("root", F.coalesce("root", "print")))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
     """Link texts whose fingerprints differ in at most ``max_bits`` bits.
 
@@ -179,15 +187,28 @@ def near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int) -> DataF
     its own included. Repeated rows appear as often as they came. Texts without words,
     null ones too, have fingerprint 0 and are linked like any other. Rows without a
     doc_id link others but never name a component, unless it has no other rows: then
-    component_id is null. Other columns are ignored. An empty table gives an empty result.
+    component_id is null. Other columns are ignored. An empty table gives an empty
+    result. Needs a checkpoint folder.
     """
-    printed = docs.select("doc_id", fingerprints("text", shingle_words).alias("print")).checkpoint()
-    prints = printed.groupBy("print").agg(F.min("doc_id").alias("first")).checkpoint()
-    roots = connected_components(link_fingerprints(prints, max_bits))
-    rooted = (prints.join(roots.withColumnRenamed("node", "print"), "print", "left")
-              .withColumn("root", F.coalesce("root", "print")))
+    printed = docs.select(F.col("doc_id").cast("long"), fingerprints("text", shingle_words).alias("print")).checkpoint()
+    rooted = _components(printed, max_bits)
     named = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     # Written first, so that a fingerprint with a large share of the rows can be split.
     named = rooted.select("print", "root").join(named, "root").select("print", "component_id").checkpoint()
     return printed.join(named, "print").select(
         "doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def keep_one(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """One row of every component that ``near_duplicates`` finds, with all its columns.
+
+    It is the row with the smallest doc_id; one without an id stays only if no row of
+    the component has one. Of repeated rows one stays.
+    """
+    printed = docs.select(F.col("doc_id").cast("long"), fingerprints("text", shingle_words).alias("print")).checkpoint()
+    first = F.struct(F.col("first").isNull(), "first", "print")
+    stay = (_components(printed, max_bits).groupBy("root").agg(F.min(first).alias("row"))
+            .select(F.struct(F.col("row.print"), F.col("row.first").alias("doc_id")).alias("_row")))
+    marked = docs.withColumn("_row", F.struct(fingerprints("text", shingle_words).alias("print"),
+                                              F.col("doc_id").cast("long").alias("doc_id")))
+    return marked.join(stay, "_row").dropDuplicates(["_row"]).drop("_row")
