@@ -58,8 +58,8 @@ def _position(done: Column) -> Column:
     to time t is a t + (b - a) t^2 / 2.
     """
     a = 2 * F.col("s.start") / (F.col("s.start") + F.col("s.end"))
-    return F.least(F.lit(1.0), 2 * done / (a + F.sqrt(F.greatest(
-        F.lit(0.0), a * a + 4 * (1 - a) * done))))
+    root = F.sqrt(F.greatest(F.lit(0.0), a * a + 4 * (1 - a) * done))
+    return F.least(F.lit(1.0), F.coalesce(F.try_divide(2 * done, a + root), F.lit(0.0)))
 
 
 def mix_sources(docs: DataFrame, shares: tuple[Share, ...], share_of_words: float,
@@ -106,7 +106,7 @@ def mix_sources(docs: DataFrame, shares: tuple[Share, ...], share_of_words: floa
         at = F.col("first") + turn * F.col("source_size")
         words = F.greatest(F.lit(0), F.least("size", F.round("target").cast("long") - at))
         return F.struct(words.alias("words"),
-                        _position((at + words / 2) / F.col("target")).alias("position"))
+                        _position(F.try_divide(at + words / 2, "target")).alias("position"))
 
     copies = F.filter(F.array(*(copy(i) for i in range(max_repeats))), lambda c: c["words"] > 0)
     return located.withColumn("copies", copies).select(
