@@ -326,12 +326,24 @@ def test_language_model_scores(docs):
         assert r.base_score == pytest.approx(base) and r.score < 0
 
 
-def test_exchange_separates_alternating_words():
+def test_exchange_ends_where_no_single_move_gains():
+    def f(x):
+        return x * np.log(np.maximum(x, 1))
+
+    def likelihood(classes):
+        member = np.eye(4)[classes]
+        n = member.T @ pairs @ member
+        return f(n).sum() - f(n.sum(axis=0)).sum() - f(n.sum(axis=1)).sum()
+
     rng = np.random.default_rng(0)
-    pairs, first = np.zeros((21, 21)), rng.permutation(20)[:8]
-    rest = np.setdiff1d(np.arange(20), first)
-    for a in first:  # always followed by one of the rest, and the other way round
-        pairs[a, rest], pairs[rest, a] = rng.integers(1, 50, 12), rng.integers(1, 50, 12)
-    classes = class_lm.exchange_classes(pairs, classes=2)
-    assert len(set(classes[first])) == len(set(classes[rest])) == 1
-    assert classes[first[0]] != classes[rest[0]]
+    topic = rng.integers(0, 3, 25)  # words mostly follow words of their own topic
+    pairs = rng.integers(0, 5, (26, 26)).astype(float)
+    pairs[:25, :25] += 40 * (topic[:, None] == topic)
+    classes = class_lm.exchange_classes(pairs, classes=3, sweeps=50)
+    assert classes[25] == 3 and (classes[:25] < 3).all()
+    assert likelihood(classes) > likelihood(class_lm.exchange_classes(pairs, classes=3, sweeps=0))
+    for word in range(25):
+        for other in range(3):
+            moved = classes.copy()
+            moved[word] = other
+            assert likelihood(moved) <= likelihood(classes) + 1e-6
