@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import new_run_dir
 from .samples import labelled_texts
 from .tokenization import in_slices
 
@@ -100,8 +101,13 @@ def site_rates(scored: DataFrame) -> DataFrame:
     hosts = hosts.select("host", ((F.col("good") + k * mean) / (F.col("n") + k)).alias("host_rate"))
     paths = paths.join(hosts, "host").checkpoint()
     k = _strength(paths, "rate", "host_rate")
-    return paths.select("host", "path", "host_rate", F.lit(mean).alias("mean_rate"), (
-        (F.col("good") + k * F.col("host_rate")) / (F.col("n") + k)).alias("path_rate")).checkpoint()
+    # As files, the planner knows their size and moves the documents only if it is large.
+    spark, folder = scored.sparkSession, new_run_dir(scored.sparkSession, "sites")
+    paths.select("host", "path", "host_rate", F.lit(mean).alias("mean_rate"), (
+        (F.col("good") + k * F.col("host_rate")) / (F.col("n") + k)).alias("path_rate")
+        ).write.parquet(folder)
+    return spark.read.schema("host string, path string, host_rate double, mean_rate double, "
+                             "path_rate double").parquet(folder)
 
 
 def classify(docs: DataFrame, labels: DataFrame, host: str, path: str,
