@@ -6,7 +6,9 @@ code generation with no Python in the row path.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import re
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # A release year as the catalog writes it: a blank, then "(dddd)".
@@ -16,7 +18,7 @@ YEAR_SUFFIX = r" \([0-9]{4}\)"
 # non-blank run is punctuation. Java's \p{L} and \p{N} cover all scripts.
 WORD_CLASS = r"[\p{L}\p{N}_]"
 WORD = WORD_CLASS + "+"
-TOKEN = WORD + r"|[^\p{L}\p{N}_\s]+"
+TOKEN = WORD + r"|[^\p{L}\p{N}_\p{IsWhite_Space}]+"
 # A term for the document-term matrix: a word of two or more characters.
 TERM = WORD_CLASS + "{2,}"
 
@@ -86,13 +88,20 @@ def json_document(text: Column, opening: str) -> Column:
     """Parse ``text`` as JSON into a VARIANT, or null when it is not one
     complete JSON value starting with ``opening`` ('[' or '{').
 
-    ``try_parse_json`` stops after the first value, so text with trailing
-    characters is rejected by also requiring the closing bracket at the end.
+    ``try_parse_json`` stops after the first value, so the text is parsed inside
+    an array, which must then have exactly this element, and inside an object,
+    where a second value or bracket can't hide. Objects may repeat a key, as JSON
+    allows; the last one counts. Spark rejects those unless the session says
+    otherwise, so this sets ``spark.sql.variant.allowDuplicateKeys``.
     """
-    closing = "]" if opening == "[" else "}"
-    whole = F.rtrim(F.ltrim(text))
-    shaped = whole.startswith(opening) & whole.endswith(closing)
-    return F.when(shaped, F.try_parse_json(text))
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    alone = (F.try_variant_get(listed, "$[0]", "variant").isNotNull()
+             & F.try_variant_get(listed, "$[1]", "variant").isNull())
+    shaped = F.regexp_like(text, F.lit(r"^[ \t\r\n]*" + re.escape(opening)))
+    return F.when(shaped & alone & member.isNotNull(),
+                  F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def json_string_member(doc: Column, path: str) -> Column:

@@ -180,6 +180,9 @@ def rmse(scored: DataFrame, label: str = RATING, prediction: str = "prediction")
     return scored.agg(F.count("*").alias("n"), F.sqrt(F.avg(err * err)).alias("rmse"))
 
 
+_ID_MAP_DDL = "id bigint, dense int"
+
+
 def save_model(fitted: Fitted, path: str, overwrite: bool = False) -> str:
     """Store factors and metadata; an existing folder is refused unless
     ``overwrite`` is requested. Remapped ids are stored beside the model."""
@@ -188,21 +191,18 @@ def save_model(fitted: Fitted, path: str, overwrite: bool = False) -> str:
         writer = writer.overwrite()
     writer.save(path)
     mode = "overwrite" if overwrite else "errorifexists"
-    if fitted.user_map is not None:
-        fitted.user_map.write.mode(mode).parquet(f"{path}/user_ids")
-    if fitted.item_map is not None:
-        fitted.item_map.write.mode(mode).parquet(f"{path}/item_ids")
+    # Written empty where ids weren't remapped, so a missing table is always an error.
+    none = fitted.model.userFactors.sparkSession.createDataFrame([], _ID_MAP_DDL)
+    for name, mapping in (("user_ids", fitted.user_map), ("item_ids", fitted.item_map)):
+        (none if mapping is None else mapping).write.mode(mode).parquet(f"{path}/{name}")
     return path
 
 
 def load_model(spark: SparkSession, path: str) -> Fitted:
     model = ALSModel.load(path)
-    def optional(sub):
-        try:
-            return spark.read.parquet(f"{path}/{sub}")
-        except Exception:
-            return None
-    return Fitted(model, model.rank, optional("user_ids"), optional("item_ids"))
+    maps = [spark.read.schema(_ID_MAP_DDL).parquet(f"{path}/{name}")
+            for name in ("user_ids", "item_ids")]
+    return Fitted(model, model.rank, *(None if m.isEmpty() else m for m in maps))
 
 
 def _recommend(fitted: Fitted, users: DataFrame, k: int) -> DataFrame:

@@ -157,13 +157,9 @@ def _salted_self_join(post: DataFrame, key: str, chunk: int) -> DataFrame:
 
 # Rarest terms per document used to find a first lower bound of its k-th score.
 SEED_TERMS = 5
-# Above this share of postings kept in the prefixes, pruning cannot pay for its
-# extra joins and all term-sharing pairs are scored instead.
-PRUNE_LIMIT = 0.5
 
 
-def _topk_candidates(post: DataFrame, k: int, key: str, chunk: int,
-                     prune_limit: float = PRUNE_LIMIT) -> DataFrame:
+def _topk_candidates(post: DataFrame, k: int, key: str, chunk: int) -> DataFrame:
     """(q, t, score): exact scores of a set of partners of each document q
     that holds every document that can be among q's k best.
 
@@ -177,11 +173,7 @@ def _topk_candidates(post: DataFrame, k: int, key: str, chunk: int,
        Only prefix postings are joined with the full lists, and the
        candidates found are scored exactly against the whole vectors.
     With a vocabulary where rare terms separate documents, the prefixes are
-    short and far fewer pairs are scored than in the all-pairs join. When
-    the prefixes keep more than PRUNE_LIMIT of all postings (a small, even
-    vocabulary where nearly every pair shares a term), every term-sharing
-    pair is scored once by the symmetric join instead, which is then the
-    cheaper exact plan.
+    short and far fewer pairs are scored than in the all-pairs join.
     """
     shared = post.where(F.col("df") > 1)
     rare_first = Window.partitionBy(key).orderBy("df", "term")
@@ -203,13 +195,6 @@ def _topk_candidates(post: DataFrame, k: int, key: str, chunk: int,
     cut = F.coalesce(F.col("lb"), F.lit(0.0)) * F.lit(1 - 1e-9) - F.lit(1e-6)
     prefix = (ranked.join(bound, key, "left").where(F.col("rest") >= cut)
                     .select(F.col(key).alias("a"), "term", "df")).checkpoint(eager=True)
-    if prefix.count() > prune_limit * ranked.count():
-        pairs = _pair_scores(_salted_self_join(post, key, chunk))
-        a, b = F.col("a"), F.col("b")
-        return (pairs.select(F.explode(F.array(F.struct(a.alias("q"), b.alias("t")),
-                                               F.struct(b.alias("q"), a.alias("t"))))
-                             .alias("d"), "score")
-                     .select("d.q", "d.t", "score"))
     cand = (_grid_join(prefix, full.select("b", "term", "df"), chunk)
             .where(F.col("a") != F.col("b")).select("a", "b").distinct())
     pa = shared.select(F.col(key).alias("a"), "term", F.col("n").alias("na"),
@@ -257,13 +242,12 @@ def smallest_keys(docs: DataFrame, n: int, key: str = "title") -> list:
 
 def similar_titles_all(counts: DataFrame, docs: DataFrame, k: int = K,
                        key: str = "title", chunk: int = SALT_CHUNK,
-                       query_col: str = "query_title", match_col: str = "title",
-                       prune_limit: float = PRUNE_LIMIT) -> DataFrame:
+                       query_col: str = "query_title", match_col: str = "title") -> DataFrame:
     """For every document q: its k most similar other documents.
 
     Order: score rounded to 6 places descending, then key ascending; places
-    left after the positive scores are filled with zero-score documents in
-    key order.
+    left after the scores that round to more than zero are filled in key order,
+    each row with its own score, however small.
 
     Documents are first numbered 0.. in key order, and everything from the
     term self-join to the per-document top-k runs on those integer ids: the
@@ -277,27 +261,33 @@ def similar_titles_all(counts: DataFrame, docs: DataFrame, k: int = K,
     ids = global_index(docs.select(key).distinct(), [key], "_doc")
     id_counts = counts.join(ids, key).select(F.col("_doc"), "term", "n")
     post = weighted_postings(id_counts, "_doc")
-    positive = _topk_candidates(post, k, "_doc", chunk, prune_limit) \
-        .where(_rank_key(F.col("score")) > 0)
+    scored = _topk_candidates(post, k, "_doc", chunk)
     w = Window.partitionBy("q").orderBy(_rank_key(F.col("score")).desc(), F.col("t"))
-    top = (positive.withColumn("rank", F.row_number().over(w))
-                   .where(F.col("rank") <= k))
-    tops = top.groupBy("q").agg(
-        F.array_sort(F.collect_list(F.struct("rank", "t", "score"))).alias("top"))
+    # Where places are left to fill, at most 2k+1 small scores come after fewer than k others.
+    best = (scored.withColumn("rank", F.row_number().over(w))
+                  .where(F.col("rank") <= 3 * k + 1))
+    tops = best.groupBy("q").agg(
+        F.array_sort(F.collect_list(F.struct("rank", "t", "score"))).alias("best"))
     fill = F.sequence(F.lit(0).cast("bigint"), F.lit(2 * k).cast("bigint"))
     queries = ids.select(F.col("_doc").alias("q"))
-    joined = queries.join(tops, "q", "left").withColumn(
-        "top", F.coalesce(F.col("top"), F.array().cast(
-            "array<struct<rank:int,t:bigint,score:double>>")))
+    rows = F.coalesce(F.col("best"), F.array().cast(
+        "array<struct<rank:int,t:bigint,score:double>>"))
+    joined = (queries.join(tops, "q", "left")
+              .withColumn("top", F.slice(F.filter(rows, lambda x: _rank_key(x["score"]) > 0), 1, k))
+              .withColumn("small", F.filter(rows, lambda x: _rank_key(x["score"]) == 0)))
     taken = F.transform(F.col("top"), lambda x: x["t"])
     n_docs = F.lit(ids.count())
     extra = F.filter(fill, lambda x: (x != F.col("q")) & (x < n_docs)
                      & ~F.array_contains(taken, x))
     need = F.greatest(F.lit(k) - F.size("top"), F.lit(0))
+
+    def own_score(t: Column) -> Column:
+        found = F.get(F.filter("small", lambda x: x["t"] == t), 0)["score"]
+        return F.coalesce(found, F.lit(0.0))
     fill_rows = F.transform(
         F.slice(extra, 1, need),
         lambda x, i: F.struct((F.size("top") + i + 1).cast("int").alias("rank"),
-                              x.alias("t"), F.lit(0.0).alias("score")))
+                              x.alias("t"), own_score(x).alias("score")))
     allrows = F.when(need > 0, F.concat(F.col("top"), fill_rows)).otherwise(F.col("top"))
     ranked = joined.select("q", F.explode(allrows).alias("r")).select(
         "q", F.col("r.rank").cast("int").alias("rank"), F.col("r.t").alias("t"),

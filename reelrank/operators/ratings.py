@@ -60,8 +60,8 @@ def current_ratings(log: DataFrame) -> DataFrame:
 
 
 def user_activity_profile(log: DataFrame) -> DataFrame:
-    """Per user: movies with a current rating, distinct valid rating events,
-    movies re-rated, mean current rating, and first and last rating time.
+    """Per user: films with a current rating, distinct valid rating events,
+    films re-rated, mean current rating, and first and last rating time.
 
     Heavy raters dominate ALS blocks and top-N exclusion lists, so this is
     the first thing to look at before tuning. Both the per-pair and the
@@ -73,7 +73,7 @@ def user_activity_profile(log: DataFrame) -> DataFrame:
                   F.count_distinct(F.struct("rated_at", "logged_at", "rating")).alias("events"),
                   F.min("rated_at").alias("first_at")))
     return pairs.groupBy("user_id").agg(
-        F.count("*").alias("n_movies"),
+        F.count("*").alias("n_films"),
         F.sum("events").alias("n_events"),
         F.count(F.when(F.col("events") > 1, 1)).alias("n_rerated"),
         F.avg("w.rating").alias("mean_rating"),
@@ -125,7 +125,7 @@ def split_ratings(ratings: DataFrame, weights=(6, 2, 2),
 
 def movie_rating_stats(current: DataFrame, films: DataFrame) -> DataFrame:
     """Per-movie count, mean, sample deviation and count of high ratings, with
-    the catalog title (null for movies missing from the catalog).
+    the catalog title (null for films missing from the catalog).
 
     The aggregate runs partial-then-final, so a very popular movie costs one
     partial row per task before the shuffle.

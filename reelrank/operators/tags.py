@@ -1,4 +1,4 @@
-"""User tags of rated movies and per-movie tag documents."""
+"""User tags of rated films and per-movie tag documents."""
 
 from __future__ import annotations
 

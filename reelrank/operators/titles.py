@@ -30,7 +30,7 @@ def strip_year(films: DataFrame) -> DataFrame:
 
 
 def lookup_title(films: DataFrame, title: str | None) -> DataFrame:
-    """Movies whose match title equals ``title`` exactly."""
+    """Films whose match title equals ``title`` exactly."""
     matched = strip_year(films)
     if title is None:
         return matched.where(F.lit(False))
@@ -96,11 +96,11 @@ def title_match_summary(lists: DataFrame, films: DataFrame) -> DataFrame:
     per_title = (match_titles(lists, films)
                  .groupBy("list_id", "title")
                  .agg(F.count("*").alias("rows"),
-                      F.count_distinct("movie_id").alias("movies")))
+                      F.count_distinct("movie_id").alias("films")))
     joined = per_title.groupBy("list_id").agg(
         F.sum("rows").alias("n_joined"),
         F.count("*").alias("n_titles"),
-        F.count(F.when(F.col("movies") > 1, 1)).alias("n_ambiguous"))
+        F.count(F.when(F.col("films") > 1, 1)).alias("n_ambiguous"))
     return (entries.join(joined, "list_id", "left")
                    .select("list_id", "n_entries", "n_watched",
                            *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)

@@ -1,4 +1,4 @@
-"""Jobs that enrich rated movies with plots and tags and rank titles by
+"""Jobs that enrich rated films with plots and tags and rank titles by
 plot similarity."""
 
 from __future__ import annotations
@@ -92,7 +92,7 @@ def approx_similar_pairs(spark: SparkSession, tables_dir: str,
 
 
 def tag_similar_titles(spark: SparkSession, tables_dir: str, k: int = C.K) -> DataFrame:
-    """For every movie with tags, the k movies whose tag documents are most
+    """For every movie with tags, the k films whose tag documents are most
     alike by cosine of their tag-term counts (ties and zero-score fill as in
     similar_titles_all, ordered by movie_id)."""
     tag_docs = TG.collapse_tags(T.movie_tags(spark, tables_dir))
@@ -263,11 +263,11 @@ pairs AS (
                / sqrt(CAST(max(a.ss) AS DOUBLE) * CAST(max(b.ss) AS DOUBLE)), 1.0) AS score
   FROM unit a JOIN unit b ON a.term = b.term AND a.movie_id < b.movie_id
   GROUP BY a.movie_id, b.movie_id),
-movies AS (SELECT DISTINCT movie_id FROM tagged),
+films AS (SELECT DISTINCT movie_id FROM tagged),
 scored AS (
   SELECT q.movie_id, t.movie_id AS similar_movie_id,
          coalesce(p1.score, p2.score, 0.0) AS score
-  FROM movies q JOIN movies t ON q.movie_id <> t.movie_id
+  FROM films q JOIN films t ON q.movie_id <> t.movie_id
   LEFT JOIN pairs p1 ON p1.a = q.movie_id AND p1.b = t.movie_id
   LEFT JOIN pairs p2 ON p2.a = t.movie_id AND p2.b = q.movie_id),
 ranked AS (

@@ -87,23 +87,25 @@ def best_rank(rows) -> tuple[int, float] | None:
     return min(finite, key=lambda t: t[1])
 
 
-def tune_als_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pick the rank by validation error and report its test error.
+def tune_als_ranks(spark: SparkSession, tables_dir: str,
+                   out_dir: str | None = None) -> DataFrame:
+    """Pick the rank by validation error, refit it on 'train' and report its test error.
 
-    The chosen rank's model was already fitted on 'train' during the sweep
-    with the same seed; refitting it on 'train' would give the same factors,
-    so that model scores 'test' directly.
+    The validation error of every rank is written as the table ``rank_errors``
+    (rank, n_scored, rmse) under ``out_dir``, a fresh folder by default.
     """
     split = tuning_split(spark, tables_dir)
-    rows, models = sweep(split)
+    rows, _ = sweep(split)
+    out = out_dir or new_run_dir(spark, "tune_als_ranks")
+    spark.createDataFrame(rows, "rank int, n_scored bigint, rmse double") \
+        .write.parquet(f"{out}/rank_errors")
     chosen = best_rank(rows)
     if chosen is None:
         raise ValueError("no rank gave a finite validation error")
     rank, val_rmse = chosen
     n_val = next(n for r, n, _ in rows if r == rank)
-    test = A.rmse(A.predict(models[rank], _part(split, "test"), "drop")).first()
-    _log.info("validation RMSE by rank: %s",
-              ", ".join(f"{r}={e:.6f}" for r, _, e in rows))
+    refitted = A.fit_als(_part(split, "train"), rank=rank)
+    test = A.rmse(A.predict(refitted, _part(split, "test"), "drop")).first()
     return spark.createDataFrame(
         [(rank, val_rmse, test["rmse"], n_val, int(test["n"]))],
         "best_rank int, validation_rmse double, test_rmse double, "
@@ -111,14 +113,21 @@ def tune_als_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_full_model(spark: SparkSession, tables_dir: str, rank: int = 8,
-                     model_dir: str | None = None) -> DataFrame:
+                     model_dir: str | None = None, overwrite: bool = False) -> DataFrame:
     """Fit ``rank`` on 70% of current ratings, save, reload, and score the
-    held-out 30% with the reloaded model."""
+    held-out 30% with the reloaded model.
+
+    All held-out rows, also those that the model can't score, are kept as the
+    table ``held_out`` beside the model. An existing model is refused unless
+    ``overwrite`` is requested.
+    """
     split = R.split_ratings(_current(spark, tables_dir), (7, 3), ("train", "test"),
                             seed=0).checkpoint(eager=True)
     fitted = A.fit_als(_part(split, "train"), rank=rank)
     path = model_dir or new_run_dir(spark, "als_model")
-    A.save_model(fitted, path)
+    A.save_model(fitted, path, overwrite)
+    _part(split, "test").write.mode("overwrite" if overwrite else "errorifexists") \
+        .parquet(f"{path}/held_out")
     reloaded = A.load_model(spark, path)
     return A.predict(reloaded, _part(split, "test"), "drop").select(
         "user_id", "movie_id", "rating", "prediction")
@@ -171,7 +180,7 @@ def retrain_with_new_user(spark: SparkSession, tables_dir: str,
 
 def unrated_items(spark: SparkSession, tables_dir: str, list_id: int | None = None,
                   user_id: int = NEW_USER) -> DataFrame:
-    """Catalog movies the list did not match: the new user's candidates."""
+    """Catalog films the list did not match: the new user's candidates."""
     matched = personal_rows(spark, tables_dir, list_id).select("movie_id")
     return (T.films(spark, tables_dir).select("movie_id")
             .join(matched, "movie_id", "left_anti")
@@ -180,7 +189,7 @@ def unrated_items(spark: SparkSession, tables_dir: str, list_id: int | None = No
 
 def recommend_unseen_for_user(spark: SparkSession, tables_dir: str,
                               list_id: int | None = None, n: int = 10) -> DataFrame:
-    """Ten unseen catalog movies for the list's owner from a refitted model.
+    """Ten unseen catalog films for the list's owner from a refitted model.
 
     The user's factor vector is applied to the candidates' item vectors by
     an equi-join on movie_id, and the result is cut with a top-k.
@@ -204,9 +213,19 @@ def recommend_unseen_all_users(spark: SparkSession, tables_dir: str,
     return A.top_unseen(fitted, cur.select("user_id"), n, exclude=cur, allowed=catalog)
 
 
-def recommend_top_item_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+def recommend_top_item_per_user(spark: SparkSession, tables_dir: str,
+                                pairs: DataFrame | None = None,
+                                out_dir: str | None = None) -> DataFrame:
+    """The highest-scoring movie of every user, rated ones included.
+
+    Also scores ``pairs`` (user_id, movie_id; by default all current ratings)
+    with the same model and writes them as the table ``scored_pairs`` under
+    ``out_dir``; an unknown user or movie gives NaN.
+    """
     cur = _current(spark, tables_dir).checkpoint(eager=True)
     fitted = A.fit_als(cur, rank=10)
+    out = out_dir or new_run_dir(spark, "recommend_top_item")
+    score_pairs(fitted, cur if pairs is None else pairs).write.parquet(f"{out}/scored_pairs")
     return A.top_unseen(fitted, cur.select("user_id"), 1).select(
         "user_id", "movie_id", "prediction")
 

@@ -157,7 +157,7 @@ GROUP BY 1, 2"""
 
 USER_ACTIVITY_PROFILE_SQL = "WITH " + _CURRENT_SQL + """,
 firsts AS (SELECT user_id, min(rated_at) AS first_rated_at FROM valid GROUP BY user_id)
-SELECT c.user_id, count(*) AS n_movies, sum(c.n_events) AS n_events,
+SELECT c.user_id, count(*) AS n_films, sum(c.n_events) AS n_events,
        count(*) FILTER (WHERE c.n_events > 1) AS n_rerated, avg(c.rating) AS mean_rating,
        min(f.first_rated_at) AS first_rated_at, max(c.rated_at) AS last_rated_at
 FROM current c JOIN firsts f USING (user_id) GROUP BY c.user_id"""

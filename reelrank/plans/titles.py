@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,11 +30,20 @@ def write_title_ratings(rows: DataFrame, out_dir: str, overwrite: bool = False)
     return with_title, ids_only
 
 
+def _new_version(folder: str) -> str:
+    """A new subfolder for one run's output; the greatest name is the current one.
+
+    A rerun so takes the place of earlier output without deleting what a reader
+    may still have open.
+    """
+    return f"{folder.rstrip('/')}/version={time.time_ns()}"
+
+
 def prepare_title_ratings(spark: SparkSession, tables_dir: str,
                           out_dir: str | None = None) -> DataFrame:
     """Match every list to the catalog, write both CSV files, and return the
     rows read back from the with-title file."""
-    out = out_dir or new_run_dir(spark, "prepare_title_ratings")
+    out = _new_version(out_dir) if out_dir else new_run_dir(spark, "prepare_title_ratings")
     with_title, _ = write_title_ratings(rated(spark, tables_dir), out)
     return D.read_csv(spark, with_title, RATED_DDL)
 
@@ -80,7 +91,7 @@ def preview_rows(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
 def catalog_csv_roundtrip(spark: SparkSession, tables_dir: str,
                           out_dir: str | None = None) -> DataFrame:
     """Write the catalog as header CSV and read it back with its schema."""
-    out = out_dir or new_run_dir(spark, "catalog_csv")
+    out = _new_version(out_dir) if out_dir else new_run_dir(spark, "catalog_csv")
     D.write_csv(T.films(spark, tables_dir), out)
     return D.read_csv(spark, out, "movie_id BIGINT, title STRING, genres STRING")
 
@@ -119,10 +130,10 @@ WHERE w.title IS NULL OR NOT EXISTS (SELECT 1 FROM catalog c WHERE c.match_title
 GROUP BY list_id, title"""
 
 TITLE_MATCH_SUMMARY_SQL = "WITH " + _MATCHED_SQL + """,
-per_title AS (SELECT list_id, title, count(*) AS rows, count(DISTINCT movie_id) AS movies
+per_title AS (SELECT list_id, title, count(*) AS rows, count(DISTINCT movie_id) AS films
               FROM joined GROUP BY list_id, title),
 per_list AS (SELECT list_id, sum(rows) AS n_joined, count(*) AS n_titles,
-                    count(*) FILTER (WHERE movies > 1) AS n_ambiguous
+                    count(*) FILTER (WHERE films > 1) AS n_ambiguous
              FROM per_title GROUP BY list_id),
 entries AS (SELECT list_id, count(*) AS n_entries,
                    count(*) FILTER (WHERE my_rating IS DISTINCT FROM 0) AS n_watched

@@ -15,9 +15,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Read-side null marker: see read_delimited.
-NULL_MARKER = "\u0000"
+NULL_MARKER = "\u0000null\u0000"
 
 _WRITE_OPTIONS = {
     "header": "true",
@@ -50,25 +51,25 @@ def read_delimited(spark: SparkSession, path: str, schema: str, sep: str = ",",
                    encoding: str = "UTF-8") -> DataFrame:
     """Read header files written by :func:`write_delimited`.
 
-    ``enforceSchema=false`` makes Spark check the header against the schema's
-    names, so a file whose columns come in another order is rejected instead
-    of silently misread.
+    Columns are bound by their header names, in whatever order the files have
+    them; others are ignored. A value that doesn't fit its type is an error.
 
     The parser hands an unquoted empty field over as the null marker and a
     quoted ``""`` as the empty string; with Spark's default marker (also the
     empty string) both would read as null, so the marker is set to a control
     character that the writer never produces for real values.
     """
-    return (spark.read.schema(schema)
-            .option("header", "true").option("sep", sep)
-            .option("quote", '"').option("escape", '"')
-            .option("multiLine", "true").option("encoding", encoding)
-            .option("enforceSchema", "false")
-            .option("ignoreLeadingWhiteSpace", "false")
-            .option("ignoreTrailingWhiteSpace", "false")
-            .option("nullValue", NULL_MARKER)
-            .option("mode", "FAILFAST")
-            .csv(path))
+    raw = (spark.read
+           .option("header", "true").option("sep", sep)
+           .option("quote", '"').option("escape", '"')
+           .option("multiLine", "true").option("encoding", encoding)
+           .option("ignoreLeadingWhiteSpace", "false")
+           .option("ignoreTrailingWhiteSpace", "false")
+           .option("nullValue", NULL_MARKER)
+           .option("mode", "FAILFAST")
+           .csv(path))
+    return raw.select(*(F.col(f"`{field.name}`").cast(field.dataType).alias(field.name)
+                        for field in StructType.fromDDL(schema)))
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -21,7 +21,9 @@ from ..session import new_run_dir
 from ..sources import tables as T
 
 # Watermark delay of the daily counts: the two-day allowance plus an hour of
-# slack, so an on-time row is never behind the watermark when it arrives.
+# slack. The watermark follows the earlier of a row's two times. That is never
+# ahead of the log, however far in the future a rating is dated, and at most the
+# allowance behind it, so an on-time row is never behind the watermark.
 WATERMARK_DELAY = "49 hours"
 
 
@@ -169,19 +171,22 @@ def start_daily_counts(stream: DataFrame, out_dir: str, checkpoint: str,
     given; later rows go to the ``late`` side output. Copies are dropped
     with watermarked deduplication so the dedup state stays bounded, and the
     per-day windows are finalised by the watermark. Aggregates leave in
-    update mode; the latest value per (movie_id, day) is the result.
+    update mode, one per window of event time; a day's result is the sum of the
+    latest value of each window.
     """
     valid = stream.where(is_valid()).withColumn("delay", delay_micros())
     on_time = valid.where(F.col("delay") <= F.lit(allowance_micros)).drop("delay")
     late = valid.where(F.col("delay") > F.lit(allowance_micros))
 
-    counts = (on_time.withWatermark("rated_at", WATERMARK_DELAY)
-              .dropDuplicates(list(LOG_COLUMNS))
-              .groupBy("movie_id", F.window("rated_at", "1 day").alias("win"))
+    counts = (on_time.withColumn("event_at", F.least("rated_at", "logged_at"))
+              .withWatermark("event_at", WATERMARK_DELAY)
+              .dropDuplicates([*LOG_COLUMNS, "event_at"])
+              .groupBy("movie_id", utc_day(F.col("rated_at")).alias("day"),
+                       F.window("event_at", "1 day").alias("win"))
               .agg(F.count("*").alias("n_ratings"), F.sum("rating").alias("total")))
 
     def save(batch: DataFrame, batch_id: int) -> None:
-        (batch.select("movie_id", utc_day(F.col("win.start")).alias("day"),
+        (batch.select("movie_id", "day", F.col("win.start").alias("window_start"),
                       "n_ratings", "total",
                       F.lit(batch_id).cast("bigint").alias("batch_id"))
               .write.mode("append").parquet(f"{out_dir}/counts"))
@@ -201,14 +206,16 @@ def start_daily_counts(stream: DataFrame, out_dir: str, checkpoint: str,
 
 
 def read_daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The latest aggregate per (movie_id, day) across batches."""
+    """Count and mean per (movie_id, day): its windows' latest aggregates, summed."""
     rows = spark.read.schema(
-        "movie_id BIGINT, day DATE, n_ratings BIGINT, total DOUBLE, batch_id BIGINT"
-    ).parquet(f"{out_dir}/counts")
-    latest = (rows.groupBy("movie_id", "day")
+        "movie_id BIGINT, day DATE, window_start TIMESTAMP, n_ratings BIGINT, total DOUBLE, "
+        "batch_id BIGINT").parquet(f"{out_dir}/counts")
+    latest = (rows.groupBy("movie_id", "day", "window_start")
               .agg(F.max(F.struct("batch_id", "n_ratings", "total")).alias("w")))
-    return latest.select("movie_id", "day", F.col("w.n_ratings").alias("n_ratings"),
-                         (F.col("w.total") / F.col("w.n_ratings")).alias("mean_rating"))
+    return (latest.groupBy("movie_id", "day")
+            .agg(F.sum("w.n_ratings").alias("n_ratings"), F.sum("w.total").alias("total"))
+            .select("movie_id", "day", "n_ratings",
+                    (F.col("total") / F.col("n_ratings")).alias("mean_rating")))
 
 
 def read_late_rows(spark: SparkSession, out_dir: str) -> DataFrame:

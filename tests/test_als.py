@@ -167,3 +167,60 @@ def test_score_for_user_equals_model_predictions(spark, small):
     model = {r.movie_id: r.prediction for r in A.predict(fitted, pairs).collect()}
     assert mine == model
     assert A.score_for_user(fitted, 10**9, items).count() == 0
+
+
+def _splits(spark, folder, weights, names):
+    cur = R.current_ratings(T.movie_ratings(spark, folder)).select("user_id", "movie_id", "rating")
+    parts = {name: [] for name in names}
+    for r in R.split_ratings(cur, weights, names, seed=0).collect():
+        parts[r.split].append((r.user_id, r.movie_id, r.rating))
+    return parts
+
+
+def _scorable(rows, train):
+    users, films = {r[0] for r in train}, {r[1] for r in train}
+    return sorted(r for r in rows if r[0] in users and r[1] in films)
+
+
+def test_full_model_scores_and_keeps_the_held_out_rows(spark, small, scratch_dir):
+    folder, path = small[0], os.path.join(scratch_dir, "model")
+    parts = _splits(spark, folder, (7, 3), ("train", "test"))
+    rows = M.train_full_model(spark, folder, model_dir=path).collect()
+    assert sorted(tuple(r)[:3] for r in rows) == _scorable(parts["test"], parts["train"])
+    held_out = spark.read.parquet(f"{path}/held_out").select("user_id", "movie_id", "rating")
+    assert sorted(map(tuple, held_out.collect())) == sorted(parts["test"])
+    with pytest.raises(Exception):
+        M.train_full_model(spark, folder, model_dir=path)
+
+
+def test_validation_pairs_are_scored_exactly(spark, small):
+    folder = small[0]
+    parts = _splits(spark, folder, (6, 2, 2), ("train", "validation", "test"))
+    expected = _scorable(parts["validation"], parts["train"])
+    rows = M.predict_ratings(spark, folder).collect()
+    assert sorted(tuple(r)[:3] for r in rows) == expected
+    error = M.holdout_rmse(spark, folder).first()
+    assert (error.n_scored, error.n_dropped) == (len(expected), len(parts["validation"]) - len(expected))
+
+
+def test_tuning_writes_the_error_of_every_rank(spark, small, scratch_dir):
+    chosen = M.tune_als_ranks(spark, small[0], out_dir=scratch_dir).first()
+    errors = {r["rank"]: r.rmse for r in spark.read.parquet(f"{scratch_dir}/rank_errors").collect()}
+    assert set(errors) == {4, 8, 12}
+    assert chosen.validation_rmse == errors[chosen.best_rank] == min(errors.values())
+
+
+def test_given_pairs_are_scored_beside_the_top_items(spark, small, scratch_dir):
+    user, film = small[1].select("user_id", "movie_id").first()
+    pairs = spark.createDataFrame([(user, film), (-5, film), (user, -5)], "user_id long, movie_id long")
+    M.recommend_top_item_per_user(spark, small[0], pairs, scratch_dir).collect()
+    scored = {tuple(r)[:2]: r.prediction for r in spark.read.parquet(f"{scratch_dir}/scored_pairs")
+              .select("user_id", "movie_id", "prediction").collect()}
+    assert math.isfinite(scored[user, film])
+    assert math.isnan(scored[-5, film]) and math.isnan(scored[user, -5])
+
+
+def test_retraining_gives_the_new_user_a_vector(spark, small):
+    rows = M.retrain_with_new_user(spark, small[0]).collect()
+    before = {r.user_id for r in small[1].select("user_id").distinct().collect()}
+    assert {r.id for r in rows if r.kind == "user"} == before | {M.NEW_USER}

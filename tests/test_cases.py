@@ -286,8 +286,7 @@ def test_merge_current_is_idempotent_and_order_free(spark):
     assert sorted(map(tuple, flipped.collect())) == sorted(map(tuple, once.collect()))
 
 
-@pytest.mark.parametrize("prune_limit", [0.0, 1.0])
-def test_similar_titles_all_matches_brute_force(spark, prune_limit):
+def test_similar_titles_all_matches_brute_force(spark):
     import random
     rnd = random.Random(11)
     common = [f"cc{i}" for i in range(6)]
@@ -301,8 +300,7 @@ def test_similar_titles_all_matches_brute_force(spark, prune_limit):
     kws = spark.createDataFrame(rows, "title string, keywords string")
     counts = C.term_counts(kws)
     got = {}
-    for r in C.similar_titles_all(counts, kws.select("title"), k=4, chunk=3,
-                                  prune_limit=prune_limit).collect():
+    for r in C.similar_titles_all(counts, kws.select("title"), k=4, chunk=3).collect():
         got.setdefault(r.query_title, []).append((r.rank, r.title, round(r.score, 9)))
     sets = {t: set(w.split()) for t, w in rows}
     titles = sorted(sets)
@@ -316,3 +314,13 @@ def test_similar_titles_all_matches_brute_force(spark, prune_limit):
             scored.append((-round(sc, 6), t, sc))
         want = [(i + 1, t, round(sc, 9)) for i, (_, t, sc) in enumerate(sorted(scored)[:4])]
         assert sorted(got[q]) == want, q
+
+
+def test_small_scores_fill_places_with_their_own_value(spark):
+    counts = spark.createDataFrame([("a", "x", 1), ("a", "y", 5_000_000), ("b", "x", 1), ("c", "z", 1)],
+                                   "title string, term string, n long")
+    titles = spark.createDataFrame([("a",), ("b",), ("c",)], "title string")
+    found = {(r.query_title, r.rank): (r.title, r.score)
+             for r in C.similar_titles_all(counts, titles, k=2).collect()}
+    assert found["a", 1][0] == "b" and found["a", 1][1] == pytest.approx(2e-7)
+    assert found["a", 2] == ("c", 0.0)

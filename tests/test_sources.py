@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelrank.operators.indexing import global_index
+from reelrank.operators.content import extract_plot
 from reelrank.sources import delimited as D
+from reelrank.sources.link_dump import bad_link_lines, parse_link_dump
 
 # Made-up catalog rows for the test: commas, quotes, blanks, digits-only and
 # non-ASCII titles, empty strings and nulls.
@@ -39,8 +41,17 @@ def test_csv_binds_columns_by_header(spark, scratch_dir):
     swapped = spark.createDataFrame([(5, 0, 7)], "movie_id int, user_id int, rating int")
     path = os.path.join(scratch_dir, "swapped")
     D.write_csv(swapped, path)
+    row = D.read_csv(spark, path, "user_id int, movie_id int, rating int").first()
+    assert row.asDict() == {"user_id": 0, "movie_id": 5, "rating": 7}
     with pytest.raises(Exception):
-        D.read_csv(spark, path, "user_id int, movie_id int, rating int").collect()
+        D.read_csv(spark, path, "user_id int, stars int").collect()
+
+
+def test_csv_keeps_a_nul_character(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "nul")
+    D.write_csv(spark.createDataFrame([(1, "\0"), (2, None), (3, "")], "a int, b string"), path)
+    assert sorted(map(tuple, D.read_csv(spark, path, "a int, b string").collect())) == [
+        (1, "\0"), (2, None), (3, "")]
 
 
 def test_tsv_round_trip_of_free_text(spark, scratch_dir):
@@ -66,7 +77,7 @@ def test_scan_ratings_binds_by_name(spark, scratch_dir):
 
 
 def test_scan_catalog_keeps_quoted_titles(spark, scratch_dir):
-    path = os.path.join(scratch_dir, "movies.csv")
+    path = os.path.join(scratch_dir, "films.csv")
     with open(path, "w") as f:
         f.write('movieId,title,genres\n1,"X, The ""Y"", z (1995)",a\n2,300,b')
     rows = sorted(map(tuple, D.scan_catalog(spark, path).collect()))
@@ -91,17 +102,45 @@ def test_json_lines_are_numbered_in_file_order(spark, scratch_dir):
     assert got == want
 
 
-def test_frame_helpers(spark):
-    from reelrank.operators import frame as FR
-    df = spark.createDataFrame([("Red", 8), ("Blue", 0), ("Red", 5), (None, 1)],
-                               "title string, rating int")
-    assert FR.add_constant(df, "user_id", 0, 0).columns == ["user_id", "title", "rating"]
-    assert FR.rename_columns(df, {"title": "title", "rating": "r"}).columns == ["title", "r"]
-    with pytest.raises(ValueError):
-        FR.drop_columns(df, ["nope"])
-    assert FR.count_distinct_values(df, "title").first()[0] == 3
-    first = FR.dedup_keep_first(df, ["title"], ["rating"]).where("title = 'Red'").first()
-    assert first.rating == 5
-    assert FR.duplicate_rows(df, ["title"], ["rating"]).count() == 1
-    assert [r.rating for r in FR.top_k(df, "rating", 2, offset=1, tie="title").collect()] == [5, 1]
-    assert [r.rating for r in FR.preview(df, ["rating"], 2).collect()] == [0, 1]
+
+# Lines and whether they are one JSON array of the expected form; all are made up for the test.
+JSON_CASES = [('["A",{},["x"]]', True), ('["A",{},["x"]]\r', True), (' \t["A",{},["x"]]\n', True),
+              ('["A",{"k":1,"k":2},["x"]]', True), ('["A",{},["x"]] junk]', False),
+              ('["A",{},["x"]],["B",{},["y"]]', False), ('["A",{},["x"]]["B"]', False),
+              ('["A",{},["x"]', False), ('["A",{},["x"]]]', False), ("", False), (None, False)]
+
+
+def test_link_lines_are_good_when_valid_json(spark):
+    dump = spark.createDataFrame([(i, line) for i, (line, _) in enumerate(JSON_CASES)],
+                                 "line_no long, line string")
+    good = {r.line_no for r in parse_link_dump(dump).collect()}
+    assert good == {i for i, (_, ok) in enumerate(JSON_CASES) if ok}
+    assert bad_link_lines(dump).count() == len(JSON_CASES) - len(good)
+
+
+def test_plots_come_from_valid_json_only(spark):
+    bodies = ['{"Plot":"a"}', '{"Plot":"a"}\r\n', '{"x":1,"x":2,"Plot":"a"}', '{"Plot":"a"}{"x":1}',
+              '{"Plot":"a"},{"x":1}', '{"Plot":"a"}}', '{"Plot":"a"']
+    table = spark.createDataFrame([(str(i), b, None) for i, b in enumerate(bodies)],
+                                  "title string, body string, fetched_at timestamp")
+    plots = {r.title: r.plot for r in extract_plot(table).collect()}
+    assert [plots.get(str(i)) for i in range(len(bodies))] == ["a"] * 3 + [None] * 4
+
+
+def test_a_rerun_adds_a_new_version(spark, scratch_dir, odd):
+    from reelrank.plans import titles
+    for job in (titles.prepare_title_ratings, titles.catalog_csv_roundtrip):
+        out = os.path.join(scratch_dir, job.__name__)
+        first = job(spark, odd, out_dir=out).count()
+        assert job(spark, odd, out_dir=out).count() == first
+        assert len(os.listdir(out)) == 2
+
+
+def test_jobs_read_csv_inputs(spark, scratch_dir, odd):
+    from reelrank.sources import tables as T
+    catalog = os.path.join(scratch_dir, "catalog")
+    films = T.films(spark, odd)
+    D.write_csv(films.select("genres", "title", films["movie_id"].alias("movieId")), catalog)
+    key = lambda r: r[0]
+    assert sorted(map(tuple, D.scan_catalog(spark, catalog).collect()), key=key) == \
+        sorted(map(tuple, films.collect()), key=key)

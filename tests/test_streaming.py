@@ -128,3 +128,21 @@ def test_compacted_title_matches_read_the_same(spark, odd, scratch_dir):
     got = jobs.read_title_matches(spark, table, snap)
     want = TI.prepare_title_ratings(lists, films)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_a_rating_dated_far_ahead_costs_no_on_time_row(spark, scratch_dir):
+    """Made-up log: one rating is dated 19 days after it reached the log."""
+    days = [("2020-01-01 10:00:00", "2020-01-01 10:01:00"), ("2020-01-21 10:00:00", "2020-01-02 10:00:00"),
+            ("2020-01-03 10:00:00", "2020-01-03 10:01:00"), ("2020-01-02 23:00:00", "2020-01-04 22:00:00"),
+            ("2020-01-05 10:00:00", "2020-01-05 10:01:00"), ("2020-01-01 10:00:00", "2020-01-06 10:00:00")]
+    landing, work = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "work")
+    for i, (rated, logged) in enumerate(days):
+        row = spark.createDataFrame([(i, 1, 4.0, rated, logged)],
+                                    "user_id long, movie_id long, rating double, rated_at string, logged_at string")
+        row = row.withColumn("rated_at", F.to_timestamp("rated_at")).withColumn(
+            "logged_at", F.to_timestamp("logged_at"))
+        row.write.mode("append").parquet(landing)
+        counts = jobs.run_daily_movie_counts(spark, landing, work)
+    assert {str(r.day)[-2:]: r.n_ratings for r in counts.collect()} == {
+        "01": 1, "21": 1, "03": 1, "02": 1, "05": 1}
+    assert jobs.read_late_rows(spark, f"{work}/out").count() == 1
