@@ -69,11 +69,13 @@ class FactorizationMachine:
 
 def choose_terms(texts: list[str | None], toxic: np.ndarray, n: int = N_TERMS) -> np.ndarray:
     """Place of each hashed word among the ``n`` most telling by chi-square, or -1."""
-    row, word = hashed_words(texts)
     buckets = 1 << HASH_BITS
     n_toxic, n_rows = toxic.sum(), len(toxic)
-    seen = np.bincount(word, minlength=buckets)
-    hits = np.bincount(word[toxic[row] > 0], minlength=buckets)
+    seen, hits = np.zeros(buckets, dtype=np.int64), np.zeros(buckets, dtype=np.int64)
+    for a, b in in_slices(texts):
+        row, word = hashed_words(texts[a:b])
+        seen += np.bincount(word, minlength=buckets)
+        hits += np.bincount(word[toxic[a:b][row] > 0], minlength=buckets)
     expected = seen * n_toxic / max(1, n_rows)
     spread = expected * (1 - n_toxic / max(1, n_rows)) * (1 - seen / max(1, n_rows))
     gain = np.where((seen >= 3) & (spread > 0), (hits - expected) ** 2 / np.maximum(spread, 1e-9), 0)
