@@ -380,11 +380,11 @@ def approx_similar_pairs(counts: DataFrame, threshold: float = 0.5,
                   .select(f"{key}_a", f"{key}_b", "score"))
 
 
-def tag_term_counts(tag_docs: DataFrame, stop_words=None) -> DataFrame:
+def tag_term_counts(tags: DataFrame, stop_words=None) -> DataFrame:
     """movie_id, term, n: terms (two or more characters, lower-cased, stop
-    words left out) of each movie's collapsed tag text, counted with repeats,
+    words left out) of each movie's tags, one row per tag, counted with repeats,
     so a tag many users typed weighs more."""
     stops = stop_word_array(stop_words)
-    kept = F.filter(terms(F.col("tags")), lambda t: ~F.array_contains(stops, t))
-    return (tag_docs.select("movie_id", F.explode(kept).alias("term"))
+    kept = F.filter(terms(F.col("tag")), lambda t: ~F.array_contains(stops, t))
+    return (tags.select("movie_id", F.explode(kept).alias("term"))
             .groupBy("movie_id", "term").agg(F.count("*").alias("n")))

@@ -95,9 +95,8 @@ def tag_similar_titles(spark: SparkSession, tables_dir: str, k: int = C.K) -> Da
     """For every movie with tags, the k films whose tag documents are most
     alike by cosine of their tag-term counts (ties and zero-score fill as in
     similar_titles_all, ordered by movie_id)."""
-    tag_docs = TG.collapse_tags(T.movie_tags(spark, tables_dir))
-    counts = C.tag_term_counts(tag_docs)
-    return C.similar_titles_all(counts, tag_docs.select("movie_id"), k, key="movie_id",
+    tags = T.movie_tags(spark, tables_dir).where("tag IS NOT NULL")
+    return C.similar_titles_all(C.tag_term_counts(tags), tags.select("movie_id"), k, key="movie_id",
                                 query_col="movie_id", match_col="similar_movie_id")
 
 

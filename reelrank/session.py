@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -50,3 +50,13 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     root = work_dir(spark)
     return f"{root}/{name}/{uuid.uuid4().hex}"
 
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a fresh folder and read back.
+
+    An aggregate joined on its own grouping key keeps its partitioning, and a hot
+    key of the other side then can't be split. A table read back has none.
+    """
+    folder = new_run_dir(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
