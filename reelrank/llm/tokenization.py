@@ -18,6 +18,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 MAX_CACHED_WORDS = 1_000_000  # about 200 MB in a worker; the cache then starts afresh
+WORDS_AT_ONCE = 64  # new words encoded as one text, a mark after each
+MARK = " \u0001"
 
 
 class CachedTokenizer:
@@ -29,6 +31,7 @@ class CachedTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         # A special token's name inside a document is ordinary text.
         self.tokenizer.encode_special_tokens = True
+        self.mark_ids = self.tokenizer.encode(MARK, add_special_tokens=False).ids
         self._reset()
 
     def _reset(self) -> None:
@@ -48,6 +51,25 @@ class CachedTokenizer:
         sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
         return np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum())), sizes
 
+    def _words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """As ``_batch``, for words that each follow a space.
+
+        Many short texts cost more than a few longer ones, so words are joined
+        with marks between them. Where a word holds the mark's own last id, the
+        marks don't add up and all words are encoded one by one.
+        """
+        joined = ["".join([f" {w}{MARK}" for w in words[i:i + WORDS_AT_ONCE]])
+                  for i in range(0, len(words), WORDS_AT_ONCE)]
+        ids, _ = self._batch(joined)
+        marks = np.flatnonzero(ids == self.mark_ids[-1]) if self.mark_ids else []
+        if len(marks) != len(words):
+            return self._batch([" " + w for w in words])
+        sizes = np.diff(marks, prepend=-1) - len(self.mark_ids)
+        keep = np.ones(len(ids), dtype=bool)
+        for back in range(len(self.mark_ids)):
+            keep[marks - back] = False
+        return ids[keep], sizes
+
     def _lookup(self, words: list[str]) -> np.ndarray:
         """Codes of distinct words, after encoding those not seen before.
 
@@ -56,17 +78,24 @@ class CachedTokenizer:
         """
         fresh = [w for w in words if w not in self.codes]
         if fresh:
-            self.codes.update(zip(fresh, range(len(self.codes), len(self.codes) + len(fresh))))
-            ids, sizes = self._batch([w[1:] if w[:1] == "\n" else " " + w for w in fresh])
-            self.ids = np.concatenate([self.ids, ids])
-            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
-            white = [w[:1].isspace() or not w for w in fresh]
-            rest = [w.removeprefix("\n") for w in fresh]
-            ragged = [w[:1].isspace() or w[-1:].isspace() or not w for w in rest]
-            self.white_start = np.concatenate([self.white_start, np.array(white, dtype=bool)])
-            self.ragged = np.concatenate([self.ragged, np.array(ragged, dtype=bool)])
+            # Words with white space at either end, and empty ones, are rare.
+            edged = [w for w in fresh if not w or w != w.strip()]
+            plain = [w for w in fresh if w and w == w.strip()]
+            self._add(plain, *self._words(plain), [False] * len(plain), [False] * len(plain))
+            rest = [w.removeprefix("\n") for w in edged]
+            self._add(edged, *self._batch([w[1:] if w[:1] == "\n" else " " + w for w in edged]),
+                      [w[:1].isspace() or not w for w in edged],
+                      [w[:1].isspace() or w[-1:].isspace() or not w for w in rest])
         return np.fromiter(map(self.codes.__getitem__, words), np.int64, len(words))
 
+    def _add(self, words: list[str], ids: np.ndarray, sizes: np.ndarray,
+             white_start: list[bool], ragged: list[bool]) -> None:
+        self.codes.update(zip(words, range(len(self.codes), len(self.codes) + len(words))))
+        self.ids = np.concatenate([self.ids, ids])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
+        self.white_start = np.concatenate([self.white_start, np.array(white_start, dtype=bool)])
+        self.ragged = np.concatenate([self.ragged, np.array(ragged, dtype=bool)])
+
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids as unsigned 32-bit integers, and where each text's ids start.
 

@@ -67,6 +67,14 @@ def test_cached_tokenizer_equals_the_whole_text(name):
             assert ids[a:b].tolist() == expected
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_that_hold_the_mark_between_words(name):
+    cached = CachedTokenizer(tokenizer_file(name))
+    texts = ["plain words come first", "a \u0001 b", "x\u0001y \u0001\u0001 z", "'s 's it's"]
+    for text in texts:  # apart, so that some batches hold the mark and others don't
+        assert cached.encode([text])[0].tolist() == ids_of(name, text)
+
+
 @pytest.mark.parametrize("bits", [1, 7, 16, 17, 31, 32])
 def test_bit_packing_round_trip(bits):
     ids = np.random.default_rng(bits).integers(0, 1 << bits, 1003)
