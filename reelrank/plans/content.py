@@ -9,7 +9,7 @@ from ..functions.text import ENGLISH_STOP_WORDS
 from ..operators import content as C
 from ..operators import tags as TG
 from ..operators import titles as TI
-from ..session import new_run_dir
+from ..session import new_run_dir, written
 from ..sources import delimited as D
 from ..sources import tables as T
 from .titles import rated
@@ -40,7 +40,7 @@ def latest_plot_per_title(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def enrich(rated_rows: DataFrame, responses: DataFrame) -> DataFrame:
     """Attach the latest plot of each row's title; row count unchanged."""
-    plots = C.latest_plot_per_title(responses).select("title", "plot")
+    plots = written(C.latest_plot_per_title(responses).select("title", "plot"), "latest_plots")
     return rated_rows.join(plots, "title", "left").select(
         "movie_id", "title", "list_id", "rating", "plot")
 

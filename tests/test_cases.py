@@ -211,6 +211,26 @@ def test_link_graph_example(spark):
     assert counts == {"x": (3, 2), "y": (4, 4), "z": (1, 1)}
 
 
+def test_a_hot_link_is_split_over_tasks(spark):
+    lines = spark.range(0, 20000, 1, 8).selectExpr(
+        "id AS line_no", """concat('["T', id, '",{},["hot","l', id % 5000, '"]]') AS line""")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        kept = LP.graph(lines).kept
+        assert len(kept.collect()) == 40000
+        assert "skew=true" in kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
 def test_link_parse_shapes(spark):
     dump = spark.createDataFrame(
         [(0, '["A",{"x":1},["l1","l2","l1"],"9%"]'), (1, '["B",{},[]]'),
