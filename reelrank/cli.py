@@ -33,6 +33,7 @@ JOBS = {
     "match_titles": titles.match_titles,
     "duplicate_title_matches": titles.duplicate_title_matches,
     "unmatched_watched_titles": titles.unmatched_watched_titles,
+    "suggest_title_matches": titles.suggest_title_matches,
     "title_match_summary": titles.title_match_summary,
     "lookup_title": titles.lookup_title,
     "rating_histogram": titles.rating_histogram,
@@ -54,6 +55,8 @@ JOBS = {
     "join_tags": content.join_tags,
     "collapse_tags": content.collapse_tags,
     "tag_similar_titles": content.tag_similar_titles,
+    "recommend_by_plot": content.recommend_by_plot,
+    "co_rated_films": content.co_rated_films,
     # link graph
     "parse_link_dump": links.parse_link_dump,
     "explode_links": links.explode_links,
@@ -73,6 +76,8 @@ JOBS = {
     "sweep_ranks": models.sweep_ranks,
     "tune_als_ranks": models.tune_als_ranks,
     "train_full_model": models.train_full_model,
+    "evaluate_top_n": models.evaluate_top_n,
+    "rank_unwatched_titles": models.rank_unwatched_titles,
     "append_personal_ratings": models.append_personal_ratings,
     "retrain_with_new_user": models.retrain_with_new_user,
     "unrated_items": models.unrated_items,

@@ -28,6 +28,13 @@ def match_title(title: Column) -> Column:
     return F.regexp_replace(title, YEAR_SUFFIX, "")
 
 
+def fold_title(title: Column) -> Column:
+    """The title as one compares it by eye: lower case, single blanks, none outside,
+    and a trailing article ('Harbor, The') in front."""
+    single = F.trim(F.regexp_replace(F.lower(title), " +", " "))
+    return F.regexp_replace(single, r"(?s)\A(.*), (the|an|a)\z", "$2 $1")
+
+
 def form_encode(text: Column) -> Column:
     """Form-encode once over UTF-8 bytes: blanks become '+', the unreserved
     characters stay and every other byte becomes %XX."""

@@ -12,13 +12,15 @@ always see their own 64-bit ids.
 
 from __future__ import annotations
 
+import itertools
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_dir
+from ..session import checkpoint_dir, written
 from .indexing import global_index
 
 INT_MAX = 2**31 - 1
@@ -180,6 +182,48 @@ def rmse(scored: DataFrame, label: str = RATING, prediction: str = "prediction")
     return scored.agg(F.count("*").alias("n"), F.sqrt(F.avg(err * err)).alias("rmse"))
 
 
+def popular_places(ratings: DataFrame, pairs: DataFrame) -> DataFrame:
+    """user_id, movie_id, place: where each of ``pairs`` stands in the user's list of
+    films by number of ``ratings`` (ties: smaller movie_id), rated ones left out.
+
+    The place is the film's place among all films less the rated films before it, so
+    no user's list is ever built. Pairs must not be rated; unrated films have no place.
+    """
+    order = [F.col("n").desc(), F.col(ITEM)]
+    films = written(global_index(ratings.groupBy(ITEM).agg(F.count("*").alias("n")), order, "at"),
+                    "popular_films").select(ITEM, "at")
+    rated = ratings.select(USER, ITEM).join(pairs.select(USER), USER, "left_semi")
+    both = (rated.withColumn("rated", F.lit(1))
+            .unionByName(pairs.select(USER, ITEM).withColumn("rated", F.lit(0))).join(films, ITEM))
+    before = Window.partitionBy(USER).orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    return (both.withColumn("place", F.col("at") + 1 - F.sum("rated").over(before))
+            .where(F.col("rated") == 0).select(USER, ITEM, "place"))
+
+
+def top_n_quality(found: DataFrame, lists: list[str], n: int) -> DataFrame:
+    """One row: n_users and, for each of ``lists``, mean precision, recall and NDCG.
+
+    ``found`` has one row per user and favourite film; column L holds the film's
+    place in the user's list L, from 1, or null where it isn't listed.
+    """
+    gains = [1 / math.log2(place + 1) for place in range(1, n + 1)]
+    ideal = F.element_at(F.array(*map(F.lit, itertools.accumulate(gains))),
+                         F.least(F.lit(n), F.col("favourites")).cast("int"))
+    listed = {name: F.when(F.col(name) <= n, F.col(name)) for name in lists}
+    per_user = found.groupBy(USER).agg(
+        F.count("*").alias("favourites"),
+        *(F.count(place).alias(f"{name}_hits") for name, place in listed.items()),
+        *(F.coalesce(F.sum(1 / F.log2(place + 1)), F.lit(0.0)).alias(f"{name}_gain")
+          for name, place in listed.items()))
+    means = []
+    for name in lists:
+        hits = F.col(f"{name}_hits")
+        means += [F.avg(hits / n).alias(f"{name}_precision"),
+                  F.avg(hits / F.col("favourites")).alias(f"{name}_recall"),
+                  F.avg(F.col(f"{name}_gain") / ideal).alias(f"{name}_ndcg")]
+    return per_user.agg(F.count("*").alias("n_users"), *means)
+
+
 _ID_MAP_DDL = "id bigint, dense int"
 
 

@@ -217,9 +217,9 @@ def _cosine(dot: Column, ssa: Column, ssb: Column) -> Column:
 def _pair_scores(pairs: DataFrame) -> DataFrame:
     return (pairs.groupBy("a", "b")
                  .agg(F.sum("p").alias("dot"), F.max("ssa").alias("ssa"),
-                      F.max("ssb").alias("ssb"))
+                      F.max("ssb").alias("ssb"), F.count("*").alias("n_common"))
                  .select("a", "b", _cosine(F.col("dot"), F.col("ssa"), F.col("ssb"))
-                         .alias("score")))
+                         .alias("score"), "n_common"))
 
 
 def cosine_pairs(counts: DataFrame, key: str = "title",
@@ -388,3 +388,56 @@ def tag_term_counts(tags: DataFrame, stop_words=None) -> DataFrame:
     kept = F.filter(terms(F.col("tag")), lambda t: ~F.array_contains(stops, t))
     return (tags.select("movie_id", F.explode(kept).alias("term"))
             .groupBy("movie_id", "term").agg(F.count("*").alias("n")))
+
+
+def co_rated_films(current: DataFrame, k: int = K, chunk: int = SALT_CHUNK) -> DataFrame:
+    """For every film, the k films most alike by cosine of their users' ratings, with
+    the number of users who rated both.
+
+    Ratings are whole numbers of half stars, so the sums behind a score are exact.
+    Order: score rounded to 6 places descending, then movie_id. The ratings of a user
+    with very many films are joined in blocks by several tasks.
+    """
+    halves = current.select("movie_id", F.col("user_id").alias("term"),
+                            (F.col("rating") * 2).cast("bigint").alias("n"))
+    pairs = _pair_scores(_salted_self_join(weighted_postings(halves, "movie_id"), "movie_id", chunk))
+    both_ways = F.explode(F.array(F.struct(F.col("a").alias("movie_id"), F.col("b").alias("other")),
+                                  F.struct(F.col("b").alias("movie_id"), F.col("a").alias("other"))))
+    best = Window.partitionBy("movie_id").orderBy(_rank_key(F.col("score")).desc(), "similar_movie_id")
+    return (pairs.select(both_ways.alias("way"), "n_common", "score")
+            .select("way.movie_id", F.col("way.other").alias("similar_movie_id"), "n_common", "score")
+            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select("movie_id", F.col("rank").cast("int").alias("rank"), "similar_movie_id",
+                    "n_common", "score"))
+
+
+def recommend_by_plot(rated: DataFrame, watched: DataFrame, counts: DataFrame, k: int = K,
+                      chunk: int = SALT_CHUNK) -> DataFrame:
+    """For every list, the k titles whose plot terms are most like those of its rated
+    titles, weighted by rating; titles ``watched`` (list_id, title) are left out.
+
+    Lists and titles become vectors over the same terms, told apart by ``doc``.
+    Order: score rounded to 6 places descending, then title.
+    """
+    profiles = (rated.where(F.col("rating").isNotNull()).join(counts, "title")
+                .groupBy("list_id", "term").agg(F.sum(F.col("rating") * F.col("n")).alias("n")))
+    no_list, no_title = F.lit(None).cast("bigint"), F.lit(None).cast("string")
+    vectors = (profiles.select(F.struct(F.lit(True).alias("profile"), "list_id",
+                                        no_title.alias("title")).alias("doc"), "term", "n")
+               .unionByName(counts.select(F.struct(F.lit(False).alias("profile"),
+                                                   no_list.alias("list_id"), "title").alias("doc"),
+                                          "term", "n")))
+    post = weighted_postings(vectors, "doc")
+    left = post.where("doc.profile").select(F.col("doc").alias("a"), "term", "df",
+                                            F.col("n").alias("na"), F.col("ss").alias("ssa"))
+    right = post.where("NOT doc.profile").select(F.col("doc").alias("b"), "term", "df",
+                                                 F.col("n").alias("nb"), F.col("ss").alias("ssb"))
+    scored = (_pair_scores(_grid_join(left, right, chunk)
+                           .withColumn("p", F.col("na") * F.col("nb")))
+              .where(F.col("score") > 0).select("a.list_id", "b.title", "score"))
+    known = watched.select(F.col("list_id").alias("_list"), F.col("title").alias("_title"))
+    best = Window.partitionBy("list_id").orderBy(_rank_key(F.col("score")).desc(), "title")
+    return (scored.join(known, F.col("list_id").eqNullSafe(F.col("_list"))
+                        & (F.col("title") == F.col("_title")), "left_anti")
+            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select("list_id", F.col("rank").cast("int").alias("rank"), "title", "score"))

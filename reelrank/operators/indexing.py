@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_dir
+from ..session import checkpoint_dir, written
 
 _LOW_BITS = (1 << 33) - 1
 
@@ -44,3 +44,18 @@ def global_index(df: DataFrame, order: list[Column | str], name: str = "index",
     return (located.join(F.broadcast(offsets), "_rr_part")
                    .withColumn(name, (F.col("_rr_offset") + F.col("_rr_pos")).cast("bigint"))
                    .drop("_rr_mid", "_rr_part", "_rr_pos", "_rr_offset"))
+
+
+def rank_within(df: DataFrame, group: str, order: list[Column | str],
+                name: str = "rank") -> DataFrame:
+    """Add column ``name`` = position from 1 of each row in its ``group``, by ``order``.
+
+    A group's ranks are its global positions less its first one, so a group of any
+    size is sorted by many tasks.
+    """
+    placed = global_index(df, [group, *order], "_rr_at")
+    firsts = written(placed.groupBy(F.col(group).alias("_rr_group"))
+                           .agg(F.min("_rr_at").alias("_rr_first")), "group_starts")
+    return (placed.join(firsts, F.col(group).eqNullSafe(F.col("_rr_group")))
+                  .withColumn(name, (F.col("_rr_at") - F.col("_rr_first") + 1).cast("int"))
+                  .drop("_rr_at", "_rr_group", "_rr_first"))

@@ -9,10 +9,11 @@ ambiguous.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import match_title
+from ..functions.text import fold_title, match_title
+from ..session import written
 
 NOT_WATCHED = 0
 
@@ -86,6 +87,54 @@ def unmatched_watched_titles(lists: DataFrame, films: DataFrame) -> DataFrame:
                      .agg(F.count("*").alias("n_entries")))
 
 
+def _one_edit_keys(text: Column) -> Column:
+    """Hashes of ``text`` and of all texts made by leaving out one character.
+
+    Two texts at most one edit apart have a key in common.
+    """
+    shorter = F.transform(F.sequence(F.lit(1), F.length(text)), lambda i: F.xxhash64(
+        F.concat(F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, F.length(text)))))
+    return F.array_distinct(F.concat(
+        F.array(F.xxhash64(text)), F.when(F.length(text) > 0, shorter).otherwise(F.array())))
+
+
+def suggest_title_matches(lists: DataFrame, films: DataFrame) -> DataFrame:
+    """For unmatched watched titles: the film whose folded title is nearest, at most
+    one edit away (ties: smaller movie_id), with the list's greatest rating.
+
+    Each distinct folded text is compared once, and only with texts that share a key
+    of :func:`_one_edit_keys`, so common titles and common words cost nothing extra.
+    """
+    catalog = strip_year(films).where(F.col("match_title").isNotNull())
+    unmatched = (filter_watched(lists).where(F.col("title").isNotNull())
+                 .join(catalog.select(F.col("match_title").alias("title")), "title", "left_anti")
+                 .groupBy("list_id", "title").agg(F.max("my_rating").alias("rating"))
+                 .withColumn("typed", fold_title(F.col("title"))))
+    named = (catalog.groupBy(fold_title(F.col("match_title")).alias("named"))
+             .agg(F.min(F.struct("movie_id", "title")).alias("film")))
+    near = (unmatched.select("typed").distinct()
+            .withColumn("key", F.explode(_one_edit_keys(F.col("typed"))))
+            .join(named.withColumn("key", F.explode(_one_edit_keys(F.col("named")))), "key")
+            .withColumn("distance", F.levenshtein("typed", "named"))
+            .where(F.col("distance") <= 1)
+            .groupBy("typed").agg(F.min(F.struct("distance", "film")).alias("best")))
+    return (unmatched.join(written(near, "near_titles"), "typed")
+            .select("list_id", "title", "rating", F.col("best.film.movie_id").alias("movie_id"),
+                    F.col("best.film.title").alias("film_title"),
+                    F.col("best.distance").cast("int").alias("distance")))
+
+
+def unwatched_titles(lists: DataFrame, films: DataFrame) -> DataFrame:
+    """list_id, title, movie_id of the titles that a list only marks as not watched
+    yet, for those in the catalog (the namesake with the smallest movie_id)."""
+    catalog = strip_year(films).select("movie_id", "match_title")
+    return (lists.join(catalog, lists["title"] == catalog["match_title"])
+            .groupBy("list_id", "title")
+            .agg(F.min("movie_id").alias("movie_id"),
+                 F.bool_and(F.col("my_rating").eqNullSafe(F.lit(NOT_WATCHED))).alias("unwatched"))
+            .where("unwatched").drop("unwatched"))
+
+
 def title_match_summary(lists: DataFrame, films: DataFrame) -> DataFrame:
     """Per list: entries, watched entries, joined rows, distinct joined titles
     and titles matching more than one movie."""

@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.text import ENGLISH_STOP_WORDS
 from ..operators import content as C
+from ..operators import ratings as R
 from ..operators import tags as TG
 from ..operators import titles as TI
 from ..session import new_run_dir, written
 from ..sources import delimited as D
 from ..sources import tables as T
+from .ratings import CURRENT_RATINGS_SQL
 from .titles import rated
 
 ENRICHED_DDL = "movie_id BIGINT, title STRING, list_id BIGINT, rating INT, plot STRING"
@@ -100,6 +102,17 @@ def tag_similar_titles(spark: SparkSession, tables_dir: str, k: int = C.K) -> Da
                                 query_col="movie_id", match_col="similar_movie_id")
 
 
+def recommend_by_plot(spark: SparkSession, tables_dir: str, k: int = C.K) -> DataFrame:
+    """Unwatched titles whose plots resemble those of the films each list rated."""
+    watched = TI.filter_watched(T.watch_lists(spark, tables_dir))
+    return C.recommend_by_plot(rated(spark, tables_dir), watched, counts(spark, tables_dir), k)
+
+
+def co_rated_films(spark: SparkSession, tables_dir: str, k: int = C.K) -> DataFrame:
+    """Viewers also rated: the films rated most alike by the same users."""
+    return C.co_rated_films(R.current_ratings(T.movie_ratings(spark, tables_dir)), k)
+
+
 def join_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TG.join_tags(rated(spark, tables_dir), T.movie_tags(spark, tables_dir))
 
@@ -242,6 +255,42 @@ JOIN_TAGS_SQL = "WITH " + _RATED_SQL + """
 SELECT r.movie_id, r.title, r.list_id, r.rating, t.tag
 FROM rated r JOIN movie_tags t ON r.movie_id = t.movie_id"""
 
+RECOMMEND_BY_PLOT_SQL = "WITH " + _KEYWORDS_SQL + ", " + _RATED_SQL + """,
+profile AS (SELECT r.list_id, c.term, sum(r.rating * c.n) AS n
+            FROM rated r JOIN counts c USING (title) WHERE r.rating IS NOT NULL
+            GROUP BY r.list_id, c.term),
+list_norms AS (SELECT list_id, sum(n * n) AS ss FROM profile GROUP BY list_id),
+title_norms AS (SELECT title, sum(n * n) AS ss FROM counts GROUP BY title),
+dots AS (SELECT p.list_id, c.title, sum(p.n * c.n) AS dot
+         FROM profile p JOIN counts c USING (term) GROUP BY p.list_id, c.title),
+scored AS (
+  SELECT d.list_id, d.title,
+         least(CAST(dot AS DOUBLE) / sqrt(CAST(l.ss AS DOUBLE) * CAST(t.ss AS DOUBLE)), 1.0) AS score
+  FROM dots d JOIN list_norms l USING (list_id) JOIN title_norms t USING (title)
+  WHERE NOT EXISTS (SELECT 1 FROM watched w WHERE w.list_id = d.list_id AND w.title = d.title)),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY list_id ORDER BY round(score, 6) DESC, title) AS rank
+  FROM scored WHERE score > 0)
+SELECT list_id, CAST(rank AS INTEGER) AS rank, title, score FROM ranked WHERE rank <= 10"""
+
+CO_RATED_FILMS_SQL = "WITH current AS (" + CURRENT_RATINGS_SQL + """),
+norms AS (SELECT movie_id, sum(rating * rating) AS ss FROM current GROUP BY movie_id),
+pairs AS (
+  SELECT a.movie_id, b.movie_id AS similar_movie_id, count(*) AS n_common,
+         sum(a.rating * b.rating) AS dot
+  FROM current a JOIN current b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id
+  GROUP BY a.movie_id, b.movie_id),
+scored AS (
+  SELECT p.*, least(dot / sqrt(x.ss * y.ss), 1.0) AS score
+  FROM pairs p JOIN norms x ON x.movie_id = p.movie_id
+  JOIN norms y ON y.movie_id = p.similar_movie_id),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY movie_id
+                               ORDER BY round(score, 6) DESC, similar_movie_id) AS rank
+  FROM scored)
+SELECT movie_id, CAST(rank AS INTEGER) AS rank, similar_movie_id, n_common, score
+FROM ranked WHERE rank <= 10"""
+
 COLLAPSE_TAGS_SQL = """
 SELECT movie_id, count(*) AS n_tags,
        string_agg(tag, ' ' ORDER BY tagged_at, user_id, tag) AS tags

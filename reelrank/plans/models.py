@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from ..operators import als as A
 from ..operators import ratings as R
-from ..session import new_run_dir
+from ..operators import titles as TI
+from ..operators.indexing import global_index, rank_within
+from ..session import new_run_dir, written
 from ..sources import tables as T
 from ..operators.titles import attach_titles
 from .titles import rated
@@ -112,6 +114,12 @@ def tune_als_ranks(spark: SparkSession, tables_dir: str,
         "n_validation bigint, n_test bigint")
 
 
+def final_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 7:3 split of current ratings into 'train' and 'test', checkpointed."""
+    return R.split_ratings(_current(spark, tables_dir), (7, 3), ("train", "test"),
+                           seed=0).checkpoint(eager=True)
+
+
 def train_full_model(spark: SparkSession, tables_dir: str, rank: int = 8,
                      model_dir: str | None = None, overwrite: bool = False) -> DataFrame:
     """Fit ``rank`` on 70% of current ratings, save, reload, and score the
@@ -121,8 +129,7 @@ def train_full_model(spark: SparkSession, tables_dir: str, rank: int = 8,
     table ``held_out`` beside the model. An existing model is refused unless
     ``overwrite`` is requested.
     """
-    split = R.split_ratings(_current(spark, tables_dir), (7, 3), ("train", "test"),
-                            seed=0).checkpoint(eager=True)
+    split = final_split(spark, tables_dir)
     fitted = A.fit_als(_part(split, "train"), rank=rank)
     path = model_dir or new_run_dir(spark, "als_model")
     A.save_model(fitted, path, overwrite)
@@ -230,6 +237,51 @@ def recommend_top_item_per_user(spark: SparkSession, tables_dir: str,
         "user_id", "movie_id", "prediction")
 
 
+def evaluate_top_n(spark: SparkSession, tables_dir: str, n: int = 10,
+                   favourite: float = 4.0) -> DataFrame:
+    """How many held-out favourites the model's top ``n`` finds, beside a list of the
+    films with most ratings: mean precision, recall and NDCG over users."""
+    split = final_split(spark, tables_dir)
+    train = _part(split, "train")
+    favourites = (_part(split, "test").where(F.col("rating") >= favourite)
+                  .select("user_id", "movie_id")
+                  .join(train.select("user_id"), "user_id", "left_semi").checkpoint(eager=True))
+    als = A.top_unseen(A.fit_als(train, rank=8), favourites.select("user_id"), n, exclude=train)
+    found = (favourites
+             .join(als.select("user_id", "movie_id", F.col("rank").alias("als")),
+                   ["user_id", "movie_id"], "left")
+             .join(A.popular_places(train, favourites).withColumnRenamed("place", "popular"),
+                   ["user_id", "movie_id"], "left"))
+    return A.top_n_quality(found, ["als", "popular"], n)
+
+
+def rank_unwatched_titles(spark: SparkSession, tables_dir: str, rank: int = 8) -> DataFrame:
+    """Rank the films that each watch list holds but its owner hasn't watched, by the
+    rating that a model expects of them.
+
+    Every owner joins the ratings as a new user, and one model is fitted on all.
+    A film or an owner without any rating gets NaN and comes last.
+    """
+    lists, films = T.watch_lists(spark, tables_dir), T.films(spark, tables_dir)
+    current = _current(spark, tables_dir).checkpoint(eager=True)
+    greatest = current.agg(F.max("user_id")).first()[0] or 0
+    owners = written(
+        global_index(lists.select("list_id").distinct(), ["list_id"], "place")
+        .select(F.col("list_id").alias("owned"), (F.col("place") + greatest + 1).alias("user_id")),
+        "list_owners")
+
+    def with_owner(rows: DataFrame) -> DataFrame:
+        return rows.join(owners, F.col("list_id").eqNullSafe(F.col("owned"))).drop("owned")
+
+    own = with_owner(TI.prepare_title_ratings(lists, films).where(F.col("rating").isNotNull())) \
+        .select("user_id", "movie_id", F.col("rating") * F.lit(PERSONAL_SCALE))
+    fitted = A.fit_als(current.union(own).checkpoint(eager=True), rank=rank)
+    scored = score_pairs(fitted, with_owner(TI.unwatched_titles(lists, films)))
+    order = [F.isnan("prediction"), F.col("prediction").desc(), "movie_id"]
+    return rank_within(scored, "list_id", order).select(
+        "list_id", "title", "movie_id", "prediction", "rank")
+
+
 def score_pairs(fitted: A.Fitted, pairs: DataFrame) -> DataFrame:
     """Score caller-given pairs; NaN where the user or movie is unknown."""
     return A.predict(fitted, pairs, "nan")

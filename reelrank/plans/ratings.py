@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import ratings as R
 from ..operators.profile import profile_columns as _profile
+from ..operators.titles import attach_titles
 from ..session import new_run_dir
+from ..sources import delimited as D
 from ..sources import tables as T
 
 
@@ -35,6 +37,15 @@ def current_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current(spark, tables_dir)
 
 
+def ratings_from_csv(spark: SparkSession, ratings_path: str, films_path: str) -> DataFrame:
+    """Current ratings with film titles, from a rating log and a catalog that come as
+    header CSV files. Title is null where the catalog lacks the film or its title."""
+    log = D.read_csv(spark, ratings_path, T.RATINGS_DDL, line_breaks=False)
+    films = D.read_csv(spark, films_path, "movie_id BIGINT, title STRING")
+    return attach_titles(R.current_ratings(log), films).select(
+        "user_id", "movie_id", "rating", "title")
+
+
 def late_rating_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.late_rows(T.movie_ratings(spark, tables_dir))
 

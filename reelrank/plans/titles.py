@@ -71,6 +71,11 @@ def unmatched_watched_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
                                        T.films(spark, tables_dir))
 
 
+def suggest_title_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Films that unmatched watched titles most likely mean."""
+    return TI.suggest_title_matches(T.watch_lists(spark, tables_dir), T.films(spark, tables_dir))
+
+
 def title_match_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TI.title_match_summary(T.watch_lists(spark, tables_dir), T.films(spark, tables_dir))
 
@@ -129,6 +134,29 @@ SELECT list_id, title, count(*) AS n_entries FROM watched w
 WHERE w.title IS NULL OR NOT EXISTS (SELECT 1 FROM catalog c WHERE c.match_title = w.title)
 GROUP BY list_id, title"""
 
+_FOLDED = r"""regexp_replace(trim(regexp_replace(lower({}), ' +', ' ', 'g'), ' '),
+                       '^(.*), (the|an|a)$', '\2 \1', 's')"""
+
+SUGGEST_TITLE_MATCHES_SQL = "WITH " + _MATCHED_SQL + f""",
+unmatched AS (
+  SELECT list_id, title, max(my_rating) AS rating, {_FOLDED.format("title")} AS typed
+  FROM watched w WHERE title IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM catalog c WHERE c.match_title = w.title)
+  GROUP BY list_id, title),
+named AS (SELECT movie_id, {_FOLDED.format("match_title")} AS named FROM catalog),
+sized AS (
+  SELECT u.*, n.*, greatest(length(typed), length(named)) AS size
+  FROM unmatched u JOIN named n ON abs(length(typed) - length(named)) <= 1),
+near AS (  -- alike before and after one character (levenshtein() would count bytes)
+  SELECT *, CASE WHEN typed = named THEN 0 ELSE 1 END AS distance FROM sized
+  WHERE typed = named OR len(list_filter(range(size), lambda i:
+    left(typed, i) = left(named, i)
+    AND right(typed, size - 1 - i) = right(named, size - 1 - i))) > 0)
+SELECT list_id, n.title, rating, n.movie_id, f.title AS film_title, CAST(distance AS INTEGER) AS distance
+FROM (SELECT *, row_number() OVER (PARTITION BY list_id, title ORDER BY distance, movie_id) AS rn
+      FROM near) n
+JOIN films f ON f.movie_id = n.movie_id WHERE rn = 1"""
+
 TITLE_MATCH_SUMMARY_SQL = "WITH " + _MATCHED_SQL + """,
 per_title AS (SELECT list_id, title, count(*) AS rows, count(DISTINCT movie_id) AS films
               FROM joined GROUP BY list_id, title),

@@ -224,3 +224,46 @@ def test_retraining_gives_the_new_user_a_vector(spark, small):
     rows = M.retrain_with_new_user(spark, small[0]).collect()
     before = {r.user_id for r in small[1].select("user_id").distinct().collect()}
     assert {r.id for r in rows if r.kind == "user"} == before | {M.NEW_USER}
+
+
+def test_places_in_the_popular_list_equal_the_list_itself(spark, small):
+    parts = _splits(spark, small[0], (7, 3), ("train", "test"))
+    raters = {}
+    for user, film, _ in parts["train"]:
+        raters.setdefault(film, set()).add(user)
+    order = sorted(raters, key=lambda film: (-len(raters[film]), film))
+    users = {user for user, _, _ in parts["train"]}
+    pairs = [row for row in parts["test"] if row[0] in users]
+    expected = {}
+    for user, film, _ in pairs:
+        if film in raters:
+            unseen = [f for f in order if user not in raters[f]]
+            expected[user, film] = unseen.index(film) + 1
+    ddl = "user_id long, movie_id long, rating double"
+    got = A.popular_places(spark.createDataFrame(parts["train"], ddl), spark.createDataFrame(pairs, ddl))
+    assert {(r.user_id, r.movie_id): r.place for r in got.collect()} == expected
+
+
+def test_top_n_quality_of_worked_lists(spark):
+    # User 1 has two favourites, at places 1 and 3 of its list; user 2's only one isn't listed.
+    found = spark.createDataFrame([(1, 10, 1), (1, 11, 3), (2, 10, None), (3, 12, 11)],
+                                  "user_id long, movie_id long, mine int")
+    row = A.top_n_quality(found, ["mine"], 10).first()
+    ndcg = (1 + 1 / 2) / (1 + 1 / math.log2(3))
+    assert row.n_users == 3
+    assert (row.mine_precision, row.mine_recall, row.mine_ndcg) == pytest.approx(
+        (0.2 / 3, 1 / 3, ndcg / 3))
+
+
+def test_unwatched_titles_are_ranked_by_expected_rating(spark, odd):
+    rows = M.rank_unwatched_titles(spark, odd).collect()
+    lists = {}
+    for row in rows:
+        lists.setdefault(row.list_id, []).append(row)
+    assert len({(r.list_id, r.title) for r in rows}) == len(rows) > 0
+    for ranked in lists.values():
+        ranked.sort(key=lambda r: r["rank"])
+        assert [r["rank"] for r in ranked] == list(range(1, len(ranked) + 1))
+        keys = [(math.isnan(r.prediction), 0 if math.isnan(r.prediction) else -r.prediction, r.movie_id)
+                for r in ranked]
+        assert keys == sorted(keys)

@@ -144,3 +144,20 @@ def test_jobs_read_csv_inputs(spark, scratch_dir, odd):
     key = lambda r: r[0]
     assert sorted(map(tuple, D.scan_catalog(spark, catalog).collect()), key=key) == \
         sorted(map(tuple, films.collect()), key=key)
+
+
+def test_types_are_inferred_from_every_value(spark, scratch_dir):
+    # Made-up values: each column has one that decides its type, and a null.
+    ddl = "whole string, real string, time string, text string, none string, wide string"
+    rows = [("1", "1", "2020-01-02 03:04:05.000001", "7", None, "9223372036854775808"),
+            ("-9223372036854775808", "NaN", "2020-01-02T03:04", 'a,"b"\nc', None, "1"),
+            (None, "-1.5e3", None, "", None, None)]
+    source, table = os.path.join(scratch_dir, "untyped"), os.path.join(scratch_dir, "typed")
+    D.write_csv(spark.createDataFrame(rows, ddl), source)
+    report = {r.column_name: (r.position, r.data_type, r.n_rows, r.non_null)
+              for r in D.import_untyped(spark, source, table).collect()}
+    assert report == {"whole": (1, "BIGINT", 3, 2), "real": (2, "DOUBLE", 3, 3),
+                      "time": (3, "TIMESTAMP", 3, 2), "text": (4, "STRING", 3, 3),
+                      "none": (5, "STRING", 3, 0), "wide": (6, "DOUBLE", 3, 2)}
+    typed = spark.read.parquet(table)
+    assert dict(typed.dtypes)["whole"] == "bigint" and typed.where("text = ''").count() == 1
