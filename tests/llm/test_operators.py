@@ -334,6 +334,21 @@ def test_language_model_scores(docs):
         assert r.base_score == pytest.approx(base) and r.score < 0
 
 
+def test_rare_words_take_the_class_of_their_neighbours(spark):
+    rng = random.Random(8)
+    # Invented words of two kinds that take turns; most are rare, and all end alike.
+    def word(kind, rare):
+        return f"{kind}{rng.randrange(3000) + 600 if rare else rng.randrange(600)}ing"
+    rows = [(i, " ".join(word("ab"[j % 2], rng.random() < 0.3) for j in range(200))) for i in range(400)]
+    a, b = ([word(kind, True) for _ in range(100)] for kind in "ab")
+    rows += [(1000, " ".join(w for pair in zip(a, b) for w in pair)), (1001, " ".join(a + b))]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in class_lm.score_texts(table, F.col("doc_id") >= 1000).collect()}
+    assert scores[1000] > scores[1001] + 50
+    looked_up = class_lm.score_texts(table, F.col("doc_id") >= 1000, local_words=100).collect()
+    assert {r.doc_id: r.score for r in looked_up} == pytest.approx(scores)
+
+
 def test_exchange_ends_where_no_single_move_gains():
     def f(x):
         return x * np.log(np.maximum(x, 1))
