@@ -1,6 +1,6 @@
 """Document quality from its text and from the site that it comes from.
 
-A logistic model of character statistics gives each text's own evidence. Averaged
+A logistic model of character and word statistics gives each text's own evidence. Averaged
 over all documents of a host, and of a path within the host, it says how good that
 site is. A site with few documents says little, so its mean is shrunk towards its
 host's, and the host's towards the mean of all, as strongly as the spread between
@@ -30,17 +30,23 @@ _KINDS = {"lower": range(97, 123), "upper": range(65, 91), "digit": range(48, 58
 _KIND_OF = np.full(256, len(_KINDS), dtype=np.uint8)
 for _i, _bytes in enumerate(_KINDS.values()):
     _KIND_OF[list(_bytes)] = _i
-N_FEATURES = 2 * (len(_KINDS) + 1) + 3
+N_FEATURES = 2 * (len(_KINDS) + 1) + 4
 
 
 def features(texts: list[str | None]) -> np.ndarray:
-    """Shares of character kinds, their square roots, word length, size and a 1."""
+    """Shares of character kinds, their square roots, word length, repeated words, size and a 1.
+
+    Text that only repeats ordinary words has ordinary characters, so the share of
+    words that occurred earlier in the text tells it apart.
+    """
     out = np.zeros((len(texts), N_FEATURES))
     for i, text in enumerate(texts):
-        data = np.frombuffer((text or "").encode("utf-8", "replace"), dtype=np.uint8)
+        raw = (text or "").encode("utf-8", "replace")
+        data, words = np.frombuffer(raw, dtype=np.uint8), raw.lower().split()
         kinds = np.bincount(_KIND_OF[data], minlength=len(_KINDS) + 1)
         share = kinds / max(1, len(data))
-        out[i] = [*share, *np.sqrt(share), 1 / (1 + 10 * share[3]), np.log1p(len(data)) / 10, 1]
+        out[i] = [*share, *np.sqrt(share), 1 / (1 + 10 * share[3]),
+                  1 - len(set(words)) / max(1, len(words)), np.log1p(len(data)) / 10, 1]
     return out
 
 

@@ -274,6 +274,20 @@ def test_quality_classifier(spark, docs):
     assert len(unlabelled) == docs.count() and all(r.quality.kept for r in unlabelled)
 
 
+def test_repeated_ordinary_words_are_low_quality():
+    rng = random.Random(3)
+    # Invented texts: the bad ones say a few ordinary words over and over.
+    def text(good):
+        if good:
+            return prose(60, rng)
+        few = prose(12, rng).split()
+        return " ".join(rng.choice(few) for _ in range(60))
+    good = np.arange(400) % 4 > 0
+    texts = [text(g) for g in good]
+    weights = quality_classifier.fit_evidence(texts[:200], good[:200].astype(float))
+    assert np.mean((quality_classifier.features(texts[200:]) @ weights >= 0) == good[200:]) > 0.97
+
+
 def test_small_sites_shrink_to_their_host(spark):
     def site(host, path, n, odds):
         return [(host, path, odds)] * n
