@@ -22,7 +22,8 @@ WINDOW = 5  # words: shorter repeats are ordinary language
 MIN_WORDS = 10
 MAX_REPEATED_SHARE = 0.2  # of a text's words
 LONG_REPEAT = 50  # words: a repeat this long is a copied passage, not a phrase ...
-MAX_LONGEST_SHARE = 0.05  # ... and is too much beyond this share of the text
+MAX_LONGEST_SHARE = 0.05  # ... and is too much beyond this share of the text ...
+MAX_LONGEST = 200  # ... or beyond this many words, however long the text
 
 SYMBOLS = "#*$%&|<>"
 
@@ -117,7 +118,7 @@ def _measure(texts: list[str | None]) -> pa.StructArray:
                         for a, b, c in zip(bounds, bounds[1:], n_repeat)], dtype=np.int64)
 
     base_failed = (n_words < MIN_WORDS) | (n_repeat > MAX_REPEATED_SHARE * n_words)
-    passage = (longest > LONG_REPEAT) & (longest > MAX_LONGEST_SHARE * n_words)
+    passage = (longest > LONG_REPEAT) & (longest > np.minimum(MAX_LONGEST_SHARE * n_words, MAX_LONGEST))
     # All white space of the pattern is ASCII, so words keep their code points.
     white = [sum(map(t.count, " \t\n\r\x0b\x0c")) if t else 0 for t in texts]
     chars = [len(t) - w if t else 0 for t, w in zip(texts, white)]

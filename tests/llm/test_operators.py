@@ -258,6 +258,13 @@ def test_a_long_passage_twice_is_rejected(spark):
             for r in quality_rules.apply_rules(table).collect()} == {1: (False, 80), 2: (True, 0)}
 
 
+def test_a_long_passage_twice_is_rejected_in_a_very_long_text():
+    rng = random.Random(9)
+    passage, rest = prose(400, rng), " ".join(f"{w}{i}" for i, w in enumerate(prose(10_000, rng).split()))
+    judged = quality_rules._measure([f"{passage} {rest} {passage}", f"{passage} {rest}"]).to_pylist()
+    assert [(r["kept"], r["longest_repeat"]) for r in judged] == [(False, 400), (True, 0)]
+
+
 def test_quality_classifier(spark, docs):
     rng = random.Random(2)
     # Invented texts: plain words are good, words with symbols are not.
