@@ -137,14 +137,17 @@ def sample_passages(docs: DataFrame, per_language: int = SAMPLE_TEXTS) -> DataFr
     """About ``per_language`` passages of every language of ``docs`` (text, lang).
 
     A passage starts anywhere in its text. The draw is by hash and stays the same.
+    Equal texts of a language count as one, so copies don't crowd out the others.
     """
-    counts = docs.groupBy("lang").count()
     turn = F.xxhash64("text")
+    counts = docs.select("lang", turn.alias("turn")).distinct().groupBy("lang").count()
     room = F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1
     drawn = (docs.join(F.broadcast(counts), "lang")  # one row per language
              .where(F.pmod(turn, F.lit(1 << 30)) < F.lit(float(per_language << 30)) / F.col("count")))
     start = (F.pmod(F.shiftright(turn, 32), room) + 1).cast("int")
-    return drawn.select(F.substring("text", start, F.lit(SAMPLE_CHARS)).alias("text"), "lang")
+    return (drawn.select(F.substring("text", start, F.lit(SAMPLE_CHARS)).alias("text"), "lang",
+                         turn.alias("turn"))
+            .dropDuplicates(["lang", "turn"]).select("text", "lang"))
 
 
 def identify(docs: DataFrame, learn_from: Column) -> DataFrame:

@@ -337,6 +337,13 @@ def test_language_identification(spark, docs):
     assert {sure.get(i, "und") for i in (1, 2, 3, 11)} == {"und"}
 
 
+def test_copies_are_drawn_once(spark):
+    rng = random.Random(7)
+    table = spark.createDataFrame([(prose(20, rng), "xx") for _ in range(50)] * 40, "text string, lang string")
+    drawn = [r.text for r in language_id.sample_passages(table, per_language=1000).collect()]
+    assert len(drawn) == len(set(drawn)) == 50
+
+
 def test_language_model_scores(docs):
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     rows = class_lm.score_texts(docs, held_out).collect()
