@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_dir, new_run_dir
 from ..sources.tables import table_path
 from . import (class_lm, language_id, packing, quality_classifier, quality_rules,
-               simhash_dedup, source_mixing, token_files, toxicity, vector_dedup)
+               simhash_dedup, source_divergence, source_mixing, token_alignment, token_files,
+               toxicity, vector_dedup, warc_archive)
 from .source_mixing import Share
 
 SEQUENCE_TOKENS = 4096
@@ -125,3 +126,27 @@ def identified_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     told = language_id.identify(docs, learn_from=~_held_out(3, 1))
     return told.select("doc_id", _held_out(3, 1).alias("held_out"),
                        F.col("language.name").alias("lang_pred"), "language.score")
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages as WARC archives and read every record back."""
+    folder = new_run_dir(spark, "warc")
+    warc_archive.write_archives(_table(spark, tables_dir, "pages"), folder)
+    return warc_archive.read_archives(spark, folder, payloads=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Align a byte-level and a SentencePiece tokenizer over all documents."""
+    aligned = token_alignment.align_texts(
+        _table(spark, tables_dir, "documents"), _tokenizer_file("byte_bpe_50k.json"),
+        _tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    counted = token_alignment.with_pair_counts(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                          "groups_sha256")
+
+
+def source_divergence_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Divergence of all sources from each other, and the terms that set each apart."""
+    return source_divergence.audit_sources(_table(spark, tables_dir, "documents"))

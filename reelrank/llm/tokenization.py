@@ -23,14 +23,17 @@ MARK = " \u0001"
 
 
 class CachedTokenizer:
-    """Token ids of whole texts, equal to the tokenizer's own ``encode``."""
+    """Token ids of whole texts, equal to the tokenizer's own ``encode``.
 
-    def __init__(self, path: str):
+    A special token's name inside a text gives that token, as the tokenizer does by
+    default, or with ``specials_as_text`` the tokens of ordinary text.
+    """
+
+    def __init__(self, path: str, specials_as_text: bool = False):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        # A special token's name inside a document is ordinary text.
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = specials_as_text
         self.mark_ids = self.tokenizer.encode(MARK, add_special_tokens=False).ids
         self._reset()
 
@@ -96,15 +99,18 @@ class CachedTokenizer:
         self.white_start = np.concatenate([self.white_start, np.array(white_start, dtype=bool)])
         self.ragged = np.concatenate([self.ragged, np.array(ragged, dtype=bool)])
 
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: list[str | None],
+               after_space: bool = False) -> tuple[np.ndarray, np.ndarray]:
         """All ids as unsigned 32-bit integers, and where each text's ids start.
 
         The second array has one entry more than there are texts. Null and
-        empty texts have no ids.
+        empty texts have no ids. With ``after_space`` each other text is encoded
+        with a space before it.
         """
         if len(self.codes) > MAX_CACHED_WORDS:
             self._reset()
-        marked = pa.array(["\n" + t if t else None for t in texts], pa.large_string())
+        first = "" if after_space else "\n"
+        marked = pa.array([first + t if t else None for t in texts], pa.large_string())
         split = pc.split_pattern(marked, " ")
         ends = np.asarray(split.offsets).astype(np.int64)
         if ends[-1] == ends[0]:
@@ -113,7 +119,8 @@ class CachedTokenizer:
         codes = self._lookup(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
         some = np.flatnonzero(np.diff(ends))  # texts that aren't null or empty
         inner = self.white_start[codes]
-        inner[ends[some]] = False
+        if not after_space:
+            inner[ends[some]] = False
         odd = some[np.logical_or.reduceat(self.ragged[codes] | inner, ends[some])]
 
         first = self.starts[codes]
@@ -125,14 +132,14 @@ class CachedTokenizer:
             return ids, bounds
         parts = [ids[a:b] for a, b in zip(bounds, bounds[1:])]
         for i in odd:
-            parts[i] = self._batch([texts[i]])[0]
+            parts[i] = self._batch([" " + texts[i] if after_space else texts[i]])[0]
         return np.concatenate(parts), np.concatenate([[0], np.cumsum([len(p) for p in parts])])
 
 
 @lru_cache(maxsize=2)
-def tokenizer(path: str) -> CachedTokenizer:
+def tokenizer(path: str, specials_as_text: bool = False) -> CachedTokenizer:
     """One tokenizer per file and worker process."""
-    return CachedTokenizer(path)
+    return CachedTokenizer(path, specials_as_text)
 
 
 def in_slices(texts, max_chars: int = 4_000_000):

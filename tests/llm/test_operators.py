@@ -4,11 +4,13 @@ import os
 import random
 import re
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from reelrank.llm import (class_lm, language_id, packing, quality_classifier, quality_rules,
                           simhash_dedup, source_mixing, token_files, toxicity, vector_dedup)
@@ -51,20 +53,29 @@ def tokenizer_file(name):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def ids_of(name, text):
-    tokenizer = CachedTokenizer(tokenizer_file(name)).tokenizer
+@lru_cache(maxsize=None)
+def plain_tokenizer(name):
+    return Tokenizer.from_file(tokenizer_file(name))
+
+
+def ids_of(name, text, specials_as_text=False):
+    tokenizer = plain_tokenizer(name)
+    tokenizer.encode_special_tokens = specials_as_text
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("after_space", [False, True])
+@pytest.mark.parametrize("specials_as_text", [False, True])
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_cached_tokenizer_equals_the_whole_text(name):
-    texts = [r[1] for r in ODD] + [" a", "a ", "\na b", "b \na", "\n", " ", "a ́b", "don't  do", "ΑΣ ας"]
-    cached = CachedTokenizer(tokenizer_file(name))
+def test_cached_tokenizer_equals_the_whole_text(name, specials_as_text, after_space):
+    texts = [r[1] for r in ODD] + [" a", "a ", "\na b", "b \na", "\n", " ", "a ́b", "don't  do", "ΑΣ ας",
+                                   "<|endoftext|>", "a<|endoftext|>b", "a <|endoftext|> <|ENDOFTEXT|>"]
+    cached = CachedTokenizer(tokenizer_file(name), specials_as_text)
     for _ in range(2):
-        ids, bounds = cached.encode(texts)
+        ids, bounds = cached.encode(texts, after_space)
         for text, a, b in zip(texts, bounds, bounds[1:]):
-            expected = cached.tokenizer.encode(text or "", add_special_tokens=False).ids
-            assert ids[a:b].tolist() == expected
+            text = " " + text if after_space and text else text
+            assert ids[a:b].tolist() == ids_of(name, text, specials_as_text)
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
