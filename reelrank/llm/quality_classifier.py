@@ -50,12 +50,11 @@ def features(texts: list[str | None]) -> np.ndarray:
     return out
 
 
-def fit_evidence(texts: list[str | None], good: np.ndarray, steps: int = 60) -> np.ndarray:
-    """Weights of a ridge-penalised logistic model, by Newton's method."""
-    weights = np.zeros(N_FEATURES)
-    if not len(texts):
+def fit_evidence(x: np.ndarray, good: np.ndarray, steps: int = 60) -> np.ndarray:
+    """Weights of a ridge-penalised logistic model of ``features``, by Newton's method."""
+    weights, penalty = np.zeros(N_FEATURES), 0.1 * np.eye(N_FEATURES)
+    if not len(x):
         return weights
-    x, penalty = features(texts), 0.1 * np.eye(N_FEATURES)
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
         step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + penalty,
@@ -66,6 +65,13 @@ def fit_evidence(texts: list[str | None], good: np.ndarray, steps: int = 60) ->
     return weights
 
 
+def _features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for batch in batches:
+        texts = batch.to_pylist()
+        rows = [features(texts[a:b]) for a, b in in_slices(texts)]
+        yield pa.array(list(np.concatenate([np.zeros((0, N_FEATURES)), *rows])), pa.list_(pa.float64()))
+
+
 def _evidence(weights: np.ndarray):
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
@@ -127,8 +133,10 @@ def classify(docs: DataFrame, labels: DataFrame, host: str, path: str,
     results. A column named ``quality`` is replaced; all others stay. Needs a
     checkpoint folder.
     """
-    sample = labelled_texts(docs, labels, "quality", sample_rows).toPandas()
-    weights = fit_evidence(sample["text"].tolist(), sample["label"].to_numpy(dtype=float))
+    sample = (labelled_texts(docs, labels, "quality", sample_rows)
+              .select(F.arrow_udf(_features, "array<double>")("text").alias("x"), "label").toArrow())
+    x = sample["x"].combine_chunks().flatten().to_numpy().reshape(-1, N_FEATURES)
+    weights = fit_evidence(x, sample["label"].to_numpy().astype(float))
     # Never null, so that rows without a site join like any other.
     site = F.struct(*(F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("")).alias(to)
                       for c, to in ((host, "host"), (path, "path"))))

@@ -70,7 +70,7 @@ def longest_repeats(words: np.ndarray, bounds: np.ndarray, least: int = WINDOW)
         suffixes[place] = at
         new = np.diff(pair, prepend=-1) != 0
         rank[at] = place[np.maximum.accumulate(np.where(new, np.arange(len(at)), 0))]
-        levels.append(rank.copy())
+        levels.append(rank.astype(np.int32))
         step *= 2
     # The longest common prefix of neighbours in the sorted order, by halving steps.
     known = max(i for i in range(len(levels)) if 1 << i <= least)

@@ -72,16 +72,16 @@ def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:
                                          shingle_words=3, max_bits=3)
 
 
-def mix_documents(docs: DataFrame) -> DataFrame:
+def mix_documents(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Mix sources by the curriculum to half as many words again as there are."""
     checkpoint_dir(docs.sparkSession)
-    return source_mixing.mix_sources(docs, CURRICULUM, share_of_words=1.5, max_repeats=2)
+    return source_mixing.mix_sources(docs, CURRICULUM, share_of_words=1.5, max_repeats=2, keep=keep)
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that the mix takes of every document, in training order."""
-    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "source")
-    mixed = source_mixing.by_position(mix_documents(docs).withColumn("doc", F.struct("doc.doc_id")))
+    mixed = source_mixing.by_position(
+        mix_documents(_table(spark, tables_dir, "documents"), keep=["doc_id"]))
     return mixed.select("doc.doc_id", "size", "source_size", "target", "taken", "copies")
 
 

@@ -63,12 +63,12 @@ def _position(done: Column) -> Column:
 
 
 def mix_sources(docs: DataFrame, shares: tuple[Share, ...], share_of_words: float,
-                max_repeats: int) -> DataFrame:
+                max_repeats: int, keep: list[str] | None = None) -> DataFrame:
     """Decide how often and when training sees each document.
 
     ``docs`` has doc_id, text and source; the sources take ``shares`` in turn, in
-    code-point order with null last. Returns the struct ``doc`` (all columns of the
-    row), size (words), source_size, target (words the source gives), taken (words
+    code-point order with null last. Returns the struct ``doc`` (the columns ``keep`` of
+    the row, by default all), size (words), source_size, target (words the source gives), taken (words
     the mix takes of this document) and copies, an array of (words, position) in
     order. The last copy that a source gives may be cut short, so each source gives
     its target to the word. A document with a null or empty text has size 0 and no
@@ -77,7 +77,7 @@ def mix_sources(docs: DataFrame, shares: tuple[Share, ...], share_of_words: floa
     """
     spread = F.xxhash64("doc_id", "text")
     sized = docs.select(
-        F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("doc"),
+        F.struct(*(docs[f"`{c}`"] for c in keep or docs.columns)).alias("doc"),
         # Never null, so that rows without a source join and group like any other.
         F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("key"),
         F.pmod(spread, F.lit(CELLS)).alias("cell"), spread.alias("turn"),
@@ -124,13 +124,10 @@ def by_position(mixed: DataFrame) -> DataFrame:
 def training_documents(mixed: DataFrame) -> DataFrame:
     """The mix as documents, one row per copy, in training order.
 
-    A copy that the mix takes in part keeps its first words.
+    Copies are whole. The one at which a source reaches its target stays if the mix
+    takes half of it or more, so the source ends as near its target as it can.
     """
-    cut = F.array_join(F.slice(F.split("doc.text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])",
-                                       (F.col("copy.words") + 1).cast("int")),
-                               F.lit(1), F.col("copy.words").cast("int")), "")
-    text = F.when(F.col("copy.words") < F.col("size"), cut).otherwise(F.col("doc.text"))
     order = ["copy.position", "doc.doc_id"]
     return (mixed.select("doc", "size", F.explode("copies").alias("copy"))
-            .repartitionByRange(*order).sortWithinPartitions(*order)
-            .select(F.col("doc").withField("text", text).alias("doc")).select("doc.*"))
+            .where(2 * F.col("copy.words") >= F.col("size"))
+            .repartitionByRange(*order).sortWithinPartitions(*order).select("doc.*"))

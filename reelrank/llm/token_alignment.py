@@ -22,9 +22,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir, written
-from .tokenization import in_slices, tokenizer
+from .tokenization import CachedPieces, in_slices, tokenizer
 
 PAIRS_AT_ONCE = 2_000_000  # id pairs sent to every task at a time, about 40 MB
+CHARS_AT_ONCE = 1_000_000
 
 _ALIGNED = ("n_a long, n_b long, n_groups long, n_links long, groups string, "
             "pairs array<long>, times array<long>")
@@ -45,15 +46,13 @@ class TokenPair:
     """Both tokenizers of a worker process, with the bytes of every token."""
 
     def __init__(self, byte_level_file: str, piece_file: str):
-        import sentencepiece
         self.a = tokenizer(byte_level_file, specials_as_text=True)
-        self.b = sentencepiece.SentencePieceProcessor(model_file=piece_file)
+        self.b = CachedPieces(piece_file)
         alphabet = byte_level_alphabet()
         entries = {i: token for token, i in self.a.tokenizer.get_vocab().items()}
         self.a_bytes = [bytes(map(alphabet.get, entries.get(i, ""))) for i in range(max(entries) + 1)]
-        self.b_bytes = [bytes([int(piece[3:5], 16)]) if self.b.is_byte(i)
-                        else piece.replace("▁", " ").encode()
-                        for i, piece in enumerate(map(self.b.id_to_piece, range(len(self.b))))]
+        self.b_bytes = [bytes([int(piece[3:5], 16)]) if self.b.model.is_byte(i)
+                        else piece.replace("▁", " ").encode() for i, piece in enumerate(self.b.pieces)]
         self.a_size = np.array([*map(len, self.a_bytes)], dtype=np.int64)
         self.b_size = np.array([*map(len, self.b_bytes)], dtype=np.int64)
         # Each id as text, followed by what separates it from the next one.
@@ -62,14 +61,15 @@ class TokenPair:
 
     def encode(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray] | None]:
         """Ids of each text by both tokenizers, or None where they don't give its bytes."""
-        ids, bounds = self.a.encode(texts, after_space=True)
-        pieces = self.b.encode([t or "" for t in texts], num_threads=1)
-        for text, start, end, b in zip(texts, bounds, bounds[1:], pieces):
-            a = ids[start:end].astype(np.int64)
+        a_ids, a_bounds = self.a.encode(texts, after_space=True)
+        b_ids, b_bounds = self.b.encode(texts, after_space=True)
+        for i, text in enumerate(texts):
+            a = a_ids[a_bounds[i]:a_bounds[i + 1]].astype(np.int64)
+            b = b_ids[b_bounds[i]:b_bounds[i + 1]].astype(np.int64)
             raw = b" " + text.encode() if text else None
             same = (raw == b"".join(map(self.a_bytes.__getitem__, a.tolist()))
-                    and raw == b"".join(map(self.b_bytes.__getitem__, b)))
-            yield (a, np.array(b, dtype=np.int64)) if same else None
+                    and raw == b"".join(map(self.b_bytes.__getitem__, b.tolist())))
+            yield (a, b) if same else None
 
     def write_groups(self, a: np.ndarray, b: np.ndarray, a_cuts: np.ndarray, b_cuts: np.ndarray) -> str:
         """``a1,a2|b1;a3|b2,b3``: the ids of each group; cuts are its last tokens' places."""
@@ -77,11 +77,12 @@ class TokenPair:
         a_codes, b_codes = a.copy(), b + 2 * n_a
         a_codes[a_cuts] += n_a
         b_codes[b_cuts] += n_b
-        a_group = np.repeat(np.arange(len(a_cuts)), np.diff(a_cuts, prepend=-1))
-        b_group = np.repeat(np.arange(len(b_cuts)), np.diff(b_cuts, prepend=-1))
-        codes = np.empty(len(a) + len(b), dtype=np.int64)
-        codes[np.arange(len(a)) + np.concatenate([[0], b_cuts + 1])[a_group]] = a_codes
-        codes[np.arange(len(b)) + (a_cuts + 1)[b_group]] = b_codes
+        # A's ids of a group stand before B's: a mask says which tokenizer each place has.
+        sizes = np.empty(2 * len(a_cuts), dtype=np.int64)
+        sizes[::2], sizes[1::2] = np.diff(a_cuts, prepend=-1), np.diff(b_cuts, prepend=-1)
+        of_a = np.repeat(np.arange(len(sizes)) % 2 == 0, sizes)
+        codes = np.empty(len(of_a), dtype=np.int64)
+        codes[of_a], codes[~of_a] = a_codes, b_codes
         return "".join(map(self.written.__getitem__, codes.tolist()))[:-1]
 
 
@@ -168,7 +169,7 @@ def align_texts(docs: DataFrame, byte_level_file: str, piece_file: str) -> DataF
                             ("pairs", pa.list_(pa.int64())), ("times", pa.list_(pa.int64()))])
         for batch in batches:
             texts = batch.column("text").to_pylist()
-            for start, end in in_slices(texts):
+            for start, end in in_slices(texts, CHARS_AT_ONCE):
                 rows = [_aligned_row(pair, ids) for ids in pair.encode(texts[start:end])]
                 columns = [pa.array(c, f.type) for c, f in zip(zip(*rows), fields)]
                 yield pa.RecordBatch.from_arrays(

@@ -48,9 +48,12 @@ class CachedTokenizer:
     def vocab_size(self) -> int:
         return self.tokenizer.get_vocab_size()
 
+    def _encoded(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
     def _batch(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Concatenated ids of the texts, and how many each has."""
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        found = self._encoded(texts)
         sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
         return np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum())), sizes
 
@@ -136,6 +139,32 @@ class CachedTokenizer:
         return np.concatenate(parts), np.concatenate([[0], np.cumsum([len(p) for p in parts])])
 
 
+class CachedPieces(CachedTokenizer):
+    """The same for SentencePiece models that put a space before every text.
+
+    ``encode`` must be called with ``after_space``.
+    """
+
+    def __init__(self, path: str):
+        from sentencepiece import SentencePieceProcessor
+        self.model = SentencePieceProcessor(model_file=path)
+        self.pieces = [self.model.id_to_piece(i) for i in range(len(self.model))]
+        # Words are independent as long as a piece has spaces at its start alone.
+        self.by_word = not any("▁" in piece.lstrip("▁") for piece in self.pieces)
+        self.mark_ids = self.model.encode(MARK[1:])
+        self._reset()
+
+    def _encoded(self, texts: list[str]) -> list[list[int]]:
+        return self.model.encode([t[1:] for t in texts], num_threads=1)
+
+    def encode(self, texts: list[str | None],
+               after_space: bool = True) -> tuple[np.ndarray, np.ndarray]:
+        if self.by_word:
+            return super().encode(texts, after_space)
+        ids, sizes = self._batch([" " + t if t else "" for t in texts])
+        return ids, np.concatenate([[0], np.cumsum(sizes)])
+
+
 @lru_cache(maxsize=2)
 def tokenizer(path: str, specials_as_text: bool = False) -> CachedTokenizer:
     """One tokenizer per file and worker process."""

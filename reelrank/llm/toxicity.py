@@ -22,7 +22,7 @@ from .tokenization import in_slices
 
 SAMPLE_ROWS = 16_000  # labelled documents that the model is fitted on
 HASH_BITS = 20
-N_TERMS = 128  # hashed words that tell the classes apart best
+LEAST_GAIN = 8  # chi-square of a telling word; below lies what chance gives some of many words
 N_FACTORS = 4
 
 # Lower-cases ASCII letters and turns all other ASCII characters into spaces.
@@ -42,6 +42,17 @@ def hashed_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return pairs >> HASH_BITS, pairs & ((1 << HASH_BITS) - 1)
 
 
+def _word_lists(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Distinct hashed words of each text."""
+    for batch in batches:
+        texts, lists = batch.to_pylist(), [pa.array([], pa.list_(pa.int32()))]
+        for a, b in in_slices(texts):
+            row, word = hashed_words(texts[a:b])
+            offsets = np.searchsorted(row, np.arange(b - a + 1))
+            lists.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(word, pa.int32())))
+        yield pa.concat_arrays(lists)
+
+
 @dataclass
 class FactorizationMachine:
     """Log odds b + sum w_i + sum over pairs v_i v_j of the terms that occur."""
@@ -51,11 +62,10 @@ class FactorizationMachine:
     weights: np.ndarray
     factors: np.ndarray
 
-    def presence(self, texts: list[str | None]) -> np.ndarray:
-        row, word = hashed_words(texts)
-        x = np.zeros((len(texts), len(self.weights)), dtype=np.float32)
+    def presence(self, row: np.ndarray, word: np.ndarray, n_rows: int) -> np.ndarray:
+        x = np.zeros((n_rows, len(self.weights)), dtype=bool)
         known = self.place[word] >= 0
-        x[row[known], self.place[word[known]]] = 1
+        x[row[known], self.place[word[known]]] = True
         return x
 
     def log_odds(self, x: np.ndarray) -> np.ndarray:
@@ -63,32 +73,32 @@ class FactorizationMachine:
         return self.bias + x @ self.weights + pairs / 2
 
     def score(self, texts: list[str | None]) -> np.ndarray:
-        odds = self.log_odds(self.presence(texts)).astype(np.float64)
+        x = self.presence(*hashed_words(texts), len(texts)).astype(np.float32)
+        odds = self.log_odds(x).astype(np.float64)
         return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
 
 
-def choose_terms(texts: list[str | None], toxic: np.ndarray, n: int = N_TERMS) -> np.ndarray:
-    """Place of each hashed word among the ``n`` most telling by chi-square, or -1."""
+def choose_terms(row: np.ndarray, word: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Place of each hashed word among the telling ones by chi-square, or -1."""
     buckets = 1 << HASH_BITS
-    n_toxic, n_rows = toxic.sum(), len(toxic)
-    seen, hits = np.zeros(buckets, dtype=np.int64), np.zeros(buckets, dtype=np.int64)
-    for a, b in in_slices(texts):
-        row, word = hashed_words(texts[a:b])
-        seen += np.bincount(word, minlength=buckets)
-        hits += np.bincount(word[toxic[a:b][row] > 0], minlength=buckets)
-    expected = seen * n_toxic / max(1, n_rows)
-    spread = expected * (1 - n_toxic / max(1, n_rows)) * (1 - seen / max(1, n_rows))
-    gain = np.where((seen >= 3) & (spread > 0), (hits - expected) ** 2 / np.maximum(spread, 1e-9), 0)
-    best = np.argsort(-gain, kind="stable")[:n]
-    best = best[gain[best] > 8]  # the rest is what chance gives some words of a large vocabulary
-    place = np.full(buckets, -1, dtype=np.int16)
+    share = toxic.mean() if len(toxic) else 0
+    seen = np.bincount(word, minlength=buckets)
+    hits = np.bincount(word[toxic[row] > 0], minlength=buckets)
+    spread = seen * share * (1 - share) * (1 - seen / max(1, len(toxic)))
+    gain = np.where((seen >= 3) & (spread > 0),
+                    (hits - seen * share) ** 2 / np.maximum(spread, 1e-9), 0)
+    best = np.flatnonzero(gain > LEAST_GAIN)
+    place = np.full(buckets, -1, dtype=np.int32)
     place[best] = np.arange(len(best))
     return place
 
 
-def fit(texts: list[str | None], toxic: np.ndarray, epochs: int = 40) -> FactorizationMachine:
-    """Fit on labelled texts with Adam; without both labels, the score is constant."""
-    place = choose_terms(texts, toxic)
+def fit(row: np.ndarray, word: np.ndarray, toxic: np.ndarray, epochs: int = 40) -> FactorizationMachine:
+    """Fit on labelled texts, given as pairs of text and hashed word, with Adam.
+
+    Without both labels, the score is constant.
+    """
+    place = choose_terms(row, word, toxic)
     n, rng = int(place.max()) + 1, np.random.default_rng(0)
     share = (toxic.sum() + 0.5) / (len(toxic) + 1)
     model = FactorizationMachine(place, float(np.log(share / (1 - share))),
@@ -96,12 +106,12 @@ def fit(texts: list[str | None], toxic: np.ndarray, epochs: int = 40) -> Factori
                                  rng.normal(0, 0.01, (n, N_FACTORS)).astype(np.float32))
     if not n:
         return model
-    x = np.concatenate([model.presence(texts[a:b]) for a, b in in_slices(texts)])
+    x = model.presence(row, word, len(toxic))
     moments = [(0.0, 0.0)] * 3
     turn = 0
     for _ in range(epochs):
         for rows in np.array_split(rng.permutation(len(x)), -(-len(x) // 512)):
-            turn, part = turn + 1, x[rows]
+            turn, part = turn + 1, x[rows].astype(np.float32)
             off = (1 / (1 + np.exp(-np.clip(model.log_odds(part), -30, 30))) - toxic[rows]
                    ).astype(np.float32) / len(rows)
             gradients = (off.sum(), part.T @ off + 1e-4 * model.weights,
@@ -126,8 +136,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE
     telling word. Without labels all scores are one half. Repeated rows get equal
     scores. A column named ``toxicity`` is replaced; all others stay.
     """
-    sample = labelled_texts(docs, labels, "toxic", sample_rows).distinct().toPandas()
-    model = fit(sample["text"].tolist(), sample["label"].to_numpy(dtype=np.int64))
+    sample = (labelled_texts(docs, labels, "toxic", sample_rows).distinct()
+              .select(F.arrow_udf(_word_lists, "array<int>")("text").alias("words"), "label").toArrow())
+    words = sample["words"].combine_chunks()
+    model = fit(np.repeat(np.arange(len(words)), words.value_lengths().to_numpy()),
+                words.flatten().to_numpy(), sample["label"].to_numpy())
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:

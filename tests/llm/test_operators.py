@@ -152,7 +152,9 @@ def test_mix_gives_each_source_its_target(spark, docs):
     assert sum(taken.values()) == pytest.approx(1.5 * sum(r["size"] for r in rows), abs=2)
     seen = source_mixing.training_documents(mixed)
     assert seen.columns == docs.columns
-    assert sum(len(words(r.text)) for r in seen.collect()) == sum(taken.values())
+    # Copies are whole: one that the mix takes by half or more stays, others go.
+    expected = [str(r.doc) for r in rows for c in r.copies if 2 * c.words >= r["size"]]
+    assert sorted(str(r) for r in seen.collect()) == sorted(expected)
 
 
 def test_position_inverts_the_schedule(spark):
@@ -302,7 +304,7 @@ def test_repeated_ordinary_words_are_low_quality():
         return " ".join(rng.choice(few) for _ in range(60))
     good = np.arange(400) % 4 > 0
     texts = [text(g) for g in good]
-    weights = quality_classifier.fit_evidence(texts[:200], good[:200].astype(float))
+    weights = quality_classifier.fit_evidence(quality_classifier.features(texts[:200]), good[:200].astype(float))
     assert np.mean((quality_classifier.features(texts[200:]) @ weights >= 0) == good[200:]) > 0.97
 
 
