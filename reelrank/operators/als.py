@@ -77,9 +77,13 @@ def num_blocks(spark: SparkSession) -> int:
 
 def fit_als(ratings: DataFrame, rank: int = 10, max_iter: int = 10,
             reg: float = 0.1, seed: int = 5, blocks: int | None = None,
-            checkpoint_interval: int = 3) -> Fitted:
+            checkpoint_interval: int = 3, confidence: float | None = None) -> Fitted:
     """Fit ALS on (user_id, movie_id, rating).
 
+    With ``confidence`` the ratings are not opinions but signs of interest: a pair with
+    rating r counts as a 1 with weight 1 + ``confidence`` * r, and every other pair as a
+    0 with weight 1 (Hu, Koren and Volinsky, 2008).
+
     Factors are checkpointed every ``checkpoint_interval`` iterations, so a
     lost executor costs at most that many iterations of recomputation.
     """
@@ -93,7 +97,7 @@ def fit_als(ratings: DataFrame, rank: int = 10, max_iter: int = 10,
     nb = blocks or num_blocks(spark)
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg, seed=seed,
               userCol=USER, itemCol=ITEM, ratingCol=RATING,
-              implicitPrefs=False, nonnegative=False,
+              implicitPrefs=confidence is not None, alpha=confidence or 1.0, nonnegative=False,
               numUserBlocks=nb, numItemBlocks=nb, coldStartStrategy="drop",
               checkpointInterval=checkpoint_interval)
     return Fitted(als.fit(data), rank, user_map, item_map)
