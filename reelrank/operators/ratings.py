@@ -81,17 +81,20 @@ def user_activity_profile(log: DataFrame) -> DataFrame:
         F.max("w.rated_at").alias("last_rated_at"))
 
 
-def merge_current(current: DataFrame, updates: DataFrame) -> DataFrame:
-    """Upsert ``updates`` (user_id, movie_id, rating, rated_at, logged_at) into
-    ``current`` rows of the same shape; a newer rating replaces an older one.
+def merge_events(stored: DataFrame, events: DataFrame) -> DataFrame:
+    """Add rating events (rows of the log) to ``stored`` current ratings.
 
-    Because the winner is a maximum, merging the same rows twice, or in any
-    order, gives the same table.
+    ``stored`` has user_id, movie_id, rating, rated_at and events, the pair's distinct
+    ratings from the oldest to the current one. Because the current one is a maximum,
+    merging rows twice, or in any order, gives the same table.
     """
-    both = current.select(*LOG_COLUMNS).unionByName(updates.select(*LOG_COLUMNS))
-    winner = F.max(F.struct("rated_at", "logged_at", "rating")).alias("w")
-    return (both.groupBy(*PAIR).agg(winner)
-                .select(*PAIR, "w.rating", "w.rated_at", "w.logged_at"))
+    new = (events.groupBy(*PAIR)
+           .agg(F.collect_set(F.struct("rated_at", "logged_at", "rating")).alias("events")))
+    both = (stored.select(*PAIR, "events").unionByName(new).groupBy(*PAIR)
+            .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("events")))).alias("events")))
+    current = F.element_at("events", -1)
+    return both.select(*PAIR, current["rating"].alias("rating"),
+                       current["rated_at"].alias("rated_at"), "events")
 
 
 def late_rows(log: DataFrame, allowance_micros: int = TWO_DAYS_MICROS) -> DataFrame:

@@ -10,6 +10,7 @@ from ..operators.titles import attach_titles
 from ..session import new_run_dir
 from ..sources import delimited as D
 from ..sources import tables as T
+from ..sources.rating_table import merge_log, read_current
 
 
 def current(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,8 +34,15 @@ def rating_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.rating_rejects(T.movie_ratings(spark, tables_dir))
 
 
-def current_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return current(spark, tables_dir)
+def current_ratings(spark: SparkSession, tables_dir: str,
+                    table_dir: str | None = None) -> DataFrame:
+    """Merge the log into the stored current-ratings table and return the table.
+
+    ``table_dir`` is a new table by default. Merging the same log again changes nothing.
+    """
+    table = table_dir or new_run_dir(spark, "current_ratings")
+    merge_log(T.movie_ratings(spark, tables_dir), table)
+    return read_current(spark, table)
 
 
 def ratings_from_csv(spark: SparkSession, ratings_path: str, films_path: str) -> DataFrame:

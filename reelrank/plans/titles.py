@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,31 +19,18 @@ def rated(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TI.prepare_title_ratings(T.watch_lists(spark, tables_dir), T.films(spark, tables_dir))
 
 
-def write_title_ratings(rows: DataFrame, out_dir: str, overwrite: bool = False) -> tuple[str, str]:
-    """Write the with-title CSV and the id-only CSV; return both folders."""
-    with_title = D.write_csv(rows.select("movie_id", "title", "list_id", "rating"),
-                             f"{out_dir}/with_title", overwrite)
-    ids_only = D.write_csv(rows.select("movie_id", "list_id", "rating"),
-                           f"{out_dir}/ids_only", overwrite)
-    return with_title, ids_only
-
-
-def _new_version(folder: str) -> str:
-    """A new subfolder for one run's output; the greatest name is the current one.
-
-    A rerun so takes the place of earlier output without deleting what a reader
-    may still have open.
-    """
-    return f"{folder.rstrip('/')}/version={time.time_ns()}"
-
-
 def prepare_title_ratings(spark: SparkSession, tables_dir: str,
                           out_dir: str | None = None) -> DataFrame:
-    """Match every list to the catalog, write both CSV files, and return the
-    rows read back from the with-title file."""
-    out = _new_version(out_dir) if out_dir else new_run_dir(spark, "prepare_title_ratings")
-    with_title, _ = write_title_ratings(rated(spark, tables_dir), out)
-    return D.read_csv(spark, with_title, RATED_DDL)
+    """Match every list to the catalog, write the rows as CSV with titles (folder
+    ``with_title``) and without (``ids_only``), and return what the first then holds.
+
+    A rerun replaces earlier output; ``read_newest_csv`` reads either folder.
+    """
+    out = out_dir or new_run_dir(spark, "prepare_title_ratings")
+    rows = rated(spark, tables_dir)
+    D.replace_csv(rows.select("movie_id", "title", "list_id", "rating"), f"{out}/with_title")
+    D.replace_csv(rows.select("movie_id", "list_id", "rating"), f"{out}/ids_only")
+    return D.read_newest_csv(spark, f"{out}/with_title", RATED_DDL)
 
 
 def filter_watched(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,10 +80,11 @@ def preview_rows(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
 
 def catalog_csv_roundtrip(spark: SparkSession, tables_dir: str,
                           out_dir: str | None = None) -> DataFrame:
-    """Write the catalog as header CSV and read it back with its schema."""
-    out = _new_version(out_dir) if out_dir else new_run_dir(spark, "catalog_csv")
-    D.write_csv(T.films(spark, tables_dir), out)
-    return D.read_csv(spark, out, "movie_id BIGINT, title STRING, genres STRING")
+    """Write the catalog as header CSV, replacing what an earlier run wrote, and read it
+    back with its schema."""
+    out = out_dir or new_run_dir(spark, "catalog_csv")
+    D.replace_csv(T.films(spark, tables_dir), out)
+    return D.read_newest_csv(spark, out, "movie_id BIGINT, title STRING, genres STRING")
 
 
 def metadata_requests(spark: SparkSession, tables_dir: str) -> DataFrame:

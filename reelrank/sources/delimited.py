@@ -13,6 +13,9 @@ task, so writing scales with the cluster.
 
 from __future__ import annotations
 
+import re
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -47,6 +50,21 @@ def write_tsv(df: DataFrame, path: str, overwrite: bool = False) -> str:
     return write_delimited(df, path, "\t", overwrite)
 
 
+def replace_csv(df: DataFrame, folder: str) -> None:
+    """Write ``df`` as the newest version of the CSV data in ``folder``.
+
+    It takes the place of what earlier runs wrote there for :func:`read_newest_csv`,
+    without deleting files that a reader may still have open.
+    """
+    write_csv(df, f"{folder.rstrip('/')}/version={time.time_ns()}")
+
+
+def read_newest_csv(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The version that :func:`replace_csv` wrote last."""
+    versions = {re.search(r"/version=([0-9]+)/", f"/{file}")[1] for file in spark.read.text(folder).inputFiles()}
+    return read_csv(spark, f"{folder.rstrip('/')}/version={max(versions, key=int)}", schema)
+
+
 def read_texts(spark: SparkSession, path: str, sep: str = ",", encoding: str = "UTF-8",
                line_breaks: bool = True) -> DataFrame:
     """Header files with every column as text, nulls apart from empty strings.

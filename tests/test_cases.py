@@ -286,26 +286,6 @@ def test_link_helpers_compose(spark):
     assert sorted(r.link for r in freq.collect()) == ["x", "y"]
 
 
-def test_merge_current_is_idempotent_and_order_free(spark):
-    cols = "user_id bigint, movie_id bigint, rating double, rated_at string, logged_at string"
-
-    def frame(rows):
-        return spark.createDataFrame(rows, cols) \
-            .withColumn("rated_at", F.to_timestamp("rated_at")) \
-            .withColumn("logged_at", F.to_timestamp("logged_at"))
-
-    current = frame([(1, 1, 3.0, "2020-01-02 00:00:00", "2020-01-02 00:00:00")])
-    updates = frame([(1, 1, 5.0, "2020-01-01 00:00:00", "2020-03-01 00:00:00"),
-                     (1, 2, 4.0, "2020-01-01 00:00:00", "2020-01-01 00:00:00")])
-    once = R.merge_current(current, updates)
-    twice = R.merge_current(once, updates)
-    flipped = R.merge_current(updates, current)
-    rows = sorted((r.movie_id, r.rating) for r in once.collect())
-    assert rows == [(1, 3.0), (2, 4.0)]
-    assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
-    assert sorted(map(tuple, flipped.collect())) == sorted(map(tuple, once.collect()))
-
-
 def test_similar_titles_all_matches_brute_force(spark):
     import random
     rnd = random.Random(11)

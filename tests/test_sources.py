@@ -1,5 +1,6 @@
 """File round trips and gap-free numbering."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -127,13 +128,55 @@ def test_plots_come_from_valid_json_only(spark):
     assert [plots.get(str(i)) for i in range(len(bodies))] == ["a"] * 3 + [None] * 4
 
 
-def test_a_rerun_adds_a_new_version(spark, scratch_dir, odd):
+def test_a_rerun_replaces_earlier_output(spark, scratch_dir, odd):
     from reelrank.plans import titles
-    for job in (titles.prepare_title_ratings, titles.catalog_csv_roundtrip):
-        out = os.path.join(scratch_dir, job.__name__)
-        first = job(spark, odd, out_dir=out).count()
-        assert job(spark, odd, out_dir=out).count() == first
-        assert len(os.listdir(out)) == 2
+    for job, folder, ddl in (
+            (titles.prepare_title_ratings, "job/with_title", titles.RATED_DDL),
+            (titles.prepare_title_ratings, "job/ids_only", titles.RATED_IDS_DDL),
+            (titles.catalog_csv_roundtrip, "catalog", "movie_id BIGINT, title STRING, genres STRING")):
+        folder = os.path.join(scratch_dir, folder)
+        # Made up: a row that an earlier run left behind.
+        D.replace_csv(spark.createDataFrame([(-5,)], "movie_id long"), folder)
+        rows = job(spark, odd, out_dir=folder if job is titles.catalog_csv_roundtrip else os.path.dirname(folder))
+        newest = D.read_newest_csv(spark, folder, ddl)
+        assert newest.count() == rows.count() and newest.where("movie_id = -5").isEmpty()
+
+
+LOG_DDL = "user_id long, movie_id long, rating double, rated_at timestamp, logged_at timestamp"
+
+
+def stored_files(table):
+    return {os.path.join(d, f) for d, _, files in os.walk(table) for f in files}
+
+
+def test_merges_into_the_rating_table(spark, scratch_dir, odd):
+    from reelrank.operators.ratings import current_ratings
+    from reelrank.sources import rating_table as RT
+    from reelrank.sources import tables as T
+    log, table = T.movie_ratings(spark, odd), os.path.join(scratch_dir, "ratings")
+    # Newer rows first: an older rating that comes later must not win.
+    parts = [log.where("day(rated_at) > 15"), log.where("day(rated_at) <= 15"), log.where("rated_at is null")]
+    assert RT.merge_log(parts[0], table) == RT.BUCKETS
+    for part in parts[1:]:
+        RT.merge_log(part, table)
+    rows = sorted(map(tuple, RT.read_current(spark, table).collect()))
+    assert rows == sorted(map(tuple, current_ratings(log).collect()))
+
+    before = stored_files(table)
+    assert RT.merge_log(log, table) == 0 and stored_files(table) == before
+    now = dt.datetime(2030, 1, 1)
+    one = spark.createDataFrame([(rows[0][0], rows[0][1], 0.5, now, now)], LOG_DDL)
+    assert RT.merge_log(one, table) == 1 and before < stored_files(table)
+    after = sorted(map(tuple, RT.read_current(spark, table).collect()))
+    assert after[1:] == rows[1:] and after[0] == (*rows[0][:2], 0.5, now, rows[0][4] + 1)
+
+
+def test_merge_of_an_empty_log(spark, scratch_dir):
+    from reelrank.sources import rating_table as RT
+    empty, table = spark.createDataFrame([], LOG_DDL), os.path.join(scratch_dir, "none")
+    for _ in range(2):
+        assert RT.merge_log(empty, table) == 0
+        assert RT.read_current(spark, table).count() == 0
 
 
 def test_jobs_read_csv_inputs(spark, scratch_dir, odd):
