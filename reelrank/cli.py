@@ -69,6 +69,7 @@ JOBS = {
     "distinct_pairs": links.distinct_pairs,
     "link_graph_stats": links.link_graph_stats,
     "build_link_pairs": links.build_link_pairs,
+    "train_link_embeddings": links.train_link_embeddings,
     # collaborative filtering
     "train_als": models.train_als,
     "predict_ratings": models.predict_ratings,
@@ -84,6 +85,8 @@ JOBS = {
     "recommend_unseen_for_user": models.recommend_unseen_for_user,
     "recommend_unseen_all_users": models.recommend_unseen_all_users,
     "recommend_top_item_per_user": models.recommend_top_item_per_user,
+    "recommend_for_new_users": models.recommend_for_new_users,
+    "films_alike_by_model": models.films_alike_by_model,
 }
 
 

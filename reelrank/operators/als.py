@@ -14,8 +14,11 @@ from __future__ import annotations
 
 import itertools
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -174,6 +177,36 @@ def score_for_user(fitted: Fitted, user_id: int, items: DataFrame) -> DataFrame:
                  .drop("features"))
 
 
+def solve_users(ratings: DataFrame, items: DataFrame, reg: float = 0.1) -> DataFrame:
+    """Vectors of users that a fitted model doesn't know: user_id, features.
+
+    ``items`` (movie_id, features) stay as they are, so this is the last half-step of
+    ALS for these users alone: (VᵀV + reg * n * I) u = Vᵀr over the n rated items that
+    have a vector. The sums behind it are combined in each task before the shuffle, and
+    a user costs one small system whatever the number of ratings.
+    """
+    first = items.select(F.size("features")).first()
+    rank = first[0] if first else 1
+    v = [F.get("features", i).cast("double") for i in range(rank)]
+    places = [(i, j) for i in range(rank) for j in range(i, rank)]
+    sums = (ratings.join(items, ITEM).groupBy(USER)
+            .agg(F.count("*").alias("n"), F.array(*(F.sum(v[i] * v[j]) for i, j in places)).alias("vv"),
+                 F.array(*(F.sum(x * F.col(RATING)) for x in v)).alias("vr")))
+
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n, vv, vr = (batch.column(c) for c in ("n", "vv", "vr"))
+            left = np.zeros((len(n), rank, rank))
+            for (i, j), x in zip(places, vv.flatten().to_numpy().reshape(-1, len(places)).T):
+                left[:, i, j] = left[:, j, i] = x
+            left += reg * n.to_numpy()[:, None, None] * np.eye(rank)
+            found = np.linalg.solve(left, vr.flatten().to_numpy().reshape(-1, rank, 1))[:, :, 0]
+            yield pa.RecordBatch.from_pydict({
+                USER: batch.column(USER), "features": pa.array(list(found.astype(np.float32)),
+                                                               pa.list_(pa.float32()))})
+    return sums.mapInArrow(solve, f"{USER} long, features array<float>")
+
+
 def join_predictions(ratings: DataFrame, predictions: DataFrame) -> DataFrame:
     """True ratings next to predictions of the same (user_id, movie_id);
     pairs without a prediction drop out, as they cannot be scored."""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ..operators import als as A
 from ..operators import ratings as R
 from ..operators import titles as TI
+from ..operators.vectors import nearest, top_matches
 from ..operators.indexing import global_index, rank_within
 from ..session import new_run_dir, written
 from ..sources import tables as T
@@ -282,6 +283,46 @@ def rank_unwatched_titles(spark: SparkSession, tables_dir: str, rank: int = 8) -
         "list_id", "title", "movie_id", "prediction", "rank")
 
 
+def recommend_for_new_users(spark: SparkSession, tables_dir: str, n: int = 10,
+                            model_dir: str | None = None) -> DataFrame:
+    """Recommend films to every watch list's owner without refitting the model.
+
+    The model is the one saved at ``model_dir``, or by default one fitted on current
+    ratings alone. Its film vectors stay fixed, and each owner's vector is solved from
+    the list's own ratings. Returns kind ('movie' or 'owner'), id, features and
+    recommended: the ``n`` best catalog films that the list doesn't match.
+    """
+    fitted = (A.load_model(spark, model_dir) if model_dir
+              else A.fit_als(_current(spark, tables_dir).checkpoint(eager=True), rank=8))
+    movies = written(A.factor_table(fitted).where("kind = 'movie'"), "film_vectors")
+    lists = written(rated(spark, tables_dir), "list_ratings")
+    own = lists.where(F.col("rating").isNotNull()).select(
+        F.col("list_id").alias("user_id"), "movie_id", (F.col("rating") * PERSONAL_SCALE).alias("rating"))
+    owners = written(A.solve_users(own, movies.select(F.col("id").alias("movie_id"), "features"))
+                     .withColumnRenamed("user_id", "id"), "owner_vectors")
+    seen = lists.groupBy(F.col("list_id").alias("id")).agg(F.collect_set("movie_id").alias("seen"))
+    catalog = T.films(spark, tables_dir).select(F.col("movie_id").alias("id"))
+    top = top_matches(owners.join(seen, "id"), movies.join(catalog, "id", "left_semi"), n)
+    best = written(top.groupBy("id").agg(F.transform(
+        F.array_sort(F.collect_list(F.struct("rank", "other_id"))), lambda x: x["other_id"])
+        .alias("recommended")), "owner_films")
+    none = F.lit(None).cast("array<bigint>")
+    return movies.withColumn("recommended", none).unionByName(
+        owners.join(best, "id", "left").select(
+            F.lit("owner").alias("kind"), "id", "features",
+            F.coalesce("recommended", F.array().cast("array<bigint>")).alias("recommended")))
+
+
+def films_alike_by_model(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """For every rated film, the ``n`` films whose model vectors point most nearly the
+    same way: films that appeal to the same taste, also when no user rated both."""
+    films = written(A.factor_table(A.fit_als(_current(spark, tables_dir).checkpoint(eager=True)))
+                    .where("kind = 'movie'"), "film_vectors")
+    return written(nearest(films, n).select(
+        F.col("id").alias("movie_id"), "rank", F.col("other_id").alias("similar_movie_id"),
+        F.col("score").alias("cosine")), "films_alike")
+
+
 def score_pairs(fitted: A.Fitted, pairs: DataFrame) -> DataFrame:
     """Score caller-given pairs; NaN where the user or movie is unknown."""
     return A.predict(fitted, pairs, "nan")

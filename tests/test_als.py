@@ -267,3 +267,41 @@ def test_unwatched_titles_are_ranked_by_expected_rating(spark, odd):
         keys = [(math.isnan(r.prediction), 0 if math.isnan(r.prediction) else -r.prediction, r.movie_id)
                 for r in ranked]
         assert keys == sorted(keys)
+
+
+def test_new_users_are_solved_without_a_refit(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    rows = M.recommend_for_new_users(spark, folder).collect()
+    films = {r.id: np.array(r.features, dtype=float) for r in rows if r.kind == "movie"}
+    owners = {r.id: r for r in rows if r.kind == "owner"}
+    lists = {}
+    for r in M.rated(spark, folder).collect():
+        lists.setdefault(r.list_id, []).append((r.movie_id, r.rating))
+    assert owners.keys() == {i for i, own in lists.items() if any(r and m in films for m, r in own)}
+    catalog = {r.movie_id for r in T.films(spark, folder).collect()}
+    for i, owner in owners.items():
+        own = [(films[m], r / 2) for m, r in lists[i] if r and m in films]
+        v, r, u = np.array([x for x, _ in own]), np.array([x for _, x in own]), np.array(owner.features, dtype=float)
+        off = (v.T @ v + 0.1 * len(r) * np.eye(8)) @ u - v.T @ r
+        assert np.abs(off).max() <= 1e-4 * (np.linalg.norm(v.T @ r) + 1)
+        left = sorted(((-float(films[m] @ u), m) for m in (films.keys() & catalog) - {m for m, _ in lists[i]}))
+        assert owner.recommended == [m for _, m in left[:10]]
+
+
+def test_users_solved_over_fixed_films_beat_the_mean(spark, small):
+    _, cur = small
+    fitted = A.fit_als(cur, rank=8)
+    _, items = _factors(fitted)
+    films = A.factor_table(fitted).where("kind = 'movie'").select(F.col("id").alias("movie_id"), "features")
+    users = {r.user_id: np.array(r.features) for r in A.solve_users(cur, films).collect()}
+    rows = cur.collect()
+    error = np.mean([(users[r.user_id] @ items[r.movie_id] - r.rating) ** 2 for r in rows])
+    assert error < np.var([r.rating for r in rows])
+    assert A.solve_users(cur, films.limit(0)).count() == 0
+
+
+def test_films_alike_by_model(spark, small):
+    folder, cur = small
+    rows = M.films_alike_by_model(spark, folder).collect()
+    assert {r.movie_id for r in rows} == {r.movie_id for r in cur.collect()}
+    assert all(r.movie_id != r.similar_movie_id and -1.001 <= r.cosine <= 1.001 for r in rows)
