@@ -70,6 +70,7 @@ JOBS = {
     "link_graph_stats": links.link_graph_stats,
     "build_link_pairs": links.build_link_pairs,
     "train_link_embeddings": links.train_link_embeddings,
+    "recommend_by_links": links.recommend_by_links,
     # collaborative filtering
     "train_als": models.train_als,
     "predict_ratings": models.predict_ratings,
