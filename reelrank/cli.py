@@ -12,7 +12,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from .plans import content, links, models, ratings, titles
+from .plans import content, films, links, models, ratings, titles
 
 JOBS = {
     # rating log
@@ -57,6 +57,9 @@ JOBS = {
     "tag_similar_titles": content.tag_similar_titles,
     "recommend_by_plot": content.recommend_by_plot,
     "co_rated_films": content.co_rated_films,
+    # the whole catalog
+    "film_profiles": films.film_profiles,
+    "predict_unrated_films": films.predict_unrated_films,
     # link graph
     "parse_link_dump": links.parse_link_dump,
     "explode_links": links.explode_links,
