@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir, written
-from .tokenization import CachedPieces, in_slices, tokenizer
+from .tokenization import CachedPieces, in_slices, split_words, tokenizer
 
 PAIRS_AT_ONCE = 2_000_000  # id pairs sent to every task at a time, about 40 MB
 CHARS_AT_ONCE = 1_000_000
@@ -61,8 +61,9 @@ class TokenPair:
 
     def encode(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray] | None]:
         """Ids of each text by both tokenizers, or None where they don't give its bytes."""
-        a_ids, a_bounds = self.a.encode(texts, after_space=True)
-        b_ids, b_bounds = self.b.encode(texts, after_space=True)
+        split = split_words(texts, after_space=True)
+        a_ids, a_bounds = self.a.encode(texts, True, split)
+        b_ids, b_bounds = self.b.encode(texts, True, split)
         for i, text in enumerate(texts):
             a = a_ids[a_bounds[i]:a_bounds[i + 1]].astype(np.int64)
             b = b_ids[b_bounds[i]:b_bounds[i + 1]].astype(np.int64)
@@ -71,8 +72,8 @@ class TokenPair:
                     and raw == b"".join(map(self.b_bytes.__getitem__, b.tolist())))
             yield (a, b) if same else None
 
-    def write_groups(self, a: np.ndarray, b: np.ndarray, a_cuts: np.ndarray, b_cuts: np.ndarray) -> str:
-        """``a1,a2|b1;a3|b2,b3``: the ids of each group; cuts are its last tokens' places."""
+    def group_codes(self, a: np.ndarray, b: np.ndarray, a_cuts: np.ndarray, b_cuts: np.ndarray) -> np.ndarray:
+        """Places in ``written`` of all ids, group by group; cuts are the groups' last tokens."""
         n_a, n_b = len(self.a_bytes), len(self.b_bytes)
         a_codes, b_codes = a.copy(), b + 2 * n_a
         a_codes[a_cuts] += n_a
@@ -83,7 +84,7 @@ class TokenPair:
         of_a = np.repeat(np.arange(len(sizes)) % 2 == 0, sizes)
         codes = np.empty(len(of_a), dtype=np.int64)
         codes[of_a], codes[~of_a] = a_codes, b_codes
-        return "".join(map(self.written.__getitem__, codes.tolist()))[:-1]
+        return codes
 
 
 @lru_cache(maxsize=1)
@@ -91,14 +92,15 @@ def _token_pair(byte_level_file: str, piece_file: str) -> TokenPair:
     return TokenPair(byte_level_file, piece_file)
 
 
-def gallop(wanted: np.ndarray, among: np.ndarray) -> np.ndarray:
+def gallop(wanted: np.ndarray, among: np.ndarray, start: np.ndarray | None = None) -> np.ndarray:
     """How many entries of ``among`` are below each entry of ``wanted``; both ascend.
 
-    Every search starts at the proportional place and doubles its steps away from it,
-    so its cost grows with the logarithm of the distance, not of the list.
+    Every search begins at its guess in ``start``, by default the proportional place, and
+    doubles its steps away from it, so its cost grows with the logarithm of the distance,
+    not of the list.
     """
     n = len(among)
-    low = np.arange(len(wanted)) * n // max(1, len(wanted))
+    low = np.arange(len(wanted)) * n // max(1, len(wanted)) if start is None else start.copy()
     high = low.copy()
     up = np.flatnonzero(among[low] < wanted)
     down = np.flatnonzero(among[low] >= wanted)
@@ -123,12 +125,24 @@ def gallop(wanted: np.ndarray, among: np.ndarray) -> np.ndarray:
     return low
 
 
-def align(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, ...]:
+def align(a_ends: np.ndarray, b_ends: np.ndarray, a_bounds: np.ndarray | None = None,
+          b_bounds: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
     """Places of the common ends in both lists, then the places of all overlapping
-    tokens in both. Both lists end at the same byte."""
+    tokens in both. Both lists end at the same byte.
+
+    Many texts can be aligned as one; bounds then say where each one's tokens begin and
+    end, so that a search starts in the right text.
+    """
     swapped = len(a_ends) > len(b_ends)
     short, long = (b_ends, a_ends) if swapped else (a_ends, b_ends)
-    last = gallop(short, long)  # the longer list's token that holds each end's byte
+    start = None
+    if a_bounds is not None:
+        own, other = (b_bounds, a_bounds) if swapped else (a_bounds, b_bounds)
+        sizes = np.diff(own)
+        shift, slope = other[:-1] - own[:-1] * np.diff(other) / sizes, np.diff(other) / sizes
+        start = np.repeat(shift, sizes) + np.arange(len(short)) * np.repeat(slope, sizes)
+        start = np.clip(start.astype(np.int64), 0, len(long) - 1)
+    last = gallop(short, long, start)  # the longer list's token that holds each end's byte
     common = long[last] == short
     first = np.concatenate([[0], (last + common)[:-1]])
     overlaps = last - first + 1
@@ -141,14 +155,28 @@ def align(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, ...]:
     return cuts, last[cuts], of_short, of_long
 
 
-def _aligned_row(pair: TokenPair, ids: tuple[np.ndarray, np.ndarray] | None) -> tuple:
-    if ids is None:
-        return 0, 0, 0, 0, "", [], []
-    a, b = ids
-    a_cuts, b_cuts, a_linked, b_linked = align(np.cumsum(pair.a_size[a]), np.cumsum(pair.b_size[b]))
-    pairs, times = np.unique((b[b_linked] << 32) + a[a_linked], return_counts=True)
-    return (len(a), len(b), len(a_cuts), len(a_linked), pair.write_groups(a, b, a_cuts, b_cuts),
-            pairs, times)
+def _aligned_rows(pair: TokenPair, texts: list[str | None]) -> Iterator[tuple]:
+    """The columns of ``_ALIGNED`` for each text."""
+    ids = list(pair.encode(texts))
+    some = [found for found in ids if found is not None]
+    if some:
+        a, b = (np.concatenate(side) for side in zip(*some))
+        a_at, b_at = (np.concatenate([[0], np.cumsum([*map(len, side)])]) for side in zip(*some))
+        a_cuts, b_cuts, a_linked, b_linked = align(
+            np.cumsum(pair.a_size[a]), np.cumsum(pair.b_size[b]), a_at, b_at)
+        codes = pair.group_codes(a, b, a_cuts, b_cuts)
+        linked = (b[b_linked] << 32) + a[a_linked]
+        cut_at, link_at = np.searchsorted(a_cuts, a_at), np.searchsorted(a_linked, a_at)
+    i = 0
+    for found in ids:
+        if found is None:
+            yield 0, 0, 0, 0, "", [], []
+            continue
+        groups = codes[a_at[i] + b_at[i]:a_at[i + 1] + b_at[i + 1]].tolist()
+        pairs, times = np.unique(linked[link_at[i]:link_at[i + 1]], return_counts=True)
+        yield (len(found[0]), len(found[1]), cut_at[i + 1] - cut_at[i], link_at[i + 1] - link_at[i],
+               "".join(map(pair.written.__getitem__, groups))[:-1], pairs, times)
+        i += 1
 
 
 def align_texts(docs: DataFrame, byte_level_file: str, piece_file: str) -> DataFrame:
@@ -170,7 +198,7 @@ def align_texts(docs: DataFrame, byte_level_file: str, piece_file: str) -> DataF
         for batch in batches:
             texts = batch.column("text").to_pylist()
             for start, end in in_slices(texts, CHARS_AT_ONCE):
-                rows = [_aligned_row(pair, ids) for ids in pair.encode(texts[start:end])]
+                rows = _aligned_rows(pair, texts[start:end])
                 columns = [pa.array(c, f.type) for c, f in zip(zip(*rows), fields)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(start, end - start), *columns],

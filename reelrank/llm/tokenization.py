@@ -22,6 +22,16 @@ WORDS_AT_ONCE = 64  # new words encoded as one text, a mark after each
 MARK = " \u0001"
 
 
+def split_words(texts: list[str | None], after_space: bool) -> tuple[np.ndarray, list[str], np.ndarray]:
+    """Cut texts at spaces: where each text's words end, the distinct words, and which of
+    them stands at each place. A line break marks a text's first word that has no space
+    before it."""
+    first = "" if after_space else "\n"
+    split = pc.split_pattern(pa.array([first + t if t else None for t in texts], pa.large_string()), " ")
+    coded = split.values.dictionary_encode()
+    return np.asarray(split.offsets).astype(np.int64), coded.dictionary.to_pylist(), coded.indices.to_numpy()
+
+
 class CachedTokenizer:
     """Token ids of whole texts, equal to the tokenizer's own ``encode``.
 
@@ -102,24 +112,21 @@ class CachedTokenizer:
         self.white_start = np.concatenate([self.white_start, np.array(white_start, dtype=bool)])
         self.ragged = np.concatenate([self.ragged, np.array(ragged, dtype=bool)])
 
-    def encode(self, texts: list[str | None],
-               after_space: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: list[str | None], after_space: bool = False,
+               split: tuple | None = None) -> tuple[np.ndarray, np.ndarray]:
         """All ids as unsigned 32-bit integers, and where each text's ids start.
 
         The second array has one entry more than there are texts. Null and
         empty texts have no ids. With ``after_space`` each other text is encoded
-        with a space before it.
+        with a space before it. ``split`` is what :func:`split_words` gives for the texts,
+        if it is known.
         """
         if len(self.codes) > MAX_CACHED_WORDS:
             self._reset()
-        first = "" if after_space else "\n"
-        marked = pa.array([first + t if t else None for t in texts], pa.large_string())
-        split = pc.split_pattern(marked, " ")
-        ends = np.asarray(split.offsets).astype(np.int64)
+        ends, words, places = split or split_words(texts, after_space)
         if ends[-1] == ends[0]:
             return np.zeros(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
-        coded = split.values.dictionary_encode()
-        codes = self._lookup(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
+        codes = self._lookup(words)[places]
         some = np.flatnonzero(np.diff(ends))  # texts that aren't null or empty
         inner = self.white_start[codes]
         if not after_space:
@@ -157,10 +164,10 @@ class CachedPieces(CachedTokenizer):
     def _encoded(self, texts: list[str]) -> list[list[int]]:
         return self.model.encode([t[1:] for t in texts], num_threads=1)
 
-    def encode(self, texts: list[str | None],
-               after_space: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: list[str | None], after_space: bool = True,
+               split: tuple | None = None) -> tuple[np.ndarray, np.ndarray]:
         if self.by_word:
-            return super().encode(texts, after_space)
+            return super().encode(texts, after_space, split)
         ids, sizes = self._batch([" " + t if t else "" for t in texts])
         return ids, np.concatenate([[0], np.cumsum(sizes)])
 
