@@ -28,6 +28,7 @@ from .indexing import global_index
 
 INT_MAX = 2**31 - 1
 USER, ITEM, RATING = "user_id", "movie_id", "rating"
+BLOCK_RATINGS = 5_000_000  # about 100 MB of ids and ratings
 
 
 @dataclass
@@ -44,11 +45,12 @@ class Fitted:
         return self.model.userFactors.sparkSession
 
 
-def _needs_remap(ratings: DataFrame) -> tuple[bool, bool]:
-    r = ratings.agg(F.min(USER), F.max(USER), F.min(ITEM), F.max(ITEM)).first()
+def _extent(ratings: DataFrame) -> tuple[bool, bool, int]:
+    """Whether user and item ids need remapping, and the number of ratings."""
+    r = ratings.agg(F.min(USER), F.max(USER), F.min(ITEM), F.max(ITEM), F.count("*")).first()
     def out(lo, hi):
         return lo is not None and (lo < 0 or hi > INT_MAX)
-    return out(r[0], r[1]), out(r[2], r[3])
+    return out(r[0], r[1]), out(r[2], r[3]), r[4]
 
 
 def _dense_map(ratings: DataFrame, col: str) -> DataFrame:
@@ -72,10 +74,10 @@ def _from_dense(df: DataFrame, col: str, mapping: DataFrame | None) -> DataFrame
     return df.join(m, col).withColumn(col, F.col("_id")).drop("_id")
 
 
-def num_blocks(spark: SparkSession) -> int:
-    """ALS user/item blocks: at least Spark's default of 10, more on a
-    bigger cluster so each block's normal equations stay small."""
-    return max(10, spark.sparkContext.defaultParallelism)
+def num_blocks(n_ratings: int, cores: int) -> int:
+    """ALS user and item blocks: one for each core, and more once a block would hold
+    over ``BLOCK_RATINGS`` ratings, so that a task's memory doesn't grow with the data."""
+    return max(10, cores, -(-n_ratings // BLOCK_RATINGS))
 
 
 def fit_als(ratings: DataFrame, rank: int = 10, max_iter: int = 10,
@@ -93,11 +95,11 @@ def fit_als(ratings: DataFrame, rank: int = 10, max_iter: int = 10,
     spark = ratings.sparkSession
     checkpoint_dir(spark)
     data = ratings.select(USER, ITEM, RATING)
-    remap_users, remap_items = _needs_remap(data)
+    remap_users, remap_items, n_ratings = _extent(data)
     user_map = _dense_map(data, USER) if remap_users else None
     item_map = _dense_map(data, ITEM) if remap_items else None
     data = _to_dense(_to_dense(data, USER, user_map), ITEM, item_map)
-    nb = blocks or num_blocks(spark)
+    nb = blocks or num_blocks(n_ratings, spark.sparkContext.defaultParallelism)
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg, seed=seed,
               userCol=USER, itemCol=ITEM, ratingCol=RATING,
               implicitPrefs=confidence is not None, alpha=confidence or 1.0, nonnegative=False,

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import (WORD, json_document, json_string_member,
                               stop_word_array, terms, tokens, words)
-from ..session import checkpoint_dir
+from ..session import checkpoint_dir, written
 
 K = 10
 # Posting lists longer than this are split into a grid of sub-joins.
@@ -108,11 +108,14 @@ def weighted_postings(counts: DataFrame, key: str = "title") -> DataFrame:
 
     Both sides of the self-join and the per-vector and per-term totals read
     these postings, so they are checkpointed once: the text parsing upstream
-    runs a single time and the lineage of the join starts here.
+    runs a single time and the lineage of the join starts here. The counts are
+    written first and the totals read back, so that a term or vector with a large
+    share of all counts is split over tasks when it meets its total.
     """
     checkpoint_dir(counts.sparkSession)
-    norms = counts.groupBy(key).agg(F.sum(F.col("n") * F.col("n")).alias("ss"))
-    dfs = counts.groupBy("term").agg(F.count("*").alias("df"))
+    counts = written(counts.select(key, "term", "n"), "term_counts")
+    norms = written(counts.groupBy(key).agg(F.sum(F.col("n") * F.col("n")).alias("ss")), "norms")
+    dfs = written(counts.groupBy("term").agg(F.count("*").alias("df")), "document_frequencies")
     return (counts.join(norms, key).join(dfs, "term")
                   .select(key, "term", "n", "ss",
                           (F.col("n") / F.sqrt(F.col("ss"))).alias("w"), "df")
@@ -302,23 +305,25 @@ def similar_titles(counts: DataFrame, docs: DataFrame, q: str | None = None,
                    k: int = K, key: str = "title") -> DataFrame:
     """The k documents most similar to ``q``.
 
-    Only q's own terms are joined against the postings, so the cost is that
-    of q's posting lists, not of all pairs. ``q`` defaults to the smallest key
-    whose vector is not empty.
+    Only q's own terms are joined against the counts, and only documents that
+    share one get a norm, so the cost is that of q's terms, not of all documents.
+    ``q`` defaults to the smallest key whose vector is not empty.
     """
+    counts = written(counts.select(key, "term", "n"), "term_counts")
     if q is None:
         first = counts.select(F.min(key)).first()[0]
         if first is None:
             return _empty_similar(docs.sparkSession)
         q = first
-    post = weighted_postings(counts, key)
-    mine = post.where(F.col(key) == F.lit(q)).select(
-        "term", F.col("n").alias("nq"), F.col("ss").alias("ssq"))
-    scored = (post.where(F.col(key) != F.lit(q)).join(mine, "term")
-                  .groupBy(key).agg(F.sum(F.col("n") * F.col("nq")).alias("dot"),
-                                    F.max("ss").alias("ss"), F.max("ssq").alias("ssq"))
-                  .select(F.col(key).alias("t"),
-                          _cosine(F.col("dot"), F.col("ss"), F.col("ssq")).alias("score")))
+    mine = counts.where(F.col(key) == F.lit(q)).select("term", F.col("n").alias("nq"))
+    own_ss = mine.agg(F.sum(F.col("nq") * F.col("nq"))).first()[0]
+    dots = written(counts.where(F.col(key) != F.lit(q)).join(mine, "term")
+                   .groupBy(key).agg(F.sum(F.col("n") * F.col("nq")).alias("dot")), "shared_terms")
+    norms = (counts.join(dots.select(key), key, "left_semi")
+             .groupBy(key).agg(F.sum(F.col("n") * F.col("n")).alias("ss")))
+    scored = dots.join(norms, key).select(
+        F.col(key).alias("t"),
+        _cosine(F.col("dot"), F.col("ss"), F.lit(own_ss)).alias("score"))
     positive = scored.where(_rank_key(F.col("score")) > 0)
     order = [_rank_key(F.col("score")).desc(), F.col("t").asc()]
     top_pos = positive.orderBy(*order).limit(k)

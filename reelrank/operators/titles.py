@@ -78,13 +78,15 @@ def duplicate_title_matches(joined: DataFrame) -> DataFrame:
 
 def unmatched_watched_titles(lists: DataFrame, films: DataFrame) -> DataFrame:
     """Watched entries whose title is null or equals no match title, counted
-    per (list_id, title)."""
-    catalog = (strip_year(films).where(F.col("match_title").isNotNull())
-               .select(F.col("match_title").alias("title")).distinct())
-    watched = filter_watched(lists)
-    unmatched = watched.join(catalog, "title", "left_anti")
-    return (unmatched.groupBy("list_id", "title")
-                     .agg(F.count("*").alias("n_entries")))
+    per (list_id, title).
+
+    Entries are counted before they meet the catalog, and no step after that needs
+    them by title, so a title that very many lists hold is split over tasks.
+    """
+    catalog = strip_year(films).where(F.col("match_title").isNotNull())
+    watched = filter_watched(lists).groupBy("list_id", "title").agg(F.count("*").alias("n_entries"))
+    return (watched.join(catalog.select(F.col("match_title").alias("title")), "title", "left_anti")
+            .select("list_id", "title", "n_entries"))
 
 
 def _one_edit_keys(text: Column) -> Column:

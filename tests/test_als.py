@@ -51,6 +51,12 @@ def test_user_vectors_solve_normal_equations(spark, small):
     assert err["n"] == len(rows) and err["rmse"] < base
 
 
+def test_blocks_grow_with_the_ratings():
+    assert A.num_blocks(0, cores=4) == 10
+    assert A.num_blocks(1_000_000, cores=64) == 64
+    assert A.num_blocks(10 ** 9, cores=64) == 200
+
+
 def test_top_unseen_matches_brute_force(spark, small):
     _, cur = small
     fitted = A.fit_als(cur, rank=4)

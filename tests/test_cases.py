@@ -211,24 +211,59 @@ def test_link_graph_example(spark):
     assert counts == {"x": (3, 2), "y": (4, 4), "z": (1, 1)}
 
 
-def test_a_hot_link_is_split_over_tasks(spark):
-    lines = spark.range(0, 20000, 1, 8).selectExpr(
-        "id AS line_no", """concat('["T', id, '",{},["hot","l', id % 5000, '"]]') AS line""")
+@pytest.fixture()
+def small_partitions(spark):
+    """Shuffle partitions count as skewed from 16 KB, and no table is broadcast."""
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
                 "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false",
                 "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
                 "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
                 "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
     before = {k: spark.conf.get(k, None) for k in settings}
-    try:
-        for k, v in settings.items():
-            spark.conf.set(k, v)
-        kept = LP.graph(lines).kept
-        assert len(kept.collect()) == 40000
-        assert "skew=true" in kept._jdf.queryExecution().executedPlan().toString()
-    finally:
-        for k, v in before.items():
-            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def _final_plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_hot_link_is_split_over_tasks(spark, small_partitions):
+    lines = spark.range(0, 20000, 1, 8).selectExpr(
+        "id AS line_no", """concat('["T', id, '",{},["hot","l', id % 5000, '"]]') AS line""")
+    kept = LP.graph(lines).kept
+    assert len(kept.collect()) == 40000
+    assert "skew=true" in _final_plan(kept)
+
+
+def test_a_hot_title_is_split_over_tasks(spark, small_partitions):
+    lists = spark.range(0, 40000, 1, 8).selectExpr(
+        "id AS list_id", "if(id % 2 = 0, 'Hot', concat('T', id)) AS title", "3 AS my_rating")
+    films = spark.createDataFrame([(1, "T1 (1990)", None), (2, None, None)], FILMS_DDL)
+    unmatched = TI.unmatched_watched_titles(lists, films)
+    assert len(unmatched.collect()) == 39999
+    assert "skew=true" in _final_plan(unmatched)
+
+
+def test_a_hot_term_is_split_over_tasks(spark, small_partitions, monkeypatch):
+    """Half of all counts are of one term; the plan is taken before its checkpoint."""
+    plans = []
+    checkpoint = type(spark.range(1)).checkpoint
+
+    def seen(df, eager=True):
+        df.collect()
+        plans.append(_final_plan(df))
+        return checkpoint(df, eager)
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", seen)
+    counts = spark.range(0, 40000, 1, 8).selectExpr(
+        "concat('D', id div 2) AS title", "if(id % 2 = 0, 'hot', concat('t', id % 9999)) AS term", "id % 7 + 1 AS n")
+    post = C.weighted_postings(counts)
+    assert post.where("term = 'hot' AND df = 20000").count() == 20000
+    assert "skew=true" in plans[-1]
 
 
 def test_link_parse_shapes(spark):
