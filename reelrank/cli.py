@@ -23,6 +23,7 @@ JOBS = {
     "movie_rating_stats": ratings.movie_rating_stats,
     "approx_distinct_raters": ratings.approx_distinct_raters,
     "approx_median_rating": ratings.approx_median_rating,
+    "recent_raters": ratings.recent_raters,
     "user_activity_profile": ratings.user_activity_profile,
     "split_ratings": ratings.split_ratings,
     "profile_columns": ratings.profile_columns,
@@ -80,6 +81,7 @@ JOBS = {
     "holdout_rmse": models.holdout_rmse,
     "sweep_ranks": models.sweep_ranks,
     "tune_als_ranks": models.tune_als_ranks,
+    "rank_error_intervals": models.rank_error_intervals,
     "train_full_model": models.train_full_model,
     "evaluate_top_n": models.evaluate_top_n,
     "rank_unwatched_titles": models.rank_unwatched_titles,

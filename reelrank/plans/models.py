@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from ..operators import ratings as R
 from ..operators import titles as TI
 from ..operators.vectors import nearest, top_matches
 from ..operators.indexing import global_index, rank_within
+from ..operators.resampling import rmse_intervals
 from ..session import new_run_dir, written
 from ..sources import tables as T
 from ..operators.titles import attach_titles
@@ -115,6 +117,20 @@ def tune_als_ranks(spark: SparkSession, tables_dir: str,
         "n_validation bigint, n_test bigint")
 
 
+def rank_error_intervals(spark: SparkSession, tables_dir: str,
+                         ranks: tuple[int, ...] = RANKS) -> DataFrame:
+    """How far the validation errors of the ranks can be told apart.
+
+    For each rank: n_scored, rmse, its 95% interval (low, high) and best_share, how often
+    the rank would be chosen on other pairs of the same kind. Where no rank's share
+    stands out, the smallest rank does as well as the best and is cheaper.
+    """
+    split = tuning_split(spark, tables_dir)
+    scored = [_validation_scores(split, rank)[1].withColumn("rank", F.lit(rank)) for rank in ranks]
+    return rmse_intervals(written(reduce(DataFrame.unionByName, scored), "validation_scores"),
+                          "rank", ["user_id", "movie_id"])
+
+
 def final_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 7:3 split of current ratings into 'train' and 'test', checkpointed."""
     return R.split_ratings(_current(spark, tables_dir), (7, 3), ("train", "test"),

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import ratings as R
 from ..operators.profile import profile_columns as _profile
@@ -10,6 +13,7 @@ from ..operators.titles import attach_titles
 from ..session import new_run_dir
 from ..sources import delimited as D
 from ..sources import tables as T
+from ..sources.rater_sketches import add_raters, between, count_raters, read_sketches
 from ..sources.rating_table import merge_log, read_current
 
 
@@ -67,6 +71,23 @@ def approx_distinct_raters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.approx_distinct_raters(T.movie_ratings(spark, tables_dir))
 
 
+def recent_raters(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """About how many users rated each film in the log's last 30 days, in its last 365
+    and ever, to tell films on the rise from old favourites.
+
+    The log is added to the stored day sketches in ``table_dir``, a new table by default,
+    and the counts are answered from those alone.
+    """
+    table = table_dir or new_run_dir(spark, "rater_sketches")
+    add_raters(T.movie_ratings(spark, tables_dir), table)
+    sketches = read_sketches(spark, table)
+    last = sketches.agg(F.max("day")).first()[0]
+
+    def days(n: int):
+        return between(last and last - timedelta(days=n - 1), last)
+    return count_raters(sketches, last_30_days=days(30), last_365_days=days(365), ever=F.lit(True))
+
+
 def approx_median_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.median_rating(current(spark, tables_dir).select("movie_id", "rating"))
 
