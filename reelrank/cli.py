@@ -35,6 +35,7 @@ JOBS = {
     "duplicate_title_matches": titles.duplicate_title_matches,
     "unmatched_watched_titles": titles.unmatched_watched_titles,
     "suggest_title_matches": titles.suggest_title_matches,
+    "recover_misremembered_titles": titles.recover_misremembered_titles,
     "title_match_summary": titles.title_match_summary,
     "lookup_title": titles.lookup_title,
     "rating_histogram": titles.rating_histogram,

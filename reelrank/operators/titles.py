@@ -89,7 +89,7 @@ def unmatched_watched_titles(lists: DataFrame, films: DataFrame) -> DataFrame:
             .select("list_id", "title", "n_entries"))
 
 
-def _one_edit_keys(text: Column) -> Column:
+def one_edit_keys(text: Column) -> Column:
     """Hashes of ``text`` and of all texts made by leaving out one character.
 
     Two texts at most one edit apart have a key in common.
@@ -105,7 +105,7 @@ def suggest_title_matches(lists: DataFrame, films: DataFrame) -> DataFrame:
     one edit away (ties: smaller movie_id), with the list's greatest rating.
 
     Each distinct folded text is compared once, and only with texts that share a key
-    of :func:`_one_edit_keys`, so common titles and common words cost nothing extra.
+    of :func:`one_edit_keys`, so common titles and common words cost nothing extra.
     """
     catalog = strip_year(films).where(F.col("match_title").isNotNull())
     unmatched = (filter_watched(lists).where(F.col("title").isNotNull())
@@ -115,8 +115,8 @@ def suggest_title_matches(lists: DataFrame, films: DataFrame) -> DataFrame:
     named = (catalog.groupBy(fold_title(F.col("match_title")).alias("named"))
              .agg(F.min(F.struct("movie_id", "title")).alias("film")))
     near = (unmatched.select("typed").distinct()
-            .withColumn("key", F.explode(_one_edit_keys(F.col("typed"))))
-            .join(named.withColumn("key", F.explode(_one_edit_keys(F.col("named")))), "key")
+            .withColumn("key", F.explode(one_edit_keys(F.col("typed"))))
+            .join(named.withColumn("key", F.explode(one_edit_keys(F.col("named")))), "key")
             .withColumn("distance", F.levenshtein("typed", "named"))
             .where(F.col("distance") <= 1)
             .groupBy("typed").agg(F.min(F.struct("distance", "film")).alias("best")))

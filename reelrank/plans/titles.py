@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import titles as TI
+from ..operators.linkage import recover_titles
 from ..session import new_run_dir
 from ..sources import delimited as D
 from ..sources import tables as T
@@ -61,6 +62,12 @@ def suggest_title_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TI.suggest_title_matches(T.watch_lists(spark, tables_dir), T.films(spark, tables_dir))
 
 
+def recover_misremembered_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Films that unmatched watched titles mean although words are misspelt, missing,
+    added or in another order, each with the probability that it is the right one."""
+    return recover_titles(T.watch_lists(spark, tables_dir), T.films(spark, tables_dir))
+
+
 def title_match_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TI.title_match_summary(T.watch_lists(spark, tables_dir), T.films(spark, tables_dir))
 
