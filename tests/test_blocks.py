@@ -24,3 +24,28 @@ def joins_terms(df) -> bool:
 
 def test_cosine_pairs_make_no_row_per_shared_term(counts):
     assert not joins_terms(C.cosine_pairs(counts))
+
+
+@pytest.fixture(scope="module")
+def model(spark):
+    rng = np.random.default_rng(4)
+    rows = [(u, m, float(rng.integers(1, 11)) / 2) for u in range(1, 31) for m in range(1, 81)
+            if u == 1 and m > 5 or rng.random() < 0.2]
+    rated = spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
+    return A.fit_als(rated, rank=3, max_iter=2), rated
+
+
+@pytest.fixture()
+def one_pass(spark, monkeypatch):
+    """Fails where lists are stored to go on from, as a search in rounds does."""
+    def stored(*_, **__):
+        raise AssertionError("a search in rounds")
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", stored)
+
+
+def test_unseen_films_are_found_in_one_pass(model, one_pass):
+    fitted, rated = model
+    found = A.top_unseen(fitted, rated.select("user_id"), 5, exclude=rated)
+    # User 1 rated nearly all films, so the best of the others are far down the list.
+    assert found.where("user_id = 1").count() == 80 - rated.where("user_id = 1").count()
+    assert found.join(rated, ["user_id", "movie_id"]).count() == 0
