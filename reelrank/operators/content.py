@@ -418,32 +418,28 @@ def co_rated_films(current: DataFrame, k: int = K, chunk: int = SALT_CHUNK) -> D
 
 
 def recommend_by_plot(rated: DataFrame, watched: DataFrame, counts: DataFrame, k: int = K,
-                      chunk: int = SALT_CHUNK) -> DataFrame:
+                      chunk: int = DOCS_HELD) -> DataFrame:
     """For every list, the k titles whose plot terms are most like those of its rated
     titles, weighted by rating; titles ``watched`` (list_id, title) are left out.
 
-    Lists and titles become vectors over the same terms, told apart by ``doc``.
-    Order: score rounded to 6 places descending, then title.
+    Order: score rounded to 6 places descending, then title. Lists are compared with
+    blocks of ``chunk`` titles.
     """
+    from .indexing import global_index
+    counts = written(counts.select("title", "term", "n"), "term_counts")
+    titles = written(global_index(term_vectors(counts, "title"), ["title"], "id"), "title_vectors")
     profiles = (rated.where(F.col("rating").isNotNull()).join(counts, "title")
                 .groupBy("list_id", "term").agg(F.sum(F.col("rating") * F.col("n")).alias("n")))
-    no_list, no_title = F.lit(None).cast("bigint"), F.lit(None).cast("string")
-    vectors = (profiles.select(F.struct(F.lit(True).alias("profile"), "list_id",
-                                        no_title.alias("title")).alias("doc"), "term", "n")
-               .unionByName(counts.select(F.struct(F.lit(False).alias("profile"),
-                                                   no_list.alias("list_id"), "title").alias("doc"),
-                                          "term", "n")))
-    post = weighted_postings(vectors, "doc")
-    left = post.where("doc.profile").select(F.col("doc").alias("a"), "term", "df",
-                                            F.col("n").alias("na"), F.col("ss").alias("ssa"))
-    right = post.where("NOT doc.profile").select(F.col("doc").alias("b"), "term", "df",
-                                                 F.col("n").alias("nb"), F.col("ss").alias("ssb"))
-    scored = (_pair_scores(_grid_join(left, right, chunk)
-                           .withColumn("p", F.col("na") * F.col("nb")))
-              .where(F.col("score") > 0).select("a.list_id", "b.title", "score"))
-    known = watched.select(F.col("list_id").alias("_list"), F.col("title").alias("_title"))
-    best = Window.partitionBy("list_id").orderBy(_rank_key(F.col("score")).desc(), "title")
-    return (scored.join(known, F.col("list_id").eqNullSafe(F.col("_list"))
-                        & (F.col("title") == F.col("_title")), "left_anti")
-            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-            .select("list_id", F.col("rank").cast("int").alias("rank"), "title", "score"))
+    lists = written(global_index(profiles.select("list_id").distinct(), ["list_id"], "id")
+                    .select("id", F.col("list_id").alias("_list")), "lists")
+
+    def by_list(rows: DataFrame) -> DataFrame:
+        return rows.join(lists, F.col("list_id").eqNullSafe(F.col("_list"))).drop("_list")
+
+    seen = (by_list(watched.select("list_id", "title").join(titles.select("title", F.col("id").alias("at")), "title"))
+            .groupBy("id").agg(F.collect_set("at").alias("seen")))
+    asked = written(term_vectors(by_list(profiles), "id").join(seen, "id", "left")
+                    .withColumn("seen", F.coalesce("seen", F.array().cast("array<long>"))), "profiles")
+    best = best_cosines(asked, titles.select("id", "terms", "counts"), k, chunk)
+    return (best.join(lists, "id").join(titles.select(F.col("id").alias("other_id"), "title"), "other_id")
+            .select(F.col("_list").alias("list_id"), F.col("rank").cast("int").alias("rank"), "title", "score"))

@@ -49,3 +49,9 @@ def test_unseen_films_are_found_in_one_pass(model, one_pass):
     # User 1 rated nearly all films, so the best of the others are far down the list.
     assert found.where("user_id = 1").count() == 80 - rated.where("user_id = 1").count()
     assert found.join(rated, ["user_id", "movie_id"]).count() == 0
+
+
+def test_titles_for_lists_make_no_row_per_shared_term(spark, counts):
+    rated = spark.createDataFrame([(1, "T1", 8), (1, "T2", 5), (2, "T3", 10)], "list_id long, title string, rating int")
+    found = C.recommend_by_plot(rated, rated, counts, k=3)
+    assert found.count() == 6 and not joins_terms(found)
