@@ -55,3 +55,11 @@ def test_titles_for_lists_make_no_row_per_shared_term(spark, counts):
     rated = spark.createDataFrame([(1, "T1", 8), (1, "T2", 5), (2, "T3", 10)], "list_id long, title string, rating int")
     found = C.recommend_by_plot(rated, rated, counts, k=3)
     assert found.count() == 6 and not joins_terms(found)
+
+
+def test_unseen_catalog_films_are_found_in_one_pass(model, one_pass):
+    fitted, rated = model
+    catalog = rated.select("movie_id").where("movie_id % 2 = 0")
+    found = A.top_unseen(fitted, rated.select("user_id"), 5, exclude=rated, allowed=catalog)
+    assert found.where("movie_id % 2 = 1").count() == 0
+    assert found.where("user_id <> 1").groupBy("user_id").count().where("count <> 5").count() == 0
