@@ -348,42 +348,10 @@ def _empty_similar(spark) -> DataFrame:
 
 
 def approx_similar_pairs(counts: DataFrame, threshold: float = 0.5,
-                         key: str = "title", chunk: int = SALT_CHUNK) -> DataFrame:
-    """Pairs with cosine >= threshold, by prefix filtering (Bayardo et al.,
-    2007), with exact scores.
-
-    Terms of each vector are ordered rarest first (df, term). A vector's
-    prefix keeps its terms up to the point where the norm of the remaining
-    suffix drops below the threshold; two vectors with cosine >= threshold
-    must share a term in both prefixes. Only prefix postings are self-joined
-    to find candidates, and each candidate is then scored exactly against the
-    full vectors. No qualifying pair is missed and none is returned falsely.
-    Documents are numbered in key order first, so the joins and shuffles
-    carry integer ids, and keys are attached only to the pairs returned.
-    """
-    from .indexing import global_index
-    ids = global_index(counts.select(key).distinct(), [key], "_doc")
-    post = weighted_postings(counts.join(ids, key).select("_doc", "term", "n"), "_doc")
-    doc = "_doc"
-    w_desc = Window.partitionBy(doc).orderBy(F.col("df").desc(), F.col("term").desc()) \
-        .rowsBetween(Window.unboundedPreceding, 0)
-    rest = F.sqrt(F.sum(F.col("w") * F.col("w")).over(w_desc))
-    margin = threshold * (1 - 1e-9)
-    prefix = post.withColumn("rest", rest).where(F.col("rest") >= F.lit(margin)) \
-                 .drop("rest")
-    cand = _salted_self_join(prefix, doc, chunk).select("a", "b").distinct()
-    pa = post.select(F.col(doc).alias("a"), "term", F.col("n").alias("na"),
-                     F.col("ss").alias("ssa"))
-    pb = post.select(F.col(doc).alias("b"), "term", F.col("n").alias("nb"),
-                     F.col("ss").alias("ssb"))
-    scored = _pair_scores(cand.join(pa, "a").join(pb, ["b", "term"])
-                          .select("a", "b", (F.col("na") * F.col("nb")).alias("p"),
-                                  "ssa", "ssb"))
-    akeys = ids.select(F.col("_doc").alias("a"), F.col(key).alias(f"{key}_a"))
-    bkeys = ids.select(F.col("_doc").alias("b"), F.col(key).alias(f"{key}_b"))
-    return (scored.where(F.col("score") >= F.lit(threshold))
-                  .join(akeys, "a").join(bkeys, "b")
-                  .select(f"{key}_a", f"{key}_b", "score"))
+                         key: str = "title", chunk: int = DOCS_HELD) -> DataFrame:
+    """Pairs with cosine >= threshold: none is missed, none is returned falsely, and the
+    scores are exact. Pairs below it never leave the task that scored them."""
+    return pairs_above(counts, key, threshold, chunk)
 
 
 def tag_term_counts(tags: DataFrame, stop_words=None) -> DataFrame:

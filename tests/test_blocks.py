@@ -63,3 +63,7 @@ def test_unseen_catalog_films_are_found_in_one_pass(model, one_pass):
     found = A.top_unseen(fitted, rated.select("user_id"), 5, exclude=rated, allowed=catalog)
     assert found.where("movie_id % 2 = 1").count() == 0
     assert found.where("user_id <> 1").groupBy("user_id").count().where("count <> 5").count() == 0
+
+
+def test_close_pairs_make_no_row_per_shared_term(counts):
+    assert not joins_terms(C.approx_similar_pairs(counts, 0.5))
