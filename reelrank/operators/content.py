@@ -159,58 +159,6 @@ def _salted_self_join(post: DataFrame, key: str, chunk: int) -> DataFrame:
             .select("a", "b", (F.col("na") * F.col("nb")).alias("p"), "ssa", "ssb"))
 
 
-# Rarest terms per document used to find a first lower bound of its k-th score.
-SEED_TERMS = 5
-
-
-def _topk_candidates(post: DataFrame, k: int, key: str, chunk: int) -> DataFrame:
-    """(q, t, score): exact scores of a set of partners of each document q
-    that holds every document that can be among q's k best.
-
-    1. Each document's SEED_TERMS rarest shared terms are joined with the
-       full posting lists; summed over those terms only, w_q * w_t is a lower
-       bound of each partner's score, so the k-th best of these partial sums
-       bounds q's k-th best score from below (0 when fewer than k partners).
-    2. A partner scoring at least that bound must share a term in q's prefix:
-       q's terms rarest first, up to where the norm of the remaining terms
-       drops below the bound (less a margin covering rounding to 6 places).
-       Only prefix postings are joined with the full lists, and the
-       candidates found are scored exactly against the whole vectors.
-    With a vocabulary where rare terms separate documents, the prefixes are
-    short and far fewer pairs are scored than in the all-pairs join.
-    """
-    shared = post.where(F.col("df") > 1)
-    rare_first = Window.partitionBy(key).orderBy("df", "term")
-    rest_down = Window.partitionBy(key).orderBy(F.col("df").desc(), F.col("term").desc()) \
-        .rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (shared.withColumn("pos", F.row_number().over(rare_first))
-                    .withColumn("rest", F.sqrt(F.sum(F.col("w") * F.col("w")).over(rest_down)))
-                    .checkpoint(eager=True))
-    full = shared.select(F.col(key).alias("b"), "term", "df", F.col("w").alias("wb"))
-
-    seed = ranked.where(F.col("pos") <= SEED_TERMS).select(
-        F.col(key).alias("a"), "term", "df", F.col("w").alias("wa"))
-    partial = (_grid_join(seed, full, chunk).where(F.col("a") != F.col("b"))
-               .groupBy("a", "b").agg(F.sum(F.col("wa") * F.col("wb")).alias("s")))
-    kth = Window.partitionBy("a").orderBy(F.col("s").desc())
-    bound = (partial.withColumn("r", F.row_number().over(kth)).where(F.col("r") == k)
-                    .select(F.col("a").alias(key), F.col("s").alias("lb")))
-
-    cut = F.coalesce(F.col("lb"), F.lit(0.0)) * F.lit(1 - 1e-9) - F.lit(1e-6)
-    prefix = (ranked.join(bound, key, "left").where(F.col("rest") >= cut)
-                    .select(F.col(key).alias("a"), "term", "df")).checkpoint(eager=True)
-    cand = (_grid_join(prefix, full.select("b", "term", "df"), chunk)
-            .where(F.col("a") != F.col("b")).select("a", "b").distinct())
-    pa = shared.select(F.col(key).alias("a"), "term", F.col("n").alias("na"),
-                       F.col("ss").alias("ssa"))
-    pb = shared.select(F.col(key).alias("b"), "term", F.col("n").alias("nb"),
-                       F.col("ss").alias("ssb"))
-    scored = _pair_scores(cand.join(pa, "a").join(pb, ["b", "term"])
-                          .select("a", "b", (F.col("na") * F.col("nb")).alias("p"),
-                                  "ssa", "ssb"))
-    return scored.select(F.col("a").alias("q"), F.col("b").alias("t"), "score")
-
-
 def _cosine(dot: Column, ssa: Column, ssb: Column) -> Column:
     """dot / (|a| |b|) from the integer dot product and squared norms, so
     the only rounding is the final square root and division."""
@@ -245,7 +193,7 @@ def smallest_keys(docs: DataFrame, n: int, key: str = "title") -> list:
 
 
 def similar_titles_all(counts: DataFrame, docs: DataFrame, k: int = K,
-                       key: str = "title", chunk: int = SALT_CHUNK,
+                       key: str = "title", chunk: int = DOCS_HELD,
                        query_col: str = "query_title", match_col: str = "title") -> DataFrame:
     """For every document q: its k most similar other documents.
 
@@ -253,23 +201,19 @@ def similar_titles_all(counts: DataFrame, docs: DataFrame, k: int = K,
     left after the scores that round to more than zero are filled in key order,
     each row with its own score, however small.
 
-    Documents are first numbered 0.. in key order, and everything from the
-    term self-join to the per-document top-k runs on those integer ids: the
-    pair rows, the largest data of the job, are shuffled as longs rather
-    than as two strings, and id order is key order, so comparisons and ties
-    are unchanged. Keys are attached again only to the k rows per document.
+    Documents are first numbered 0.. in key order, so id order is key order. Each is
+    scored against blocks of ``chunk`` documents, and only its best leave a task. Keys
+    are attached again only to the k rows per document.
     The zero-score fill never needs more than the 2k+1 smallest keys (at
     most k partners and q itself are excluded), which are ids 0..2k.
     """
     from .indexing import global_index
     ids = global_index(docs.select(key).distinct(), [key], "_doc")
-    id_counts = counts.join(ids, key).select(F.col("_doc"), "term", "n")
-    post = weighted_postings(id_counts, "_doc")
-    scored = _topk_candidates(post, k, "_doc", chunk)
-    w = Window.partitionBy("q").orderBy(_rank_key(F.col("score")).desc(), F.col("t"))
+    vectors = written(term_vectors(counts.join(ids, key).select("_doc", "term", "n"), "_doc")
+                      .withColumnRenamed("_doc", "id"), "term_vectors")
     # Where places are left to fill, at most 2k+1 small scores come after fewer than k others.
-    best = (scored.withColumn("rank", F.row_number().over(w))
-                  .where(F.col("rank") <= 3 * k + 1))
+    best = best_cosines(vectors.withColumn("seen", F.array("id")), vectors, 3 * k + 1, chunk).select(
+        F.col("id").alias("q"), F.col("other_id").alias("t"), "score", "rank")
     tops = best.groupBy("q").agg(
         F.array_sort(F.collect_list(F.struct("rank", "t", "score"))).alias("best"))
     fill = F.sequence(F.lit(0).cast("bigint"), F.lit(2 * k).cast("bigint"))

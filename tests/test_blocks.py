@@ -67,3 +67,7 @@ def test_unseen_catalog_films_are_found_in_one_pass(model, one_pass):
 
 def test_close_pairs_make_no_row_per_shared_term(counts):
     assert not joins_terms(C.approx_similar_pairs(counts, 0.5))
+
+
+def test_similar_titles_make_no_row_per_shared_term(counts):
+    assert not joins_terms(C.similar_titles_all(counts, counts.select("title"), 3))
