@@ -71,3 +71,10 @@ def test_close_pairs_make_no_row_per_shared_term(counts):
 
 def test_similar_titles_make_no_row_per_shared_term(counts):
     assert not joins_terms(C.similar_titles_all(counts, counts.select("title"), 3))
+
+
+def test_films_alike_by_tags_make_no_row_per_shared_term(spark):
+    tags = spark.range(0, 200).selectExpr("id % 20 AS movie_id", "concat('tag', id % 7, ' funny') AS tag")
+    found = C.similar_titles_all(C.tag_term_counts(tags), tags.select("movie_id"), 3, key="movie_id",
+                                 query_col="movie_id", match_col="similar_movie_id")
+    assert found.count() == 60 and not joins_terms(found)
