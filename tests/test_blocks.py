@@ -78,3 +78,12 @@ def test_films_alike_by_tags_make_no_row_per_shared_term(spark):
     found = C.similar_titles_all(C.tag_term_counts(tags), tags.select("movie_id"), 3, key="movie_id",
                                  query_col="movie_id", match_col="similar_movie_id")
     assert found.count() == 60 and not joins_terms(found)
+
+
+def test_best_film_of_every_user_is_found_in_one_pass(model, one_pass):
+    fitted, rated = model
+    vectors = {(r.kind, r.id): np.array(r.features, np.float32) for r in A.factor_table(fitted).collect()}
+    films = [i for kind, i in vectors if kind == "movie"]
+    for r in A.top_unseen(fitted, rated.select("user_id"), 1, first_k=2).collect():
+        best = max(float(vectors["user", r.user_id] @ vectors["movie", m]) for m in films)
+        assert r.prediction == pytest.approx(best, rel=1e-6)
