@@ -61,6 +61,13 @@ def test_histogram_sums_to_table(spark, sf001):
     assert total == T.watch_lists(spark, sf001).count()
 
 
+def test_rater_sketches_are_one_small_column(spark, sf001):
+    step = ratings.approx_distinct_raters(spark, sf001)._jdf.queryExecution().sparkPlan()
+    while step.children().size():
+        assert step.output().size() < 10
+        step = step.children().apply(0)
+
+
 def test_approx_distinct_raters_within_bound(spark, sf001):
     est = {r.movie_id: r.approx_users
            for r in ratings.approx_distinct_raters(spark, sf001).collect()}
