@@ -57,6 +57,13 @@ def test_blocks_grow_with_the_ratings():
     assert A.num_blocks(10 ** 9, cores=64) == 200
 
 
+def test_user_vectors_go_to_few_item_blocks(spark):
+    ratings = spark.range(400).selectExpr("id % 40 AS user_id", "id div 10 AS movie_id", "CAST(id % 5 + 1 AS double) AS rating")
+    model = A.fit_als(ratings, rank=2, max_iter=1).model
+    assert model.itemFactors.rdd.getNumPartitions() == 4 < model.userFactors.rdd.getNumPartitions()
+    assert A.num_item_blocks(10 ** 9) == 20
+
+
 def test_top_unseen_matches_brute_force(spark, small):
     _, cur = small
     fitted = A.fit_als(cur, rank=4)
