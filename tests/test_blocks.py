@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reelrank.operators import als as A
 from reelrank.operators import content as C
+from reelrank.operators.cosine import best_cosines
 
 
 @pytest.fixture(scope="module")
@@ -87,3 +88,24 @@ def test_best_film_of_every_user_is_found_in_one_pass(model, one_pass):
     for r in A.top_unseen(fitted, rated.select("user_id"), 1, first_k=2).collect():
         best = max(float(vectors["user", r.user_id] @ vectors["movie", m]) for m in films)
         assert r.prediction == pytest.approx(best, rel=1e-6)
+
+
+def test_similar_titles_are_compared_by_numbers_for_their_terms(counts, monkeypatch):
+    """Vectors are copied to many tasks, and words would take several times the room."""
+    kinds = []
+
+    def noted(queries, items, *rest):
+        kinds.extend(rows.schema["terms"].dataType.elementType.simpleString() for rows in (queries, items))
+        return best_cosines(queries, items, *rest)
+    monkeypatch.setattr(C, "best_cosines", noted)
+    assert C.similar_titles_all(counts, counts.select("title"), 3).count() == 180
+    assert kinds == ["int", "int"]
+
+
+def test_no_more_titles_leave_a_task_than_a_list_needs(spark):
+    titles = spark.range(8).selectExpr("id", "array(1, 2) AS terms", "array(1D, id + 1D) AS counts")
+    asked = titles.withColumn("seen", F.array("id"))
+    assert best_cosines(asked, titles, 7, enough=2).groupBy("id").count().where("count <> 2").isEmpty()
+    apart = titles.withColumn("terms", F.array(F.col("id").cast("int"), F.lit(9)))
+    tiny = apart.withColumn("counts", F.array(F.lit(1e4), F.lit(1.0)))  # all scores round to 0
+    assert best_cosines(tiny.withColumn("seen", F.array("id")), tiny, 7, enough=2).count() == 56
