@@ -318,3 +318,17 @@ def test_films_alike_by_model(spark, small):
     rows = M.films_alike_by_model(spark, folder).collect()
     assert {r.movie_id for r in rows} == {r.movie_id for r in cur.collect()}
     assert all(r.movie_id != r.similar_movie_id and -1.001 <= r.cosine <= 1.001 for r in rows)
+
+
+@pytest.mark.parametrize("job", [M.tuning_split, M.final_split, M.films_alike_by_model])
+def test_ratings_are_worked_out_once_for_a_model(spark, scratch_dir, monkeypatch, job):
+    """A checkpoint works its rows out a second time to write them."""
+    spark.range(400).selectExpr(
+        "id % 40 AS user_id", "id % 37 AS movie_id", "(id % 10 + 1) / 2D AS rating",
+        "timestamp '2020-01-01' AS rated_at", "timestamp '2020-01-02' AS logged_at",
+    ).write.parquet(f"{scratch_dir}/movie_ratings.parquet")
+
+    def checkpointed(*_, **__):
+        raise AssertionError("ratings worked out twice")
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", checkpointed)
+    assert job(spark, scratch_dir).count() > 0
